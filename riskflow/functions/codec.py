@@ -79,21 +79,23 @@ def encode_transaction(columns: list[str] | None = None) -> Column:
     return F.concat(*parts)
 
 
-def decode_payload(value: Column) -> Column:
-    """Parse a binary payload into a struct.
-
-    The struct holds ``reason`` (null when the payload is usable), one double
-    per feature field (``time_s``, ``v1``..``v28``, ``amount``), ``class_value``
-    (the raw ``Class`` number) and ``label``, ``Class`` truncated toward zero,
-    or null when it is absent, null, non-finite or out of integer range.  All
-    values are null for a rejected payload.
+def parse_payload(text: Column) -> Column:
+    """Typed parse of the payload text: a struct of doubles plus the corrupt record."""
+    return F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+
+
+def reject_reason(value: Column, text: Column, typed: Column) -> Column:
+    """Why a payload is rejected, or null when it is usable.
+
+    ``value`` is the raw binary payload, ``text`` it as a string and
+    ``typed`` the result of :func:`parse_payload`.  Pass column references,
+    not expressions: each input is used several times.  The untyped parse
+    runs only for payloads the typed parse rejects.
     """
-    text = value.cast("string")
-    typed = F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS)
-    shape = F.from_json(text, _SHAPE_SCHEMA, _JSON_OPTIONS)
     # Spark's reader stops after the first complete value; strict JSON allows
     # only whitespace after the closing brace.
     ends_as_object = text.rlike(r"\}[ \t\n\r]*$")
+    shape = F.from_json(text, _SHAPE_SCHEMA, _JSON_OPTIONS)
     malformed = shape.isNull() | shape[_CORRUPT].isNotNull()
     # The typed reader turns the quoted strings "NaN" and "Infinity" into
     # numbers; a non-finite field whose raw value is quoted is a string.
@@ -102,19 +104,21 @@ def decode_payload(value: Column) -> Column:
         quoted_special = quoted_special | F.when(
             _non_finite(typed[f]), text.rlike(f'"{f}"[ \\t\\n\\r]*:[ \\t\\n\\r]*"')
         ).otherwise(F.lit(False))
-    reason = (
+    return (
         F.when(~F.is_valid_utf8(value), F.lit(NOT_UTF8))
         .when(typed.isNull() | ~ends_as_object, F.lit(NOT_JSON_OBJECT))
-        .when(typed[_CORRUPT].isNotNull() & malformed, F.lit(NOT_JSON_OBJECT))
-        .when(typed[_CORRUPT].isNotNull(), F.lit(BAD_FIELD_TYPE))
+        .when(typed[_CORRUPT].isNotNull(), F.when(malformed, F.lit(NOT_JSON_OBJECT)).otherwise(F.lit(BAD_FIELD_TYPE)))
         .when(quoted_special, F.lit(BAD_FIELD_TYPE))
     )
-    klass = typed["Class"]
-    label = F.when(_non_finite(klass), F.lit(None).cast("int")).otherwise(klass.try_cast("int"))
-    ok = reason.isNull()
-    return F.struct(
-        reason.alias("reason"),
-        *[F.when(ok, typed[f]).alias(WIRE_TO_COLUMN[f]) for f in WIRE_FIELDS[:-1]],
-        F.when(ok, klass).alias("class_value"),
-        F.when(ok, label).alias("label"),
-    )
+
+
+def truncated_label(class_value: Column) -> Column:
+    """``Class`` truncated toward zero; null when absent, null, non-finite or out of range."""
+    return F.when(_non_finite(class_value), F.lit(None).cast("int")).otherwise(class_value.try_cast("int"))
+
+
+def payload_fields(typed: Column) -> list[Column]:
+    """The feature columns (``time_s``, ``v1``..``v28``, ``amount``) and
+    ``class_value`` of a typed payload."""
+    cols = [typed[f].alias(WIRE_TO_COLUMN[f]) for f in WIRE_FIELDS[:-1]]
+    return [*cols, typed["Class"].alias("class_value")]

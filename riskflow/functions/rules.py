@@ -34,6 +34,7 @@ class RiskRule:
     medium_divisor: float = 10000.0
     medium_cap: float = 0.20
     time_modulus: float = 100.0
+    normal_base: float = 0.01
     normal_divisor: float = 1000.0
     normal_cap: float = 0.1
     score_cap: float = 0.999

@@ -10,22 +10,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, MESSAGE_ID
-from riskflow.functions.codec import decode_payload, encode_transaction
+from riskflow.functions.codec import (
+    encode_transaction,
+    parse_payload,
+    payload_fields,
+    reject_reason,
+    truncated_label,
+)
 
-DECODED = "__decoded"
+REASON = "reason"
+_TEXT = "__text"
+_TYPED = "__typed"
 
 
 def with_decoded(messages: DataFrame, value: str = "msg_value") -> DataFrame:
-    """Add the parsed payload struct (reason, features, class_value, label)."""
-    return messages.withColumn(DECODED, decode_payload(F.col(value)))
+    """Add ``reason`` (null for a usable payload), the feature columns,
+    ``class_value`` and ``label`` (``Class`` truncated toward zero).
+
+    Each step is its own projection so the payload is parsed once per row
+    and the parsed struct is shared by every derived column.
+    """
+    staged = messages.withColumn(_TEXT, F.col(value).cast("string"))
+    staged = staged.withColumn(_TYPED, parse_payload(F.col(_TEXT)))
+    staged = staged.withColumn(REASON, reject_reason(F.col(value), F.col(_TEXT), F.col(_TYPED)))
+    typed = F.when(F.col(REASON).isNull(), F.col(_TYPED))
+    out = staged.select("*", *payload_fields(typed))
+    return out.withColumn("label", truncated_label(F.col("class_value"))).drop(_TEXT, _TYPED)
+
+
+def _keep_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, restricted to ``columns``.
+
+    Written as ``inline`` of a one-element array rather than ``where``: the
+    optimizer would push a filter below the decoding projections and inline
+    the JSON parse into it once per reference, while a generator evaluates
+    its input once per row.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(packed))
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col(f"{DECODED}.reason").isNull())
+def accepted(decoded: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Usable messages (``reason`` is null), with ``columns`` (default: all but reason)."""
+    cols = columns or [c for c in decoded.columns if c != REASON]
+    return _keep_where(decoded, F.col(REASON).isNull(), cols)
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col(f"{DECODED}.reason").isNotNull())
+def rejected(decoded: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Messages that cannot be used, with ``columns`` (default: all)."""
+    return _keep_where(decoded, F.col(REASON).isNotNull(), columns or decoded.columns)
 
 
 def decode_messages(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) -> DataFrame:
@@ -36,18 +69,12 @@ def decode_messages(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) ->
     toward zero (null when absent, null or non-finite).  Retried duplicates
     stay separate rows.
     """
-    d = accepted(with_decoded(messages))
-    return d.select(
-        *id_columns,
-        *[F.col(f"{DECODED}.{c}").alias(c) for c in FEATURES],
-        F.col(f"{DECODED}.label").alias("label"),
-    )
+    return accepted(with_decoded(messages), [*id_columns, *FEATURES, "label"])
 
 
 def malformed_messages(messages: DataFrame, id_columns: list[str] = MESSAGE_ID) -> DataFrame:
     """Messages that cannot be decoded: id, raw ``msg_value`` and ``reason``."""
-    d = rejected(with_decoded(messages))
-    return d.select(*id_columns, "msg_value", F.col(f"{DECODED}.reason").alias("reason"))
+    return rejected(with_decoded(messages), [*id_columns, "msg_value", REASON])
 
 
 def encode_messages(txns: DataFrame, key: str = "txn_id") -> DataFrame:

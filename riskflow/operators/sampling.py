@@ -94,9 +94,9 @@ def undersample(
     Only rows labelled 0 or 1 take part.  Raises when there is no fraud row.
     The counts before and after are logged.
     """
-    counts = counts or collect_class_counts(df, label)
+    if counts is None:
+        counts = log_class_counts(df, "before balancing", label)
     fraction = balancing_fraction(counts)
-    log.info("class counts before balancing: fraud=%d valid=%d", counts.fraud, counts.valid)
     lab = F.col(label)
     keep = (lab == 1) | ((lab == 0) & (uniform(key, "sample", seed) < F.lit(fraction)))
     return df.where(keep)
