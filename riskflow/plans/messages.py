@@ -70,3 +70,11 @@ def replay_transactions_job(spark: SparkSession, tables_dir: str, topic: Topic |
     # The ordering is checkpointed inside the shuffle, so returning the
     # published rows re-reads it instead of redoing the sort.
     return replay_transactions(transactions(spark, tables_dir), target)
+
+
+# DuckDB twin over a view named txn_messages.
+SEQUENCE_MESSAGES_SQL = """
+SELECT msg_partition, msg_offset,
+       CAST(row_number() OVER (ORDER BY msg_ts, msg_partition, msg_offset) AS BIGINT) AS seq
+FROM txn_messages
+"""

@@ -16,6 +16,7 @@ from riskflow.operators.messages import encode_messages
 from riskflow.operators.models import feature_array
 from riskflow.operators.ordering import global_sequence, seeded_shuffle
 from riskflow.operators.scoring import score_with_rule
+from riskflow.plans.sqltext import sql_finite, sql_isnan, sql_non_finite
 from riskflow.session import run_folder
 from riskflow.sources.files import append_alerts, read_alerts
 from riskflow.sources.tables import path_exists, read_table
@@ -189,7 +190,7 @@ SELECT txn_id, CAST(row_number() OVER (ORDER BY {uniform_sql('txn_id', 'shuffle'
 FROM card_txns
 """
 
-_FINITE = " AND ".join(f"{c} IS NOT NULL AND isfinite({c})" for c in FEATURES)
+_FINITE = " AND ".join(sql_finite(c) for c in FEATURES)
 
 FEATURE_VECTORS_SQL = f"""
 SELECT txn_id, label, [{', '.join(FEATURES)}] AS features
@@ -197,7 +198,7 @@ FROM card_txns WHERE {_FINITE}
 """
 
 _ANY_NULL = " OR ".join(f"{c} IS NULL" for c in FEATURES)
-_ANY_NON_FINITE = " OR ".join(f"NOT isfinite({c})" for c in FEATURES)
+_ANY_NON_FINITE = " OR ".join(sql_non_finite(c) for c in FEATURES)
 
 QUARANTINE_INVALID_TRANSACTIONS_SQL = f"""
 SELECT txn_id, reason FROM (
@@ -211,7 +212,7 @@ WHERE reason IS NOT NULL
 
 
 def _zero(c: str) -> str:
-    return f"coalesce(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0.0)"
+    return f"coalesce(CASE WHEN {sql_isnan(c)} THEN NULL ELSE {c} END, 0.0)"
 
 
 BATCH_RULE_SCORING_SQL = f"""
@@ -228,8 +229,8 @@ SELECT txn_id, time_s, amount, label,
 FROM m
 """
 
-AMOUNT_RULE_EVALUATION_SQL = """
-WITH t AS (SELECT label, CASE WHEN isnan(amount) THEN 0.0 ELSE amount END AS score
+AMOUNT_RULE_EVALUATION_SQL = f"""
+WITH t AS (SELECT label, CASE WHEN {sql_isnan('amount')} THEN 0.0 ELSE amount END AS score
            FROM card_txns WHERE label IN (0, 1)),
 c AS (SELECT CAST(count(*) FILTER (WHERE label = 1 AND coalesce(score > 800, false)) AS BIGINT) AS tp,
              CAST(count(*) FILTER (WHERE label = 0 AND NOT coalesce(score > 800, false)) AS BIGINT) AS tn,
