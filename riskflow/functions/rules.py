@@ -87,5 +87,6 @@ def probability_tier(score: Column, medium: float = 0.5, high: float = 0.8) -> C
 
 
 def positive_prediction(score: Column, threshold: float = 0.5) -> Column:
-    """1 when the fraud probability is above ``threshold``, strictly, else 0."""
-    return F.when(score > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
+    """1 when the fraud probability is above ``threshold``, strictly, else 0 (NaN too)."""
+    clean = F.nanvl(score, F.lit(None).cast("double"))
+    return F.when(clean > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
