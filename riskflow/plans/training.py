@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, FOREST, LOGISTIC
 from riskflow.functions.random import DEFAULT_SEED
+from riskflow.functions.rules import positive_prediction
 from riskflow.operators import metrics, sampling, validation
 from riskflow.operators.models import (
     classifiers,
@@ -101,11 +102,9 @@ def prepare_training_rows(
 
 def evaluate_model(model: PipelineModel, test: DataFrame) -> DataFrame:
     """Exact report row of a fitted pipeline on the test rows (label, features)."""
-    predictions = model.transform(test).select(
-        "label",
-        F.col("prediction").cast("int").alias("prediction"),
-        probability_of_fraud("probability").alias("score"),
-    )
+    scored = model.transform(test).select("label", probability_of_fraud("probability").alias("score"))
+    # Predicted fraud exactly when P(fraud) > 0.5, whatever the classifier's tie rule.
+    predictions = scored.withColumn("prediction", positive_prediction(F.col("score")))
     report = metrics.evaluation_report(predictions, [], "label", "prediction", "score")
     return report
 

@@ -40,11 +40,14 @@ def rows_of(records) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in records]
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple((x is None, str(x)) for x in row)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
     """Equal as multisets of rows, numbers compared with a relative tolerance."""
     assert len(actual) == len(expected), f"{len(actual)} rows vs {len(expected)}"
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    a, e = sorted(actual, key=key), sorted(expected, key=key)
+    a, e = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for x, y in zip(a, e):
         assert _close(x, y, rel), f"{x} != {y}"
 
