@@ -16,6 +16,8 @@ reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,18 +30,23 @@ BAD_FIELD_TYPE = "bad_field_type"
 
 _CORRUPT = "_corrupt_record"
 
-# Typed view of a payload: every known field as a double.
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.DoubleType()) for f in WIRE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+# The fields the rule scorer reads; the other fields only matter to models.
+RULE_FIELDS = ["Time", "Amount", "Class"]
+
+
+def payload_schema(fields: Sequence[str] = WIRE_FIELDS) -> T.StructType:
+    """Typed view of a payload: each of ``fields`` as a double."""
+    return T.StructType(
+        [T.StructField(f, T.DoubleType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
+    )
+
 
-# Untyped view used only to tell a malformed payload from a wrongly typed
-# field: any JSON value fits a string field.
-_SHAPE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in WIRE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+def _shape_schema(fields: Sequence[str]) -> T.StructType:
+    """Untyped view used only to tell a malformed payload from a wrongly typed
+    field: any JSON value fits a string field."""
+    return T.StructType(
+        [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
+    )
 
 # Strict JSON: no single quotes, comments or other lenient syntax, but the
 # non-finite numbers NaN, Infinity and -Infinity are accepted.
@@ -57,59 +64,78 @@ def _non_finite(c: Column) -> Column:
     return F.isnan(c) | (F.abs(c) == F.lit(_INF))
 
 
-def number_text(c: Column) -> Column:
-    """A double as JSON number text; null and NaN both become ``NaN``."""
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _options_sql() -> str:
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in _JSON_OPTIONS.items()) + ")"
+
+
+def _sql_non_finite(c: str) -> str:
+    return f"(isnan({c}) OR abs({c}) = double('inf'))"
+
+
+def _number_text_sql(c: str) -> str:
     return (
-        F.when(c.isNull() | F.isnan(c), F.lit("NaN"))
-        .when(c == F.lit(_INF), F.lit("Infinity"))
-        .when(c == F.lit(-_INF), F.lit("-Infinity"))
-        .otherwise(c.cast("string"))
+        f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 'NaN' "
+        f"WHEN {c} = double('inf') THEN 'Infinity' "
+        f"WHEN {c} = double('-inf') THEN '-Infinity' "
+        f"ELSE CAST({c} AS STRING) END"
     )
 
 
 def encode_transaction(columns: list[str] | None = None) -> Column:
-    """JSON body for a transaction row, fields in wire order, label included."""
+    """JSON body for a transaction row, fields in wire order, label included.
+
+    Every value is written as a floating number (label 1 as ``1.0``) and a
+    null or NaN cell as ``NaN``, so a reader gets each double back exactly.
+    """
     sources = columns or [*FEATURES, "label"]
-    parts: list[Column] = []
+    parts = []
     for i, (wire, src) in enumerate(zip(WIRE_FIELDS, sources)):
         sep = "{" if i == 0 else ", "
-        parts.append(F.lit(f'{sep}"{wire}": '))
-        parts.append(number_text(F.col(src).cast("double")))
-    parts.append(F.lit("}"))
-    return F.concat(*parts)
+        parts.append(f"'{sep}\"{wire}\": '")
+        parts.append(_number_text_sql(f"CAST(`{src}` AS DOUBLE)"))
+    parts.append("'}'")
+    return F.expr("concat(" + ", ".join(parts) + ")")
 
 
-def parse_payload(text: Column) -> Column:
+def parse_payload(text: Column, fields: Sequence[str] = WIRE_FIELDS) -> Column:
     """Typed parse of the payload text: a struct of doubles plus the corrupt record."""
-    return F.from_json(text, PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(text, payload_schema(fields), _JSON_OPTIONS)
 
 
-def reject_reason(value: Column, text: Column, typed: Column) -> Column:
+def reject_reason(value: str, text: str, typed: str, fields: Sequence[str] = WIRE_FIELDS) -> Column:
     """Why a payload is rejected, or null when it is usable.
 
-    ``value`` is the raw binary payload, ``text`` it as a string and
-    ``typed`` the result of :func:`parse_payload`.  Pass column references,
-    not expressions: each input is used several times.  The untyped parse
-    runs only for payloads the typed parse rejects.
+    Arguments name columns: ``value`` the raw binary payload, ``text`` it as
+    a string and ``typed`` the result of :func:`parse_payload` for the same
+    ``fields``; only those fields are type-checked.  The untyped
+    parse runs only for payloads the typed parse rejects.  The expression is
+    built as one SQL string so that it costs a single call to construct.
     """
-    # Spark's reader stops after the first complete value; strict JSON allows
-    # only whitespace after the closing brace.
-    ends_as_object = text.rlike(r"\}[ \t\n\r]*$")
-    shape = F.from_json(text, _SHAPE_SCHEMA, _JSON_OPTIONS)
-    malformed = shape.isNull() | shape[_CORRUPT].isNotNull()
+    v, x, t = f"`{value}`", f"`{text}`", f"`{typed}`"
+    shape = f"from_json({x}, '{_ddl(_shape_schema(fields))}', {_options_sql()})"
     # The typed reader turns the quoted strings "NaN" and "Infinity" into
     # numbers; a non-finite field whose raw value is quoted is a string.
-    quoted_special = F.lit(False)
-    for f in WIRE_FIELDS:
-        quoted_special = quoted_special | F.when(
-            _non_finite(typed[f]), text.rlike(f'"{f}"[ \\t\\n\\r]*:[ \\t\\n\\r]*"')
-        ).otherwise(F.lit(False))
-    return (
-        F.when(~F.is_valid_utf8(value), F.lit(NOT_UTF8))
-        .when(typed.isNull() | ~ends_as_object, F.lit(NOT_JSON_OBJECT))
-        .when(typed[_CORRUPT].isNotNull(), F.when(malformed, F.lit(NOT_JSON_OBJECT)).otherwise(F.lit(BAD_FIELD_TYPE)))
-        .when(quoted_special, F.lit(BAD_FIELD_TYPE))
+    quoted = " OR ".join(
+        f"(CASE WHEN {_sql_non_finite(f'{t}.`{f}`')} "
+        f"THEN {x} RLIKE '\"{f}\"[ \\\\t\\\\n\\\\r]*:[ \\\\t\\\\n\\\\r]*\"' ELSE false END)"
+        for f in fields
     )
+    # Spark's reader stops after the first complete value; strict JSON allows
+    # only whitespace after the closing brace.
+    ends_as_object = f"{x} RLIKE '\\\\}}[ \\\\t\\\\n\\\\r]*$'"
+    sql = f"""
+    CASE WHEN NOT is_valid_utf8({v}) THEN '{NOT_UTF8}'
+         WHEN {t} IS NULL OR NOT ({ends_as_object}) THEN '{NOT_JSON_OBJECT}'
+         WHEN {t}.`{_CORRUPT}` IS NOT NULL THEN
+              CASE WHEN {shape} IS NULL OR {shape}.`{_CORRUPT}` IS NOT NULL THEN '{NOT_JSON_OBJECT}'
+                   ELSE '{BAD_FIELD_TYPE}' END
+         WHEN {quoted} THEN '{BAD_FIELD_TYPE}'
+    END"""
+    return F.expr(sql)
 
 
 def truncated_label(class_value: Column) -> Column:
@@ -117,8 +143,9 @@ def truncated_label(class_value: Column) -> Column:
     return F.when(_non_finite(class_value), F.lit(None).cast("int")).otherwise(class_value.try_cast("int"))
 
 
-def payload_fields(typed: Column) -> list[Column]:
-    """The feature columns (``time_s``, ``v1``..``v28``, ``amount``) and
-    ``class_value`` of a typed payload."""
-    cols = [typed[f].alias(WIRE_TO_COLUMN[f]) for f in WIRE_FIELDS[:-1]]
-    return [*cols, typed["Class"].alias("class_value")]
+def payload_fields(typed: str, reason: str, fields: Sequence[str] = WIRE_FIELDS) -> list[str]:
+    """SQL for the columns of a typed payload, null when ``reason`` is set:
+    ``time_s``, ``v1``..``v28`` and ``amount`` for the decoded features, and
+    ``class_value`` for ``Class``."""
+    names = {**WIRE_TO_COLUMN, "Class": "class_value"}
+    return [f"CASE WHEN `{reason}` IS NULL THEN `{typed}`.`{f}` END AS `{names[f]}`" for f in fields]

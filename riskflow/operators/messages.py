@@ -6,11 +6,14 @@ DataFrame: they are projections and filters only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.columns import FEATURES, MESSAGE_ID
+from riskflow.columns import FEATURES, MESSAGE_ID, WIRE_FIELDS
 from riskflow.functions.codec import (
+    RULE_FIELDS,
     encode_transaction,
     parse_payload,
     payload_fields,
@@ -23,19 +26,24 @@ _TEXT = "__text"
 _TYPED = "__typed"
 
 
-def with_decoded(messages: DataFrame, value: str = "msg_value") -> DataFrame:
-    """Add ``reason`` (null for a usable payload), the feature columns,
+def with_decoded(
+    messages: DataFrame, value: str = "msg_value", fields: Sequence[str] = WIRE_FIELDS
+) -> DataFrame:
+    """Add ``reason`` (null for a usable payload), the decoded columns,
     ``class_value`` and ``label`` (``Class`` truncated toward zero).
 
-    Each step is its own projection so the payload is parsed once per row
+    ``fields`` are the wire fields to decode and type-check: all 31 by
+    default, :data:`RULE_FIELDS` (``Time``, ``Amount``, ``Class``) for rule
+    scoring, where a wrongly typed ``V`` field does not matter.  Each step is its own projection so the payload is parsed once per row
     and the parsed struct is shared by every derived column.
     """
     staged = messages.withColumn(_TEXT, F.col(value).cast("string"))
-    staged = staged.withColumn(_TYPED, parse_payload(F.col(_TEXT)))
-    staged = staged.withColumn(REASON, reject_reason(F.col(value), F.col(_TEXT), F.col(_TYPED)))
-    typed = F.when(F.col(REASON).isNull(), F.col(_TYPED))
-    out = staged.select("*", *payload_fields(typed))
-    return out.withColumn("label", truncated_label(F.col("class_value"))).drop(_TEXT, _TYPED)
+    wire = list(fields) if "Class" in fields else [*fields, "Class"]
+    staged = staged.withColumn(_TYPED, parse_payload(F.col(_TEXT), wire))
+    staged = staged.withColumn(REASON, reject_reason(value, _TEXT, _TYPED, wire))
+    keep = [f"`{c}`" for c in messages.columns] + [REASON]
+    out = staged.selectExpr(*keep, *payload_fields(_TYPED, REASON, wire))
+    return out.withColumn("label", truncated_label(F.col("class_value")))
 
 
 def _keep_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:

@@ -8,9 +8,11 @@ row's position in its partition from ``monotonically_increasing_id`` and adds
 the number of rows in all earlier partitions.  The partition counts are one
 row per partition, so the offset table is tiny and broadcast.
 
-The ordered rows are checkpointed to the shared checkpoint folder before
-positions are read, so the partition layout is fixed and a lost executor
-cannot renumber rows.
+The ordered rows, with their positions, are written once as a Parquet
+table in a new folder under the shared checkpoint folder before anything
+reads the positions.  That cuts the lineage: a lost executor re-reads the
+table instead of re-sorting, so rows cannot be renumbered, and the sort runs
+once however many times the result is used.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.random import DEFAULT_SEED, uniform
-from riskflow.session import checkpoint_root
+from riskflow.session import run_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition id << 33 | row in partition
 
@@ -44,19 +46,22 @@ def global_sequence(
     distinct but arbitrary numbers.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_columns(order_by)
     # Sort-key columns may be expressions; materialise them so the range
     # partitioner and the in-partition sort see the same values.
     key_names = [f"__k{i}" for i in range(len(keys))]
     keyed = df.select("*", *[k.alias(n_) for k, n_ in zip(keys, key_names)])
-    ordered = (
-        keyed.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in key_names])
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in key_names])
+    sort = [F.col(k).asc_nulls_first() for k in key_names]
+    folder = run_folder(spark, "ordered")
+    (
+        keyed.repartitionByRange(n, *sort)
+        .sortWithinPartitions(*sort)
         .withColumn("__mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .drop(*key_names)
+        .write.parquet(folder)
     )
+    ordered = spark.read.parquet(folder)
     part = F.shiftright(F.col("__mid"), _ROW_BITS)
     local = F.col("__mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     counts = ordered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__rows"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskflow.functions.codec import RULE_FIELDS
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators.messages import REASON, accepted, with_decoded
 from riskflow.operators.scoring import score_with_rule
@@ -26,8 +27,10 @@ def _replace_snapshot(path: str):
 
 
 def running_count(messages: DataFrame) -> DataFrame:
-    """``processed`` (usable messages) and ``rejected`` totals of a message stream."""
-    decoded = with_decoded(messages).select(REASON)
+    """``processed`` and ``rejected`` totals of a message stream, judged as the
+    rule scorer judges messages (only ``Time``, ``Amount`` and ``Class`` are
+    type-checked)."""
+    decoded = with_decoded(messages, fields=RULE_FIELDS).select(REASON)
     return decoded.agg(
         F.count_if(F.col(REASON).isNull()).alias("processed"),
         F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
@@ -36,7 +39,7 @@ def running_count(messages: DataFrame) -> DataFrame:
 
 def tier_counts(messages: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """Number of rule-scored alerts per risk tier of a message stream."""
-    good = accepted(with_decoded(messages), ["time_s", "amount", "label"])
+    good = accepted(with_decoded(messages, fields=RULE_FIELDS), ["time_s", "amount", "label"])
     scored = score_with_rule(good, rule)
     return scored.groupBy("risk_level").agg(F.count(F.lit(1)).alias("alerts"))
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskflow.columns import FEATURES, MESSAGE_ID
+from riskflow.columns import FEATURES, MESSAGE_ID, WIRE_FIELDS, WIRE_TO_COLUMN
+from riskflow.functions.codec import RULE_FIELDS
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators import validation
 from riskflow.operators.messages import REASON, accepted, rejected, with_decoded
@@ -44,7 +45,20 @@ ALERT_COLUMNS = [
     "alert_ts",
 ]
 ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
-DECODED_COLUMNS = [*MESSAGE_ID, "msg_ts", "msg_value", REASON, *FEATURES, "label"]
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """How a stream scores: the wire fields it decodes and checks, and a
+    function from decoded messages to (alerts, rejects)."""
+
+    fields: tuple[str, ...]
+    score: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
+    def decode(self, batch: DataFrame) -> DataFrame:
+        columns = [WIRE_TO_COLUMN[f] for f in self.fields if f != "Class"]
+        decoded = with_decoded(batch, fields=self.fields)
+        return decoded.select(*MESSAGE_ID, "msg_ts", "msg_value", REASON, *columns, "label")
 
 
 @dataclass(frozen=True)
@@ -64,10 +78,11 @@ class StreamPaths:
         )
 
 
-def rule_scorer(rule: RiskRule = DEFAULT_RULE) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
-    """Scores usable messages with the rule; nothing beyond decoding is rejected.
+def rule_scorer(rule: RiskRule = DEFAULT_RULE) -> Scorer:
+    """Scores usable messages with the rule.
 
-    Absent, null or NaN ``Time``, ``Amount`` and ``Class`` count as 0.
+    Only ``Time``, ``Amount`` and ``Class`` are decoded and type-checked;
+    absent, null or NaN values count as 0.
     """
 
     def score(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +90,7 @@ def rule_scorer(rule: RiskRule = DEFAULT_RULE) -> Callable[[DataFrame], tuple[Da
         alerts = score_with_rule(good, rule).withColumn("txn_id", F.lit(None).cast("bigint"))
         return alerts, rejected(decoded, [*MESSAGE_ID, "msg_value", REASON])
 
-    return score
+    return Scorer(tuple(RULE_FIELDS), score)
 
 
 def model_scorer(model: PipelineModel, medium: float = 0.5, high: float = 0.8):
@@ -92,13 +107,13 @@ def model_scorer(model: PipelineModel, medium: float = 0.5, high: float = 0.8):
         alerts = score_with_model(model, good, medium, high).withColumn("txn_id", F.lit(None).cast("bigint"))
         return alerts, rejected(checked, [*MESSAGE_ID, "msg_value", REASON])
 
-    return score
+    return Scorer(tuple(WIRE_FIELDS), score)
 
 
 class AlertBatchSink:
     """``foreachBatch`` function appending one micro-batch of alerts."""
 
-    def __init__(self, paths: StreamPaths, scorer: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
+    def __init__(self, paths: StreamPaths, scorer: Scorer):
         self.paths = paths
         self.scorer = scorer
 
@@ -106,8 +121,8 @@ class AlertBatchSink:
         spark = batch.sparkSession
         # Decoded once and kept for both outputs; a micro-batch is bounded by
         # the trigger's file or offset limit.
-        decoded = with_decoded(batch).select(*DECODED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        alerts, rejects = self.scorer(decoded)
+        decoded = self.scorer.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        alerts, rejects = self.scorer.score(decoded)
         start = rows_before(spark, self.paths.alerts, batch_id) + 1
         numbered = global_sequence(alerts, ARRIVAL_ORDER, name="alert_id", start=start)
         stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
@@ -122,7 +137,7 @@ def start_scoring_stream(
     spark: SparkSession,
     topic: Topic,
     paths: StreamPaths,
-    scorer: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    scorer: Scorer,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start scoring ``topic`` from its earliest message into ``paths``.

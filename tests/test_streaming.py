@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskflow.columns import MESSAGE_ID
 from riskflow.operators import monitor
-from riskflow.operators.messages import decode_messages, with_decoded
+from riskflow.functions.codec import RULE_FIELDS
+from riskflow.operators.messages import accepted, decode_messages, with_decoded
 from riskflow.operators.models import fit_pipeline, random_forest
 from riskflow.operators.scoring import score_with_model, score_with_rule
 from riskflow.operators.validation import finite_features
@@ -30,7 +31,8 @@ def _topic_files(spark, data_root, folder, parts=6):
 
 
 def _batch_rule_alerts(msgs):
-    return score_with_rule(decode_messages(msgs)).select(*MESSAGE_ID, *SCORED)
+    decoded = accepted(with_decoded(msgs, fields=RULE_FIELDS), [*MESSAGE_ID, "time_s", "amount", "label"])
+    return score_with_rule(decoded).select(*MESSAGE_ID, *SCORED)
 
 
 def _run(query):
@@ -93,6 +95,21 @@ def test_a_short_stream_writes_every_message(spark, workdir):
     assert alerts.where("alert_ts IS NULL").count() == 0
 
 
+def test_rule_stream_ignores_bad_feature_fields_but_model_stream_rejects_them(spark, workdir):
+    # Made-up messages: a string in a V field only matters to the model scorer.
+    bodies = [b'{"Time": 1.0, "V5": "abc", "Amount": 900.0, "Class": 0.0}', b'{"Time": 2.0, "Amount": "9", "Class": 0.0}']
+    rows = [(0, i, None, b, None) for i, b in enumerate(bodies)]
+    topic_dir = os.path.join(workdir, "topic")
+    spark.createDataFrame(rows, TXN_MESSAGES).coalesce(1).write.parquet(topic_dir)
+    paths = scoring.StreamPaths.under(os.path.join(workdir, "rule"))
+    _run(scoring.start_scoring_stream(spark, Topic(path=topic_dir), paths, scoring.rule_scorer()))
+    alerts = scoring.read_stream_alerts(spark, paths).collect()
+    assert [(a.msg_offset, a.risk_level) for a in alerts] == [(0, "MEDIUM RISK")]
+    rejects = spark.read.parquet(paths.quarantine).collect()
+    assert [(r.msg_offset, r.reason) for r in rejects] == [(1, "bad_field_type")]
+    assert decode_messages(spark.createDataFrame(rows, TXN_MESSAGES)).count() == 0
+
+
 def test_running_totals_and_tiers_resume(spark, data_root, workdir):
     staging = os.path.join(workdir, "staging")
     msgs = _topic_files(spark, data_root, staging, parts=3)
@@ -109,7 +126,7 @@ def test_running_totals_and_tiers_resume(spark, data_root, workdir):
         _run(counts.start_tier_counts(spark, topic, tiers_out, tiers_ck))
     totals = spark.read.parquet(out).first()
     assert totals.processed + totals.rejected == msgs.count()
-    decoded = with_decoded(msgs)
+    decoded = with_decoded(msgs, fields=RULE_FIELDS)
     assert totals.rejected == decoded.where("reason IS NOT NULL").count()
     tiers = {r.risk_level: r.alerts for r in spark.read.parquet(tiers_out).collect()}
     assert sum(tiers.values()) == totals.processed
