@@ -20,6 +20,11 @@ from riskflow.columns import FEATURES, FOREST, LOGISTIC
 from riskflow.functions.random import DEFAULT_SEED
 
 
+def select_features(df: DataFrame, exclude: Sequence[str] = ("label", "txn_id", "event_ts")) -> list[str]:
+    """Every column except the label and identifiers, in table order."""
+    return [c for c in df.columns if c not in set(exclude)]
+
+
 def feature_array(features: Sequence[str] = FEATURES):
     """The features as an ``array<double>`` column in model order."""
     return F.array(*[F.col(c).cast("double") for c in features])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.random import DEFAULT_SEED
-from riskflow.operators.messages import decode_messages, encode_messages, malformed_messages
+from riskflow.functions.codec import RULE_FIELDS
+from riskflow.operators.messages import REASON, decode_messages, encode_messages, malformed_messages, with_decoded
 from riskflow.operators.ordering import global_sequence, seeded_shuffle
 from riskflow.plans.transactions import transactions
 from riskflow.session import run_folder
@@ -78,3 +79,83 @@ SELECT msg_partition, msg_offset,
        CAST(row_number() OVER (ORDER BY msg_ts, msg_partition, msg_offset) AS BIGINT) AS seq
 FROM txn_messages
 """
+
+
+def gateway_message_stats(msgs: DataFrame) -> DataFrame:
+    """Traffic per sending gateway: messages, rejected messages (by the rule
+    scorer's checks), fraud-labelled messages and the first and last producer
+    time.  Unkeyed messages form the group whose ``msg_key`` is null.
+
+    One aggregation with map-side partial counts, so a gateway carrying a
+    large share of the traffic costs no more than any other.
+    """
+    decoded = with_decoded(msgs, fields=RULE_FIELDS).select("msg_key", "msg_ts", REASON, "label")
+    return decoded.groupBy("msg_key").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col(REASON).isNotNull()).alias("rejected"),
+        F.count_if(F.col("label") == 1).alias("fraud"),
+        F.min("msg_ts").alias("first_ts"),
+        F.max("msg_ts").alias("last_ts"),
+    )
+
+
+def gateway_message_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-gateway message, reject and fraud counts of the topic."""
+    return gateway_message_stats(messages(spark, tables_dir))
+
+
+def producer_retries(msgs: DataFrame) -> DataFrame:
+    """Messages that repeat an earlier message's key and payload: producer retries.
+
+    The original of a (key, payload) group is its earliest message by
+    producer time, then partition, then offset; every other message of the
+    group is a retry and is listed with the original's partition and offset.
+    Groups are keyed by a SHA-256 digest of the payload.  The originals come
+    from a partial aggregation, and the join back to all messages is a
+    shuffle join whose skewed keys adaptive execution splits, so a payload
+    repeated very often still spreads over many tasks.
+    """
+    keyed = msgs.select(
+        "msg_partition",
+        "msg_offset",
+        "msg_ts",
+        "msg_key",
+        F.sha2(F.col("msg_value"), 256).alias("__digest"),
+    )
+    first = (
+        keyed.groupBy("msg_key", "__digest")
+        .agg(
+            F.min(F.struct("msg_ts", "msg_partition", "msg_offset")).alias("__first"),
+            F.count(F.lit(1)).alias("__copies"),
+        )
+        .where(F.col("__copies") > 1)
+        .select(F.col("msg_key").alias("__key"), F.col("__digest").alias("__d"), "__first")
+    )
+    cond = F.col("msg_key").eqNullSafe(F.col("__key")) & (F.col("__digest") == F.col("__d"))
+    joined = keyed.join(first, cond)
+    is_retry = (F.col("msg_partition") != F.col("__first.msg_partition")) | (
+        F.col("msg_offset") != F.col("__first.msg_offset")
+    )
+    return joined.where(is_retry).select(
+        "msg_partition",
+        "msg_offset",
+        "msg_key",
+        F.col("__first.msg_partition").alias("original_partition"),
+        F.col("__first.msg_offset").alias("original_offset"),
+    )
+
+
+def producer_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retried messages of the topic with the message each one repeats."""
+    return producer_retries(messages(spark, tables_dir))
+
+
+# DuckDB twin over a view named txn_messages.
+PRODUCER_RETRIES_SQL = """
+WITH k AS (SELECT msg_partition, msg_offset, msg_ts, msg_key, sha256(msg_value) AS d FROM txn_messages),
+r AS (SELECT *, row_number() OVER (PARTITION BY msg_key, d ORDER BY msg_ts, msg_partition, msg_offset) AS rn,
+             first_value(msg_partition) OVER (PARTITION BY msg_key, d ORDER BY msg_ts, msg_partition, msg_offset) AS fp,
+             first_value(msg_offset) OVER (PARTITION BY msg_key, d ORDER BY msg_ts, msg_partition, msg_offset) AS fo
+      FROM k)
+SELECT msg_partition, msg_offset, msg_key, fp AS original_partition, fo AS original_offset FROM r WHERE rn > 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, WIRE_FIELDS
 from riskflow.operators.messages import decode_messages, encode_messages, malformed_messages
+from riskflow.plans.messages import gateway_message_stats
 from riskflow.sources.tables import TXN_MESSAGES
 
 FIELD_TO_COLUMN = dict(zip(WIRE_FIELDS, [*FEATURES, "label"]))
@@ -132,3 +133,34 @@ def test_encoded_label_is_a_float(spark):
         df = df.withColumn(c, F.lit(0.5))
     value = encode_messages(df).first().value
     assert '"Class": 1.0' in value
+
+
+def _rule_reason(payload: bytes):
+    """Rejection as the rule scorer judges it: only Time, Amount and Class are checked."""
+    try:
+        obj = json.loads(payload.decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "rejected", None
+    if not isinstance(obj, dict):
+        return "rejected", None
+    for f in ("Time", "Amount", "Class"):
+        v = obj.get(f)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, (int, float))):
+            return "rejected", None
+    c = obj.get("Class")
+    label = None if c is None or math.isnan(c) or math.isinf(c) or abs(c) >= 2**31 else int(c)
+    return None, label
+
+
+def test_gateway_stats_match_reference(spark, data_root):
+    table = pq.read_table(os.path.join(data_root, "sf0.1", "txn_messages.parquet")).to_pylist()
+    want = {}
+    for r in table:
+        s = want.setdefault(r["msg_key"], [0, 0, 0])
+        reason, label = _rule_reason(r["msg_value"])
+        s[0] += 1
+        s[1] += reason is not None
+        s[2] += label == 1
+    df = spark.read.parquet(os.path.join(data_root, "sf0.1", "txn_messages.parquet"))
+    got = {r.msg_key: [r.messages, r.rejected, r.fraud] for r in gateway_message_stats(df).collect()}
+    assert got == want
