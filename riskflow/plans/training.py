@@ -21,6 +21,7 @@ so the test part keeps the real class ratio.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 from dataclasses import dataclass
@@ -42,9 +43,9 @@ from riskflow.operators.models import (
     save_model,
 )
 from riskflow.operators.scoring import probability_of_fraud, score_with_model
-from riskflow.session import run_folder
+from riskflow.session import checkpoint_root, run_folder
 from riskflow.sources.files import read_metrics_report, write_metrics_report
-from riskflow.sources.tables import METRICS_REPORT, read_table
+from riskflow.sources.tables import METRICS_REPORT, path_exists, read_table
 
 log = logging.getLogger(__name__)
 
@@ -139,13 +140,36 @@ def train_models(
     return read_metrics_report(spark, out.report, METRICS_REPORT).select(*REPORT_COLUMNS), models
 
 
+def stored_forest_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where training on ``tables_dir`` stores the forest that scoring jobs load.
+
+    One location per input folder under the checkpoint root, replaced by
+    every training run on that folder.
+    """
+    digest = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "stored-models", digest, "random_forest")
+
+
 def train_fraud_models_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
-    """Train and compare both classifiers on the balanced history; return the report."""
+    """Train and compare both classifiers on the balanced history; return the report.
+
+    The forest is saved in the run folder and as the stored model of
+    ``tables_dir``, replacing the one stored before, whatever the metrics say.
+    """
     out = TrainingOutput(output_folder or run_folder(spark, "train_fraud_models"))
-    report, _ = train_models(spark, read_table(spark, tables_dir, "card_txns"), out)
+    report, models = train_models(spark, read_table(spark, tables_dir, "card_txns"), out)
+    save_model(models[FOREST], stored_forest_path(spark, tables_dir))
     return report
 
 
+def stored_or_trained_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The stored forest of ``tables_dir``; trains and stores one first when there is none."""
+    path = stored_forest_path(spark, tables_dir)
+    if not path_exists(spark, path):
+        train_fraud_models_job(spark, tables_dir)
+    return load_model(path)
+
+
 def evaluate_at_natural_ratio_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
     """Train on a balanced training part, evaluate on a test part at the real class ratio."""
     out = TrainingOutput(output_folder or run_folder(spark, "evaluate_at_natural_ratio"))
@@ -183,10 +207,7 @@ def score_table_with_model(model: PipelineModel, txns: DataFrame, medium: float
 
 
 def batch_model_scoring_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score the whole history with the stored forest (trained first when no path is given)."""
-    if model_path is None:
-        out = TrainingOutput(run_folder(spark, "batch_model_scoring"))
-        train_models(spark, read_table(spark, tables_dir, "card_txns"), out)
-        model_path = out.model(FOREST)
-    model = load_model(model_path)
+    """Score the whole history with a stored forest: the one at ``model_path``,
+    else the one training stored for ``tables_dir`` (trained first if absent)."""
+    model = load_model(model_path) if model_path else stored_or_trained_forest(spark, tables_dir)
     return score_table_with_model(model, read_table(spark, tables_dir, "card_txns"))

@@ -8,13 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.columns import FOREST, MESSAGE_ID
+from riskflow.columns import MESSAGE_ID
 from riskflow.operators.models import load_model
 from riskflow.plans.messages import replay_transactions
-from riskflow.plans.training import TrainingOutput, train_models
+from riskflow.plans.training import stored_or_trained_forest
 from riskflow.plans.transactions import transactions
 from riskflow.session import run_folder
-from riskflow.sources.tables import read_table, table_path
+from riskflow.sources.tables import table_path
 from riskflow.sources.topic import Topic
 from riskflow.streaming import counts, monitor, scoring
 
@@ -41,14 +41,12 @@ def stream_rule_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_model_scoring_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score the topic with the stored forest (trained from the history when no path is given)."""
+    """Score the topic with a stored forest: the one at ``model_path``, else the
+    one training stored for ``tables_dir`` (trained first if absent)."""
     folder = run_folder(spark, "stream_model_scoring")
-    if model_path is None:
-        out = TrainingOutput(os.path.join(folder, "training"))
-        train_models(spark, read_table(spark, tables_dir, "card_txns"), out)
-        model_path = out.model(FOREST)
+    model = load_model(model_path) if model_path else stored_or_trained_forest(spark, tables_dir)
     paths = scoring.StreamPaths.under(folder)
-    scorer = scoring.model_scorer(load_model(model_path))
+    scorer = scoring.model_scorer(model)
     _run(scoring.start_scoring_stream(spark, topic_of(tables_dir), paths, scorer))
     return scoring.read_stream_alerts(spark, paths).select(*MESSAGE_ID, *SCORED_COLUMNS)
 

@@ -9,8 +9,9 @@ one merge keeps the overall best), then rewrites the three views:
 * ``high_risk``: the newest ``k`` high-risk alerts in the window;
 * ``series``: the newest ``n`` scores in time order.
 
-Every output is written per batch id with partition overwrite, so a retried
-batch replaces its own output.  ``trigger={"processingTime": "2 seconds"}``
+The snapshot and the views live in two alternating slots (see
+``riskflow.streaming.batches``): storage stays two batches large however
+long the monitor runs, and a retried batch replaces its own output.  ``trigger={"processingTime": "2 seconds"}``
 refreshes the views about every two seconds.
 """
 
@@ -20,12 +21,11 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskflow.operators import monitor
 from riskflow.sources.tables import ALERT_LOG, path_exists, stream_path
-from riskflow.streaming.batches import BATCH, last_batch_before, record_batch, write_batch
+from riskflow.streaming.batches import newest_batch, read_slot, record_batch, write_slot
 
 SUMMARY_SCHEMA = "total bigint, high bigint, medium bigint"
 
@@ -48,25 +48,19 @@ class MonitorBatchSink:
     def __init__(self, paths: MonitorPaths, window: int = 5000, k: int = 10, n: int = 100):
         self.paths, self.window, self.k, self.n = paths, window, k, n
 
-    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        last = last_batch_before(spark, self.paths.view("snapshot"), batch_id)
-        if last is None:
-            return None
-        snap = spark.read.parquet(self.paths.view("snapshot"))
-        return snap.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select(*monitor.ALERT_COLUMNS)
-        previous = self._previous(spark, batch_id)
+        previous = read_slot(spark, self.paths.view("snapshot"), batch_id - 1)
         merged = rows if previous is None else previous.unionByName(rows)
-        snapshot = monitor.latest_alerts(merged, self.window)
-        write_batch(snapshot, self.paths.view("snapshot"), batch_id)
-        current = spark.read.parquet(self.paths.view("snapshot")).where(F.col(BATCH) == F.lit(int(batch_id))).drop(BATCH)
-        write_batch(monitor.risk_summary(current, self.window), self.paths.view("summary"), batch_id)
-        write_batch(monitor.latest_high_risk(current, self.k, self.window), self.paths.view("high_risk"), batch_id)
-        write_batch(monitor.score_series(current, self.n), self.paths.view("series"), batch_id)
-        record_batch(spark, self.paths.view("snapshot"), batch_id, 1)
+        write_slot(monitor.latest_alerts(merged, self.window), self.paths.view("snapshot"), batch_id)
+        current = read_slot(spark, self.paths.view("snapshot"), batch_id)
+        if current is None:
+            current = spark.createDataFrame([], ALERT_LOG)
+        write_slot(monitor.risk_summary(current, self.window), self.paths.view("summary"), batch_id)
+        write_slot(monitor.latest_high_risk(current, self.k, self.window), self.paths.view("high_risk"), batch_id)
+        write_slot(monitor.score_series(current, self.n), self.paths.view("series"), batch_id)
+        record_batch(spark, self.paths.folder, batch_id, 0, 0)
 
 
 def start_risk_monitor(
@@ -94,16 +88,17 @@ def start_risk_monitor(
 
 def current_view(spark: SparkSession, paths: MonitorPaths, name: str, empty_schema: str) -> DataFrame:
     """The newest committed version of a monitor view (empty and typed before any batch)."""
-    last = last_batch_before(spark, paths.view("snapshot"))
-    if last is None:
+    last = newest_batch(spark, paths.folder)
+    view = None if last is None else read_slot(spark, paths.view(name), last)
+    if view is None:
         return spark.createDataFrame([], empty_schema)
-    view = spark.read.parquet(paths.view(name))
-    return view.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
+    return view
 
 
 def current_summary(spark: SparkSession, paths: MonitorPaths) -> DataFrame:
     """The current summary row; zeros before any alert has arrived."""
-    last = last_batch_before(spark, paths.view("snapshot"))
-    if last is None:
+    last = newest_batch(spark, paths.folder)
+    view = None if last is None else read_slot(spark, paths.view("summary"), last)
+    if view is None:
         return spark.createDataFrame([(0, 0, 0)], SUMMARY_SCHEMA)
-    return current_view(spark, paths, "summary", SUMMARY_SCHEMA).select("total", "high", "medium")
+    return view.select("total", "high", "medium")

@@ -123,13 +123,13 @@ class AlertBatchSink:
         # the trigger's file or offset limit.
         decoded = self.scorer.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
         alerts, rejects = self.scorer.score(decoded)
-        start = rows_before(spark, self.paths.alerts, batch_id) + 1
-        numbered = global_sequence(alerts, ARRIVAL_ORDER, name="alert_id", start=start)
+        before = rows_before(spark, self.paths.alerts, batch_id)
+        numbered = global_sequence(alerts, ARRIVAL_ORDER, name="alert_id", start=before + 1)
         stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
         write_batch(stamped, self.paths.alerts, batch_id)
         write_batch(rejects, self.paths.quarantine, batch_id)
         written = spark.read.parquet(self.paths.alerts).where(F.col("batch_id") == F.lit(int(batch_id))).count()
-        record_batch(spark, self.paths.alerts, batch_id, written)
+        record_batch(spark, self.paths.alerts, batch_id, written, before)
         decoded.unpersist()
 
 

@@ -149,6 +149,9 @@ def test_risk_monitor_stream_matches_batch_views(spark, data_root, workdir):
     assert_same_rows(high, rows_of(monitor.latest_high_risk(log, 10, 300).collect()))
     series = rows_of(live.current_view(spark, paths, "series", "position int").collect())
     assert_same_rows(series, rows_of(monitor.score_series(log, 100).collect()))
+    # Four batches ran, but the state keeps only two slots.
+    slots = [d for d in os.listdir(paths.view("snapshot")) if d.startswith("slot=")]
+    assert sorted(slots) == ["slot=0", "slot=1"]
 
 
 def test_risk_monitor_on_a_missing_log_reports_zeros(spark, workdir):

@@ -113,3 +113,15 @@ def test_training_without_fraud_fails_clearly(spark, workdir):
 def test_missing_report_reads_empty(spark, workdir):
     df = read_metrics_report(spark, os.path.join(workdir, "none"))
     assert df.count() == 0 and df.schema == METRICS_REPORT
+
+
+def test_scoring_uses_the_forest_training_stored(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    training.train_fraud_models_job(spark, tables)
+    stored = training.stored_forest_path(spark, tables)
+    assert os.path.isdir(stored)
+    stamp = os.path.getmtime(stored)
+    scored = training.batch_model_scoring_job(spark, tables)
+    direct = training.score_table_with_model(load_model(stored), read_table(spark, tables, "card_txns"))
+    assert sorted(scored.collect()) == sorted(direct.collect())
+    assert os.path.getmtime(stored) == stamp
