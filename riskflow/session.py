@@ -16,20 +16,27 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one for local sessions only."""
+    """Return the shared checkpoint folder, setting one for local sessions only.
+
+    The configured ``spark.checkpoint.dir`` itself is returned (not the
+    per-application subfolder Spark adds), so tables and models kept there
+    outlive one session.
+    """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a folder shared by all executors"
-            )
-        configured = tempfile.mkdtemp(prefix="riskflow-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskflow-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

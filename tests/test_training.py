@@ -119,9 +119,10 @@ def test_scoring_uses_the_forest_training_stored(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     training.train_fraud_models_job(spark, tables)
     stored = training.stored_forest_path(spark, tables)
-    assert os.path.isdir(stored)
-    stamp = os.path.getmtime(stored)
+    local = stored.removeprefix("file:")
+    assert os.path.isdir(local)
+    stamp = os.path.getmtime(local)
     scored = training.batch_model_scoring_job(spark, tables)
     direct = training.score_table_with_model(load_model(stored), read_table(spark, tables, "card_txns"))
     assert sorted(scored.collect()) == sorted(direct.collect())
-    assert os.path.getmtime(stored) == stamp
+    assert os.path.getmtime(local) == stamp
