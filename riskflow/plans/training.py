@@ -101,13 +101,16 @@ def prepare_training_rows(
     return written
 
 
-def evaluate_model(model: PipelineModel, test: DataFrame) -> DataFrame:
-    """Exact report row of a fitted pipeline on the test rows (label, features)."""
+def test_predictions(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """Label, P(fraud) as ``score`` and the 0/1 ``prediction`` of a fitted pipeline."""
     scored = model.transform(test).select("label", probability_of_fraud("probability").alias("score"))
     # Predicted fraud exactly when P(fraud) > 0.5, whatever the classifier's tie rule.
-    predictions = scored.withColumn("prediction", positive_prediction(F.col("score")))
-    report = metrics.evaluation_report(predictions, [], "label", "prediction", "score")
-    return report
+    return scored.withColumn("prediction", positive_prediction(F.col("score")))
+
+
+def evaluate_model(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """Exact report row of a fitted pipeline on the test rows (label, features)."""
+    return metrics.evaluation_report(test_predictions(model, test), [], "label", "prediction", "score")
 
 
 def train_models(
@@ -116,27 +119,27 @@ def train_models(
     out: TrainingOutput,
     seed: int = DEFAULT_SEED,
     natural_ratio: bool = False,
-    save_all: bool = False,
+    forest_path: str | None = None,
 ) -> tuple[DataFrame, dict[str, PipelineModel]]:
-    """Fit and evaluate both classifiers; write the report and save the forest.
+    """Fit and evaluate both classifiers; write the report and save the forest
+    (to ``forest_path``, by default into the run folder).
 
-    Returns the report (one row per model) and the fitted pipelines.
+    Both models are evaluated in one grouped pass over their test
+    predictions.  Returns the report (one row per model) and the fitted
+    pipelines.
     """
     prepared = prepare_training_rows(spark, txns, out, seed, natural_ratio)
     train = prepared.where(F.col("split") == "train")
     test = prepared.where(F.col("split") == "test")
-    models: dict[str, PipelineModel] = {}
-    rows = []
-    for name, classifier in classifiers("label").items():
-        model = fit_pipeline(train, classifier)
-        models[name] = model
-        rows.append(evaluate_model(model, test).select(F.lit(name).alias("model_name"), "*"))
-    report = rows[0].unionByName(rows[1]).select(*REPORT_COLUMNS)
-    write_metrics_report(report, out.report)
+    models = {name: fit_pipeline(train, classifier) for name, classifier in classifiers("label").items()}
+    predictions = [
+        test_predictions(model, test).withColumn("model_name", F.lit(name)) for name, model in models.items()
+    ]
+    combined = predictions[0].unionByName(predictions[1])
+    report = metrics.evaluation_report(combined, ["model_name"], "label", "prediction", "score")
+    write_metrics_report(report.select(*REPORT_COLUMNS), out.report)
     # The forest is the stored model whatever the metrics say.
-    save_model(models[FOREST], out.model(FOREST))
-    if save_all:
-        save_model(models[LOGISTIC], out.model(LOGISTIC))
+    save_model(models[FOREST], forest_path or out.model(FOREST))
     return read_metrics_report(spark, out.report, METRICS_REPORT).select(*REPORT_COLUMNS), models
 
 
@@ -153,12 +156,12 @@ def stored_forest_path(spark: SparkSession, tables_dir: str) -> str:
 def train_fraud_models_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
     """Train and compare both classifiers on the balanced history; return the report.
 
-    The forest is saved in the run folder and as the stored model of
-    ``tables_dir``, replacing the one stored before, whatever the metrics say.
+    The forest is saved as the stored model of ``tables_dir``, replacing the
+    one stored before, whatever the metrics say.
     """
     out = TrainingOutput(output_folder or run_folder(spark, "train_fraud_models"))
-    report, models = train_models(spark, read_table(spark, tables_dir, "card_txns"), out)
-    save_model(models[FOREST], stored_forest_path(spark, tables_dir))
+    txns = read_table(spark, tables_dir, "card_txns")
+    report, _ = train_models(spark, txns, out, forest_path=stored_forest_path(spark, tables_dir))
     return report
 
 
