@@ -43,10 +43,11 @@ def global_sequence(
 
     ``order_by`` lists plain expressions, sorted ascending with nulls first.
     It should be a total order (end it with a unique key); rows that tie get
-    distinct but arbitrary numbers.
+    distinct but arbitrary numbers.  Without ``num_partitions`` the range
+    sort starts from the session's shuffle partition count and adaptive
+    execution may merge adjacent ranges, which keeps the order.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _sort_columns(order_by)
     # Sort-key columns may be expressions; materialise them so the range
     # partitioner and the in-partition sort see the same values.
@@ -54,9 +55,9 @@ def global_sequence(
     keyed = df.select("*", *[k.alias(n_) for k, n_ in zip(keys, key_names)])
     sort = [F.col(k).asc_nulls_first() for k in key_names]
     folder = run_folder(spark, "ordered")
+    ranged = keyed.repartitionByRange(num_partitions, *sort) if num_partitions else keyed.repartitionByRange(*sort)
     (
-        keyed.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
+        ranged.sortWithinPartitions(*sort)
         .withColumn("__mid", F.monotonically_increasing_id())
         .drop(*key_names)
         .write.parquet(folder)

@@ -19,6 +19,10 @@ from riskflow.sources.topic import Topic
 from riskflow.streaming import counts, monitor, scoring
 
 SCORED_COLUMNS = ["time_s", "amount", "label", "prediction", "score", "risk_level"]
+# These jobs process everything present and stop.
+DRAIN = {"availableNow": True}
+# Files per micro-batch when draining a topic folder.
+FILES_PER_BATCH = 256
 
 
 def _run(query) -> None:
@@ -30,7 +34,7 @@ def _run(query) -> None:
 
 def topic_of(tables_dir: str) -> Topic:
     """The offline transaction topic stored as ``txn_messages`` in ``tables_dir``."""
-    return Topic(path=table_path(tables_dir, "txn_messages"))
+    return Topic(path=table_path(tables_dir, "txn_messages"), max_per_trigger=FILES_PER_BATCH)
 
 
 def stream_rule_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def stream_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_risk_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the alert log through the live monitor; return its final summary."""
     paths = monitor.MonitorPaths(run_folder(spark, "stream_risk_monitor"))
-    _run(monitor.start_risk_monitor(spark, table_path(tables_dir, "alert_log"), paths))
+    _run(monitor.start_risk_monitor(spark, table_path(tables_dir, "alert_log"), paths, trigger=DRAIN))
     return monitor.current_summary(spark, paths)
 
 

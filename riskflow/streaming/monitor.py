@@ -28,6 +28,8 @@ from riskflow.sources.tables import ALERT_LOG, path_exists, stream_path
 from riskflow.streaming.batches import newest_batch, read_slot, record_batch, write_slot
 
 SUMMARY_SCHEMA = "total bigint, high bigint, medium bigint"
+# How often a running monitor refreshes its views.
+REFRESH = {"processingTime": "2 seconds"}
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,11 @@ def start_risk_monitor(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery | None:
-    """Start the monitor over an alert table; ``None`` when the table does not exist."""
+    """Start the monitor over an alert table; ``None`` when the table does not exist.
+
+    By default it keeps running and refreshes every two seconds; pass
+    ``trigger={"availableNow": True}`` to process what is there and stop.
+    """
     if not path_exists(spark, alert_path):
         return None
     reader = spark.readStream.schema(ALERT_LOG)
@@ -81,7 +87,7 @@ def start_risk_monitor(
     return (
         alerts.writeStream.foreachBatch(MonitorBatchSink(paths, window))
         .option("checkpointLocation", paths.checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
+        .trigger(**(trigger or REFRESH))
         .start()
     )
 

@@ -141,7 +141,7 @@ def test_risk_monitor_stream_matches_batch_views(spark, data_root, workdir):
     for i in range(4):
         chunked.where(F.col("__c") == i).drop("__c").coalesce(1).write.mode("append").parquet(alert_dir)
     paths = live.MonitorPaths(os.path.join(workdir, "monitor"))
-    _run(live.start_risk_monitor(spark, alert_dir, paths, window=300, max_files_per_trigger=1))
+    _run(live.start_risk_monitor(spark, alert_dir, paths, window=300, trigger={"availableNow": True}, max_files_per_trigger=1))
     got = live.current_summary(spark, paths).first()
     want = monitor.risk_summary(log, 300).first()
     assert tuple(got) == tuple(want)
