@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, MESSAGE_ID, WIRE_FIELDS
 from riskflow.functions.codec import (
-    RULE_FIELDS,
     encode_transaction,
     parse_payload,
     payload_fields,
@@ -33,7 +32,7 @@ def with_decoded(
     ``class_value`` and ``label`` (``Class`` truncated toward zero).
 
     ``fields`` are the wire fields to decode and type-check: all 31 by
-    default, :data:`RULE_FIELDS` (``Time``, ``Amount``, ``Class``) for rule
+    default, ``riskflow.functions.codec.RULE_FIELDS`` (``Time``, ``Amount``, ``Class``) for rule
     scoring, where a wrongly typed ``V`` field does not matter.  Each step is its own projection so the payload is parsed once per row
     and the parsed struct is shared by every derived column.
     """
