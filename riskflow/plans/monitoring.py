@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.operators import monitor
 from riskflow.operators.ordering import global_sequence
@@ -44,6 +45,37 @@ def number_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return global_sequence(log, ["alert_ts", "alert_id"], name="seq").select("alert_id", "seq")
 
 
+ALERT_CONTENT = ["txn_id", "time_s", "amount", "label", "prediction", "score", "risk_level"]
+
+
+def replayed_alerts(log: DataFrame) -> DataFrame:
+    """Alerts whose content repeats an earlier alert: rows a restarted scorer
+    appended again.
+
+    Content is every scored field (transaction id, time, amount, label,
+    prediction, score, tier), nulls comparing equal.  The original is the
+    oldest alert of the content (insert time, then alert id); each later one
+    is listed with the original's id.  Originals come from a partial
+    aggregation over a content digest, and the join back is a shuffle join
+    whose skewed keys adaptive execution splits.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in ALERT_CONTENT]), {"ignoreNullFields": "false"}), 256)
+    keyed = log.select("alert_id", "alert_ts", digest.alias("__digest"))
+    first = (
+        keyed.groupBy("__digest")
+        .agg(F.min(F.struct("alert_ts", "alert_id")).alias("__first"), F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") > 1)
+        .select(F.col("__digest").alias("__d"), F.col("__first.alert_id").alias("original_alert_id"))
+    )
+    joined = keyed.join(first, keyed["__digest"] == first["__d"])
+    return joined.where(F.col("alert_id") != F.col("original_alert_id")).select("alert_id", "original_alert_id")
+
+
+def replayed_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts of the log re-appended with identical content, with their originals."""
+    return replayed_alerts(alerts(spark, tables_dir))
+
+
 # DuckDB twins of the views, over a view named alert_log.
 _NEWEST = "ORDER BY alert_ts DESC NULLS LAST, alert_id DESC NULLS LAST"
 
@@ -76,3 +108,14 @@ NUMBER_ALERTS_SQL = """
 SELECT alert_id, CAST(row_number() OVER (ORDER BY alert_ts NULLS FIRST, alert_id) AS BIGINT) AS seq
 FROM alert_log
 """
+
+REPLAYED_ALERTS_SQL = """
+SELECT alert_id, original_alert_id FROM (
+  SELECT alert_id,
+         first_value(alert_id) OVER w AS original_alert_id,
+         row_number() OVER w AS rn
+  FROM alert_log
+  WINDOW w AS (PARTITION BY txn_id, time_s, amount, label, prediction, score, risk_level
+               ORDER BY alert_ts, alert_id))
+WHERE rn > 1
+"""
