@@ -56,9 +56,12 @@ class Scorer:
     score: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
     def decode(self, batch: DataFrame) -> DataFrame:
+        """Decoded messages; the raw payload is kept for rejected rows only,
+        the only ones that need it, so a cached batch stays small."""
         columns = [WIRE_TO_COLUMN[f] for f in self.fields if f != "Class"]
         decoded = with_decoded(batch, fields=self.fields)
-        return decoded.select(*MESSAGE_ID, "msg_ts", "msg_value", REASON, *columns, "label")
+        payload = F.when(F.col(REASON).isNotNull(), F.col("msg_value")).alias("msg_value")
+        return decoded.select(*MESSAGE_ID, "msg_ts", payload, REASON, *columns, "label")
 
 
 @dataclass(frozen=True)
