@@ -17,13 +17,14 @@ once however many times the result is used.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.random import DEFAULT_SEED, uniform
-from riskflow.session import run_folder
+from riskflow.session import remove_folder, run_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition id << 33 | row in partition
 
@@ -38,6 +39,7 @@ def global_sequence(
     name: str = "seq",
     start: int = 1,
     num_partitions: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Add ``name``: consecutive integers from ``start`` in ``order_by`` order.
 
@@ -45,7 +47,8 @@ def global_sequence(
     It should be a total order (end it with a unique key); rows that tie get
     distinct but arbitrary numbers.  Without ``num_partitions`` the range
     sort starts from the session's shuffle partition count and adaptive
-    execution may merge adjacent ranges, which keeps the order.
+    execution may merge adjacent ranges, which keeps the order.  The ordered
+    rows go to ``folder`` (default: a new folder under the checkpoint root).
     """
     spark = df.sparkSession
     keys = _sort_columns(order_by)
@@ -54,7 +57,7 @@ def global_sequence(
     key_names = [f"__k{i}" for i in range(len(keys))]
     keyed = df.select("*", *[k.alias(n_) for k, n_ in zip(keys, key_names)])
     sort = [F.col(k).asc_nulls_first() for k in key_names]
-    folder = run_folder(spark, "ordered")
+    folder = folder or run_folder(spark, "ordered")
     ranged = keyed.repartitionByRange(num_partitions, *sort) if num_partitions else keyed.repartitionByRange(*sort)
     (
         ranged.sortWithinPartitions(*sort)
@@ -80,6 +83,28 @@ def global_sequence(
     )
 
 
+@contextmanager
+def sequenced(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str = "seq",
+    start: int = 1,
+    num_partitions: int | None = None,
+) -> Iterator[DataFrame]:
+    """:func:`global_sequence` for use inside a ``with`` block.
+
+    The intermediate table is removed when the block ends, so consume the
+    numbered rows (write them, collect them) inside the block.  Streams use
+    this so that each micro-batch leaves nothing behind.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, "ordered")
+    try:
+        yield global_sequence(df, order_by, name, start, num_partitions, folder)
+    finally:
+        remove_folder(spark, folder)
+
+
 def seeded_shuffle(
     df: DataFrame,
     key: str,

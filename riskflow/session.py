@@ -43,3 +43,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     root = checkpoint_root(spark)
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run.
+
+    Goes through Hadoop's file system API, so it works on HDFS and object
+    stores as well as local disks.  Never call it on a path that came from
+    a caller, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)

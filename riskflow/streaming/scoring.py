@@ -26,7 +26,7 @@ from riskflow.functions.codec import RULE_FIELDS
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators import validation
 from riskflow.operators.messages import REASON, accepted, rejected, with_decoded
-from riskflow.operators.ordering import global_sequence
+from riskflow.operators.ordering import sequenced
 from riskflow.operators.scoring import score_with_model, score_with_rule
 from riskflow.sources.tables import path_exists
 from riskflow.sources.topic import Topic, read_stream
@@ -127,9 +127,9 @@ class AlertBatchSink:
         decoded = self.scorer.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
         alerts, rejects = self.scorer.score(decoded)
         before = rows_before(spark, self.paths.alerts, batch_id)
-        numbered = global_sequence(alerts, ARRIVAL_ORDER, name="alert_id", start=before + 1)
-        stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
-        write_batch(stamped, self.paths.alerts, batch_id)
+        with sequenced(alerts, ARRIVAL_ORDER, name="alert_id", start=before + 1) as numbered:
+            stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
+            write_batch(stamped, self.paths.alerts, batch_id)
         write_batch(rejects, self.paths.quarantine, batch_id)
         written = spark.read.parquet(self.paths.alerts).where(F.col("batch_id") == F.lit(int(batch_id))).count()
         record_batch(spark, self.paths.alerts, batch_id, written, before)

@@ -1,5 +1,7 @@
 """Numbering, shuffling, sampling and splitting: complete, and independent of partitioning."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,16 @@ def test_class_counts_ratio(spark):
     assert (row.fraud, row.valid, row.ratio) == (2, 1, 2.0)
     empty = sampling.class_counts(df.where(F.col("label") == 1)).first()
     assert empty.ratio is None
+
+
+def test_sequenced_removes_its_table(spark):
+    from riskflow.operators.ordering import sequenced
+    from riskflow.session import checkpoint_root
+
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    df = spark.range(100).withColumnRenamed("id", "k")
+    with sequenced(df, ["k"]) as numbered:
+        assert sorted(r.seq for r in numbered.collect()) == list(range(1, 101))
+    after = set(os.listdir(root))
+    assert not {d for d in after - before if d.startswith("ordered-")}
