@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES
+from riskflow.functions.clock import utc_now_seconds
 from riskflow.functions.random import DEFAULT_SEED, uniform_sql
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators import metrics, sampling, validation
 from riskflow.operators.messages import encode_messages
 from riskflow.operators.models import feature_array
-from riskflow.operators.ordering import global_sequence, seeded_shuffle
+from riskflow.operators.ordering import seeded_shuffle, sequenced
 from riskflow.operators.scoring import score_with_rule
 from riskflow.plans.sqltext import sql_finite, sql_isnan, sql_non_finite
 from riskflow.session import run_folder
@@ -92,11 +93,24 @@ def quarantine_invalid_transactions_job(spark: SparkSession, tables_dir: str) ->
 ALERT_OUTPUT = ["txn_id", "time_s", "amount", "label", "prediction", "score", "risk_level"]
 
 
+def id_ledger_path(alert_path: str) -> str:
+    """Ledger of the last alert id after each append (hidden from table readers)."""
+    return os.path.join(alert_path, "_alert_ids")
+
+
 def next_alert_id(spark: SparkSession, alert_path: str) -> int:
-    """First unused alert id of an alert table (1 for a new table)."""
+    """First unused alert id of an alert table (1 for a new table).
+
+    Read from the small id ledger that appends keep; only a table without
+    one (written by other means) is scanned for its largest id.
+    """
     if not path_exists(spark, alert_path):
         return 1
-    top = read_alerts(spark, alert_path).agg(F.max("alert_id")).first()[0]
+    ledger = id_ledger_path(alert_path)
+    if path_exists(spark, ledger):
+        top = spark.read.parquet(ledger).agg(F.max("last_id")).first()[0]
+    else:
+        top = read_alerts(spark, alert_path).agg(F.max("alert_id")).first()[0]
     return 1 if top is None else int(top) + 1
 
 
@@ -110,9 +124,11 @@ def append_rule_alerts(spark: SparkSession, txns: DataFrame, alert_path: str, ru
     increasing alert ids (in txn_id order) and the insert time."""
     scored = rule_scored_alerts(txns, rule)
     first = next_alert_id(spark, alert_path)
-    numbered = global_sequence(scored, ["txn_id"], name="alert_id", start=first)
-    stamped = numbered.withColumn("alert_ts", F.date_trunc("second", F.localtimestamp()))
-    append_alerts(stamped.select("alert_id", *ALERT_OUTPUT, "alert_ts"), alert_path)
+    with sequenced(scored, ["txn_id"], name="alert_id", start=first) as numbered:
+        stamped = numbered.withColumn("alert_ts", utc_now_seconds())
+        append_alerts(stamped.select("alert_id", *ALERT_OUTPUT, "alert_ts"), alert_path)
+    last = spark.read.parquet(alert_path).where(F.col("alert_id") >= F.lit(first)).count() + first - 1
+    spark.createDataFrame([(last,)], "last_id bigint").write.mode("append").parquet(id_ledger_path(alert_path))
 
 
 def batch_rule_scoring_job(spark: SparkSession, tables_dir: str, alert_path: str | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ from riskflow.operators.ordering import sequenced
 from riskflow.operators.scoring import score_with_model, score_with_rule
 from riskflow.sources.tables import path_exists
 from riskflow.sources.topic import Topic, read_stream
-from riskflow.streaming.batches import rows_before, record_batch, utc_now_seconds, write_batch
+from riskflow.functions.clock import utc_now_seconds
+from riskflow.streaming.batches import record_batch, rows_before, write_batch
 
 ALERT_COLUMNS = [
     "alert_id",

@@ -77,3 +77,7 @@ def test_batch_rule_alerts_append_with_increasing_ids(spark, data_root, workdir)
     n = txns.count()
     assert sorted(r.alert_id for r in alerts.select("alert_id").collect()) == list(range(1, 2 * n + 1))
     assert alerts.where("alert_ts IS NULL").count() == 0
+    # The next id comes from the small ledger, which agrees with the table.
+    ledger = spark.read.parquet(transactions.id_ledger_path(path))
+    assert sorted(r.last_id for r in ledger.collect()) == [n, 2 * n]
+    assert transactions.next_alert_id(spark, path) == 2 * n + 1
