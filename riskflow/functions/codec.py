@@ -48,6 +48,7 @@ def _shape_schema(fields: Sequence[str]) -> T.StructType:
         [T.StructField(f, T.StringType()) for f in fields] + [T.StructField(_CORRUPT, T.StringType())]
     )
 
+
 # Strict JSON: no single quotes, comments or other lenient syntax, but the
 # non-finite numbers NaN, Infinity and -Infinity are accepted.
 _JSON_OPTIONS = {

@@ -33,7 +33,8 @@ def with_decoded(
 
     ``fields`` are the wire fields to decode and type-check: all 31 by
     default, ``riskflow.functions.codec.RULE_FIELDS`` (``Time``, ``Amount``, ``Class``) for rule
-    scoring, where a wrongly typed ``V`` field does not matter.  Each step is its own projection so the payload is parsed once per row
+    scoring, where a wrongly typed ``V`` field does not matter.  Each step
+    is its own projection so the payload is parsed once per row
     and the parsed struct is shared by every derived column.
     """
     staged = messages.withColumn(_TEXT, F.col(value).cast("string"))

@@ -131,7 +131,12 @@ def _auc_from_ties(per_score: DataFrame, group_by: Sequence[str]) -> DataFrame:
     two_rank_sum = F.col("__two_rank_raw") - F.lit(2) * p * (F.col("__first") - F.lit(1))
     two_u = two_rank_sum - p * (p + F.lit(1))
     auc = F.when((p > 0) & (q > 0), two_u.cast("double") / (F.lit(2.0) * p.cast("double") * q.cast("double")))
-    return agg.select(*group_by, auc.alias("roc_auc"), p.cast("bigint").alias("positives"), q.cast("bigint").alias("negatives"))
+    return agg.select(
+        *group_by,
+        auc.alias("roc_auc"),
+        p.cast("bigint").alias("positives"),
+        q.cast("bigint").alias("negatives"),
+    )
 
 
 def roc_auc(
