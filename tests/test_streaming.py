@@ -190,3 +190,14 @@ def test_model_stream_matches_batch_model_scoring(spark, data_root, workdir):
 def test_count_jobs_agree(spark, data_root, job):
     tables = os.path.join(data_root, "sf0.01")
     assert job(spark, tables).count() >= 1
+
+
+def test_monitor_follows_the_scorer_alert_table(spark, data_root, workdir):
+    topic_dir = os.path.join(workdir, "topic")
+    _topic_files(spark, data_root, topic_dir, parts=3)
+    paths = scoring.StreamPaths.under(os.path.join(workdir, "scorer"))
+    _run(scoring.start_scoring_stream(spark, Topic(path=topic_dir, max_per_trigger=1), paths, scoring.rule_scorer()))
+    view = live.MonitorPaths(os.path.join(workdir, "monitor"))
+    _run(live.start_risk_monitor(spark, paths.alerts, view, window=500, trigger={"availableNow": True}))
+    alerts = scoring.read_stream_alerts(spark, paths)
+    assert tuple(live.current_summary(spark, view).first()) == tuple(monitor.risk_summary(alerts, 500).first())
