@@ -147,8 +147,12 @@ def roc_auc(
     Equals the sum over positive rows of (negatives with a lower score + half
     the negatives with an equal score), divided by P * Q.
     """
-    rows = scored(df, label, score).select(*group_by, label, score)
-    ranked = global_sequence(rows, [*group_by, score], name="__pos")
+    # Coarse scores (a forest's vote shares) make huge ties, and a range
+    # partitioner cannot split one key value.  A row id as last sort key lets
+    # it cut a large tie group across tasks; ranks inside a tie do not
+    # matter, only the tie group's first and last position.
+    rows = scored(df, label, score).select(*group_by, label, score, F.monotonically_increasing_id().alias("__row"))
+    ranked = global_sequence(rows, [*group_by, score, "__row"], name="__pos")
     per_score = ranked.groupBy(*group_by, score).agg(
         F.min("__pos").alias("lo"),
         F.max("__pos").alias("hi"),
