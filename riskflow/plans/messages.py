@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.random import DEFAULT_SEED
+from riskflow.columns import MESSAGE_ID
 from riskflow.functions.codec import RULE_FIELDS
 from riskflow.operators.messages import REASON, decode_messages, encode_messages, malformed_messages, with_decoded
+from riskflow.operators.groups import join_to_groups
 from riskflow.operators.ordering import global_sequence, seeded_shuffle
 from riskflow.plans.transactions import transactions
 from riskflow.session import run_folder
@@ -104,16 +106,15 @@ def gateway_message_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return gateway_message_stats(messages(spark, tables_dir))
 
 
-def producer_retries(msgs: DataFrame) -> DataFrame:
+def producer_retries(msgs: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Messages that repeat an earlier message's key and payload: producer retries.
 
     The original of a (key, payload) group is its earliest message by
     producer time, then partition, then offset; every other message of the
     group is a retry and is listed with the original's partition and offset.
-    Groups are keyed by a SHA-256 digest of the payload.  The originals come
-    from a partial aggregation, and the join back to all messages is a
-    shuffle join whose skewed keys adaptive execution splits, so a payload
-    repeated very often still spreads over many tasks.
+    Groups are keyed by a SHA-256 digest of the payload.  Originals come from
+    a partial aggregation; the join back spreads groups of more than
+    ``hot_rows`` copies over many tasks (see ``operators.groups``).
     """
     keyed = msgs.select(
         "msg_partition",
@@ -129,10 +130,8 @@ def producer_retries(msgs: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("__copies"),
         )
         .where(F.col("__copies") > 1)
-        .select(F.col("msg_key").alias("__key"), F.col("__digest").alias("__d"), "__first")
     )
-    cond = F.col("msg_key").eqNullSafe(F.col("__key")) & (F.col("__digest") == F.col("__d"))
-    joined = keyed.join(first, cond)
+    joined = join_to_groups(keyed, first, ["msg_key", "__digest"], "__copies", MESSAGE_ID, hot_rows)
     is_retry = (F.col("msg_partition") != F.col("__first.msg_partition")) | (
         F.col("msg_offset") != F.col("__first.msg_offset")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators import monitor
+from riskflow.operators.groups import join_to_groups
 from riskflow.operators.ordering import global_sequence
 from riskflow.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def number_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALERT_CONTENT = ["txn_id", "time_s", "amount", "label", "prediction", "score", "risk_level"]
 
 
-def replayed_alerts(log: DataFrame) -> DataFrame:
+def replayed_alerts(log: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Alerts whose content repeats an earlier alert: rows a restarted scorer
     appended again.
 
@@ -56,8 +57,8 @@ def replayed_alerts(log: DataFrame) -> DataFrame:
     prediction, score, tier), nulls comparing equal.  The original is the
     oldest alert of the content (insert time, then alert id); each later one
     is listed with the original's id.  Originals come from a partial
-    aggregation over a content digest, and the join back is a shuffle join
-    whose skewed keys adaptive execution splits.
+    aggregation over a content digest; the join back spreads contents with
+    more than ``hot_rows`` copies over many tasks (see ``operators.groups``).
     """
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in ALERT_CONTENT]), {"ignoreNullFields": "false"}), 256)
     keyed = log.select("alert_id", "alert_ts", digest.alias("__digest"))
@@ -65,9 +66,9 @@ def replayed_alerts(log: DataFrame) -> DataFrame:
         keyed.groupBy("__digest")
         .agg(F.min(F.struct("alert_ts", "alert_id")).alias("__first"), F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1)
-        .select(F.col("__digest").alias("__d"), F.col("__first.alert_id").alias("original_alert_id"))
+        .select("__digest", F.col("__first.alert_id").alias("original_alert_id"), "__n")
     )
-    joined = keyed.join(first, keyed["__digest"] == first["__d"])
+    joined = join_to_groups(keyed, first, ["__digest"], "__n", ["alert_id"], hot_rows)
     return joined.where(F.col("alert_id") != F.col("original_alert_id")).select("alert_id", "original_alert_id")
 
 
