@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.operators.groups import join_to_groups
 from riskflow.operators.ordering import global_sequence
 
 _EXACT = "decimal(38,0)"
@@ -195,7 +196,8 @@ def roc_auc_binned_grouped(per_score: DataFrame, group_by: list[str], num_bins:
     sizes = ranked.groupBy(*group_by).agg(
         F.min("__r").alias("__first"), F.count(F.lit(1)).alias("__distinct")
     )
-    ranked = ranked.join(sizes, group_by)
+    # A group may own most distinct scores; the join back spreads it.
+    ranked = join_to_groups(ranked, sizes, group_by, "__distinct", ["__r"])
     width = F.ceil(F.col("__distinct") / F.lit(num_bins))
     binned = ranked.withColumn("__bin", F.floor((F.col("__r") - F.col("__first")) / width))
     per_bin = binned.groupBy(*group_by, "__bin").agg(
