@@ -51,7 +51,7 @@ def _keep_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
 
     Written as ``inline`` of a one-element array rather than ``where``: the
     optimizer would push a filter below the decoding projections and inline
-    the JSON parse into it once per reference, while a generator evaluates
+    the JSON parse into it once per use, while a generator evaluates
     its input once per row.
     """
     packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))

@@ -16,7 +16,7 @@ from riskflow.sources.tables import TXN_MESSAGES
 FIELD_TO_COLUMN = dict(zip(WIRE_FIELDS, [*FEATURES, "label"]))
 
 
-def reference_decode(payload: bytes):
+def python_decode(payload: bytes):
     """(reason, values) following the decoding rules, with Python's json module."""
     try:
         text = payload.decode("utf-8")
@@ -59,7 +59,7 @@ def _check(spark, rows):
     assert len(decoded) + len(bad) == len(rows)
     for row in rows:
         key = (row[0], row[1])
-        reason, values = reference_decode(row[3])
+        reason, values = python_decode(row[3])
         if reason is None:
             assert key in decoded, (row[3][:120], bad.get(key))
             got = decoded[key].asDict()
@@ -70,7 +70,7 @@ def _check(spark, rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_decoding_matches_reference_on_the_topic(spark, data_root, scale):
+def test_decoding_matches_python_json_on_the_topic(spark, data_root, scale):
     table = pq.read_table(os.path.join(data_root, scale, "txn_messages.parquet"))
     rows = [tuple(r.values()) for r in table.to_pylist()]
     _check(spark, rows)
@@ -152,7 +152,7 @@ def _rule_reason(payload: bytes):
     return None, label
 
 
-def test_gateway_stats_match_reference(spark, data_root):
+def test_gateway_stats_match_python_json(spark, data_root):
     table = pq.read_table(os.path.join(data_root, "sf0.1", "txn_messages.parquet")).to_pylist()
     want = {}
     for r in table:

@@ -14,6 +14,7 @@ def _alerts(spark, rows):
 
 
 def _row(alert_id, seconds, level, score=0.5):
+    # A made-up alert row for the test.
     return (alert_id, alert_id, 1.0, 10.0, 1, 1, score, level, T0 + timedelta(seconds=seconds))
 
 
