@@ -141,19 +141,25 @@ def _auc_from_ties(per_score: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 
 def roc_auc(
-    df: DataFrame, group_by: Sequence[str] = (), label: str = "label", score: str = "score"
+    df: DataFrame,
+    group_by: Sequence[str] = (),
+    label: str = "label",
+    score: str = "score",
+    folder: str | None = None,
 ) -> DataFrame:
     """Exact area under the ROC curve per group; null when a class is absent.
 
     Equals the sum over positive rows of (negatives with a lower score + half
-    the negatives with an equal score), divided by P * Q.
+    the negatives with an equal score), divided by P * Q.  The ranked rows
+    are written to ``folder`` (default: a new folder under the checkpoint
+    root).
     """
     # Coarse scores (a forest's vote shares) make huge ties, and a range
     # partitioner cannot split one key value.  A row id as last sort key lets
     # it cut a large tie group across tasks; ranks inside a tie do not
     # matter, only the tie group's first and last position.
     rows = scored(df, label, score).select(*group_by, label, score, F.monotonically_increasing_id().alias("__row"))
-    ranked = global_sequence(rows, [*group_by, score, "__row"], name="__pos")
+    ranked = global_sequence(rows, [*group_by, score, "__row"], name="__pos", folder=folder)
     per_score = ranked.groupBy(*group_by, score).agg(
         F.min("__pos").alias("lo"),
         F.max("__pos").alias("hi"),
@@ -227,15 +233,17 @@ def evaluation_report(
     label: str = "label",
     prediction: str = "prediction",
     score: str = "score",
+    folder: str | None = None,
 ) -> DataFrame:
     """Per group: accuracy, f1_score, precision, recall, exact roc_auc and the
-    confusion matrix struct, the nested layout of the training report."""
+    confusion matrix struct, the nested layout of the training report.
+    ``folder`` receives the ranked scores of the AUC."""
     keys = list(group_by)
     if not keys:
         df = df.withColumn("__all", F.lit(0))
         keys = ["__all"]
     counts = with_weighted_metrics(confusion_counts(df, keys, label, prediction))
-    auc = roc_auc(df, keys, label, score)
+    auc = roc_auc(df, keys, label, score, folder)
     joined = counts.join(auc, keys, "left")
     return joined.select(
         *group_by,

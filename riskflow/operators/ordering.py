@@ -48,7 +48,8 @@ def global_sequence(
     distinct but arbitrary numbers.  Without ``num_partitions`` the range
     sort starts from the session's shuffle partition count and adaptive
     execution may merge adjacent ranges, which keeps the order.  The ordered
-    rows go to ``folder`` (default: a new folder under the checkpoint root).
+    rows go to ``folder`` (default: a new folder under the checkpoint root),
+    replacing what an earlier run left there.
     """
     spark = df.sparkSession
     keys = _sort_columns(order_by)
@@ -63,7 +64,8 @@ def global_sequence(
         ranged.sortWithinPartitions(*sort)
         .withColumn("__mid", F.monotonically_increasing_id())
         .drop(*key_names)
-        .write.parquet(folder)
+        .write.mode("overwrite")
+        .parquet(folder)
     )
     ordered = spark.read.parquet(folder)
     part = F.shiftright(F.col("__mid"), _ROW_BITS)

@@ -136,7 +136,8 @@ def train_models(
         test_predictions(model, test).withColumn("model_name", F.lit(name)) for name, model in models.items()
     ]
     combined = predictions[0].unionByName(predictions[1])
-    report = metrics.evaluation_report(combined, ["model_name"], "label", "prediction", "score")
+    ranks = os.path.join(out.folder, "ranked_scores")
+    report = metrics.evaluation_report(combined, ["model_name"], "label", "prediction", "score", ranks)
     write_metrics_report(report.select(*REPORT_COLUMNS), out.report)
     # The forest is the stored model whatever the metrics say.
     save_model(models[FOREST], forest_path or out.model(FOREST))

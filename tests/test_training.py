@@ -126,3 +126,11 @@ def test_scoring_uses_the_forest_training_stored(spark, data_root):
     direct = training.score_table_with_model(load_model(stored), read_table(spark, tables, "card_txns"))
     assert sorted(scored.collect()) == sorted(direct.collect())
     assert os.path.getmtime(local) == stamp
+
+
+def test_training_twice_into_one_folder_replaces_its_output(spark, data_root, workdir):
+    tables = os.path.join(data_root, "sf0.01")
+    first = training.train_fraud_models_job(spark, tables, workdir).collect()
+    second = training.train_fraud_models_job(spark, tables, workdir).collect()
+    assert sorted(r.model_name for r in first) == sorted(r.model_name for r in second)
+    assert [r.confusion_matrix for r in sorted(first)] == [r.confusion_matrix for r in sorted(second)]
