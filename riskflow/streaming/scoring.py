@@ -132,7 +132,9 @@ class AlertBatchSink:
             stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
             write_batch(stamped, self.paths.alerts, batch_id)
         write_batch(rejects, self.paths.quarantine, batch_id)
-        written = spark.read.parquet(self.paths.alerts).where(F.col("batch_id") == F.lit(int(batch_id))).count()
+        written = (
+            read_stream_alerts(spark, self.paths).where(F.col("batch_id") == F.lit(int(batch_id))).count()
+        )
         record_batch(spark, self.paths.alerts, batch_id, written, before)
         decoded.unpersist()
 
@@ -159,13 +161,24 @@ def start_scoring_stream(
     )
 
 
+REJECT_SCHEMA = "msg_partition int, msg_offset bigint, msg_value binary, reason string, batch_id bigint"
+ALERT_SCHEMA = (
+    "alert_id bigint, msg_partition int, msg_offset bigint, txn_id bigint, time_s double, "
+    "amount double, label int, prediction int, score double, risk_level string, "
+    "alert_ts timestamp_ntz, batch_id bigint"
+)
+
+
+def read_stream_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Messages a scoring stream rejected so far, with their reason."""
+    return spark.read.schema(REJECT_SCHEMA).parquet(paths.quarantine) if path_exists(
+        spark, paths.quarantine
+    ) else spark.createDataFrame([], REJECT_SCHEMA)
+
+
 def read_stream_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Alerts written so far by a scoring stream (empty and typed before the first batch)."""
     if not path_exists(spark, paths.alerts):
-        schema = (
-            "alert_id bigint, msg_partition int, msg_offset bigint, txn_id bigint, time_s double, "
-            "amount double, label int, prediction int, score double, risk_level string, "
-            "alert_ts timestamp_ntz, batch_id bigint"
-        )
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(paths.alerts)
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    # An explicit schema: a table whose batches accepted nothing has no files.
+    return spark.read.schema(ALERT_SCHEMA).parquet(paths.alerts)

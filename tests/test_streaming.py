@@ -201,3 +201,23 @@ def test_monitor_follows_the_scorer_alert_table(spark, data_root, workdir):
     _run(live.start_risk_monitor(spark, paths.alerts, view, window=500, trigger={"availableNow": True}))
     alerts = scoring.read_stream_alerts(spark, paths)
     assert tuple(live.current_summary(spark, view).first()) == tuple(monitor.risk_summary(alerts, 500).first())
+
+
+@pytest.mark.parametrize(
+    "bodies",
+    [
+        # Made-up topics: only unusable payloads, then only usable ones.
+        [b"{oops", b"null", b""],
+        [b'{"Time": 1.0, "Amount": 5.0, "Class": 0.0}', b'{"Time": 2.0, "Amount": 900.0, "Class": 1.0}'],
+    ],
+    ids=["all_rejected", "none_rejected"],
+)
+def test_batches_with_an_empty_output(spark, workdir, bodies):
+    rows = [(0, i, None, b, None) for i, b in enumerate(bodies)]
+    topic_dir = os.path.join(workdir, "topic")
+    spark.createDataFrame(rows, TXN_MESSAGES).coalesce(1).write.parquet(topic_dir)
+    paths = scoring.StreamPaths.under(os.path.join(workdir, "out"))
+    _run(scoring.start_scoring_stream(spark, Topic(path=topic_dir), paths, scoring.rule_scorer()))
+    alerts = scoring.read_stream_alerts(spark, paths)
+    rejects = scoring.read_stream_rejects(spark, paths)
+    assert alerts.count() + rejects.count() == len(bodies)
