@@ -100,3 +100,9 @@ def test_sequenced_removes_its_table(spark):
         assert sorted(r.seq for r in numbered.collect()) == list(range(1, 101))
     after = set(os.listdir(root))
     assert not {d for d in after - before if d.startswith("ordered-")}
+
+
+def test_global_sequence_of_nothing_is_empty(spark):
+    df = spark.createDataFrame([], "k bigint, v string")
+    out = global_sequence(df, ["k"])
+    assert out.count() == 0 and out.columns == ["k", "v", "seq"]

@@ -221,3 +221,15 @@ def test_batches_with_an_empty_output(spark, workdir, bodies):
     alerts = scoring.read_stream_alerts(spark, paths)
     rejects = scoring.read_stream_rejects(spark, paths)
     assert alerts.count() + rejects.count() == len(bodies)
+
+
+def test_stream_jobs_on_the_odd_tables_agree_with_batch(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    msgs = read_table(spark, tables, "txn_messages")
+    streamed = rows_of(jobs.stream_rule_scoring_job(spark, tables).collect())
+    assert_same_rows(streamed, rows_of(_batch_rule_alerts(msgs).collect()))
+    totals = jobs.stream_running_count_job(spark, tables).first()
+    assert totals.processed == len(streamed)
+    assert totals.processed + totals.rejected == msgs.count()
+    summary = jobs.stream_risk_monitor_job(spark, tables).first()
+    assert tuple(summary) == tuple(monitor.risk_summary(read_table(spark, tables, "alert_log")).first())
