@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of tables.
 
-    spark-submit --py-files riskflow.zip -m riskflow JOB TABLES_DIR [--output PATH] [--show N]
+    python -m riskflow JOB TABLES_DIR [--output PATH] [--show N]
+    spark-submit --py-files riskflow.zip riskflow/cli.py JOB TABLES_DIR [--output PATH]
 
 With ``--output`` the result is written as Parquet (replacing what is
 there); otherwise its first rows are printed.  ``--list`` names the jobs.
