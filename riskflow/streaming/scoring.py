@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -114,12 +114,35 @@ def model_scorer(model: PipelineModel, medium: float = 0.5, high: float = 0.8):
     return Scorer(tuple(WIRE_FIELDS), score)
 
 
+# Micro-batches up to this many alerts are numbered by one ordered window
+# in a single task; larger ones by the distributed numbering.
+SMALL_BATCH_ROWS = 1_000_000
+
+
 class AlertBatchSink:
     """``foreachBatch`` function appending one micro-batch of alerts."""
 
-    def __init__(self, paths: StreamPaths, scorer: Scorer):
+    def __init__(self, paths: StreamPaths, scorer: Scorer, small_batch_rows: int = SMALL_BATCH_ROWS):
         self.paths = paths
         self.scorer = scorer
+        self.small_batch_rows = small_batch_rows
+
+    def _append(self, alerts: DataFrame, batch_id: int, first_id: int, rows: int) -> None:
+        """Number the batch's alerts from ``first_id`` in arrival order and write them.
+
+        The count is known, so a batch of checked, bounded size is numbered
+        by one window (a single sort, no extra jobs); a larger one goes
+        through the range-partitioned numbering.
+        """
+        if rows <= self.small_batch_rows:
+            order = Window.orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
+            numbered = alerts.withColumn("alert_id", F.row_number().over(order) + F.lit(first_id - 1))
+            stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
+            write_batch(stamped, self.paths.alerts, batch_id)
+            return
+        with sequenced(alerts, ARRIVAL_ORDER, name="alert_id", start=first_id) as numbered:
+            stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
+            write_batch(stamped, self.paths.alerts, batch_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -128,14 +151,10 @@ class AlertBatchSink:
         decoded = self.scorer.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
         alerts, rejects = self.scorer.score(decoded)
         before = rows_before(spark, self.paths.alerts, batch_id)
-        with sequenced(alerts, ARRIVAL_ORDER, name="alert_id", start=before + 1) as numbered:
-            stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
-            write_batch(stamped, self.paths.alerts, batch_id)
+        rows = alerts.count()
+        self._append(alerts, batch_id, before + 1, rows)
         write_batch(rejects, self.paths.quarantine, batch_id)
-        written = (
-            read_stream_alerts(spark, self.paths).where(F.col("batch_id") == F.lit(int(batch_id))).count()
-        )
-        record_batch(spark, self.paths.alerts, batch_id, written, before)
+        record_batch(spark, self.paths.alerts, batch_id, rows, before)
         decoded.unpersist()
 
 
@@ -145,6 +164,7 @@ def start_scoring_stream(
     paths: StreamPaths,
     scorer: Scorer,
     trigger: dict | None = None,
+    small_batch_rows: int = SMALL_BATCH_ROWS,
 ) -> StreamingQuery:
     """Start scoring ``topic`` from its earliest message into ``paths``.
 
@@ -154,7 +174,7 @@ def start_scoring_stream(
     """
     messages = read_stream(spark, topic)
     return (
-        messages.writeStream.foreachBatch(AlertBatchSink(paths, scorer))
+        messages.writeStream.foreachBatch(AlertBatchSink(paths, scorer, small_batch_rows))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

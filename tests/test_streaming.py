@@ -40,12 +40,13 @@ def _run(query):
     assert query.exception() is None
 
 
-def test_stream_rule_scoring_equals_batch_and_numbers_alerts(spark, data_root, workdir):
+@pytest.mark.parametrize("small_batch_rows", [0, 1_000_000], ids=["distributed", "window"])
+def test_stream_rule_scoring_equals_batch_and_numbers_alerts(spark, data_root, workdir, small_batch_rows):
     topic_dir = os.path.join(workdir, "topic")
     msgs = _topic_files(spark, data_root, topic_dir)
     paths = scoring.StreamPaths.under(os.path.join(workdir, "out"))
     topic = Topic(path=topic_dir, max_per_trigger=2)
-    _run(scoring.start_scoring_stream(spark, topic, paths, scoring.rule_scorer()))
+    _run(scoring.start_scoring_stream(spark, topic, paths, scoring.rule_scorer(), small_batch_rows=small_batch_rows))
     alerts = scoring.read_stream_alerts(spark, paths)
     assert alerts.select("batch_id").distinct().count() == 3
     assert_same_rows(rows_of(alerts.select(*MESSAGE_ID, *SCORED).collect()), rows_of(_batch_rule_alerts(msgs).collect()))
