@@ -60,11 +60,17 @@ def collect_class_counts(df: DataFrame, label: str = "label") -> ClassCounts:
 
 
 def bernoulli_sample(
-    df: DataFrame, fraction: float, key: str = "txn_id", seed: int = DEFAULT_SEED, salt: str = "sample"
+    df: DataFrame, fraction: float, key: str | None = "txn_id", seed: int = DEFAULT_SEED, salt: str = "sample"
 ) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, at most once."""
+    """Keep each row independently with probability ``fraction``, at most once.
+
+    With ``key=None`` (a table without a row key) Spark's own ``sample`` is
+    used; its choice then depends on how the rows are partitioned.
+    """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError(f"fraction must lie in [0, 1], got {fraction}")
+    if key is None:
+        return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
     return df.where(uniform(key, salt, seed) < F.lit(float(fraction)))
 
 
@@ -85,18 +91,21 @@ def balancing_fraction(counts: ClassCounts) -> float:
 def undersample(
     df: DataFrame,
     label: str = "label",
-    key: str = "txn_id",
+    key: str | None = "txn_id",
     seed: int = DEFAULT_SEED,
     counts: ClassCounts | None = None,
 ) -> DataFrame:
     """Keep every fraud row and each valid row with probability min(1, fraud/valid).
 
     Only rows labelled 0 or 1 take part.  Raises when there is no fraud row.
-    The counts before and after are logged.
+    The counts before balancing are logged.  With ``key=None`` Spark's
+    ``sampleBy`` draws the rows, which depends on partitioning.
     """
     if counts is None:
         counts = log_class_counts(df, "before balancing", label)
     fraction = balancing_fraction(counts)
+    if key is None:
+        return df.where(F.col(label).isin(0, 1)).sampleBy(label, {1: 1.0, 0: fraction}, seed)
     lab = F.col(label)
     keep = (lab == 1) | ((lab == 0) & (uniform(key, "sample", seed) < F.lit(fraction)))
     return df.where(keep)
@@ -118,9 +127,16 @@ def split_column(
 
 
 def train_test_split(
-    df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), key: str = "txn_id", seed: int = DEFAULT_SEED
+    df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), key: str | None = "txn_id", seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Disjoint random parts, not stratified; weights are normalised."""
+    """Disjoint random parts, not stratified; weights are normalised.
+
+    With ``key=None`` Spark's ``randomSplit`` splits, which depends on
+    partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
     total = float(sum(weights))
     train_weight = weights[0] / total
     tagged = df.withColumn("__split", split_column(key, train_weight, seed))

@@ -28,3 +28,13 @@ def test_features_exclude_label_and_ids_in_table_order(spark):
     assert select_features(df) == FEATURES
     row = df.select(feature_array().alias("f")).first()
     assert row.f == [float(i) for i in range(1, 31)]
+
+
+def test_keyless_sampling_falls_back_to_spark(spark):
+    df = spark.range(5000).selectExpr("id", "CAST(id % 20 = 0 AS INT) AS label")
+    kept = sampling.bernoulli_sample(df, 0.2, key=None).count()
+    assert 800 < kept < 1200
+    balanced = sampling.undersample(df, key=None).collect()
+    assert sum(r.label for r in balanced) == 250
+    train, test = sampling.train_test_split(df, key=None)
+    assert train.count() + test.count() == 5000
