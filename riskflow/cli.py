@@ -5,6 +5,10 @@
 
 With ``--output`` the result is written as Parquet (replacing what is
 there); otherwise its first rows are printed.  ``--list`` names the jobs.
+
+    python -m riskflow generate ROWS OUTPUT [--fraud-ratio 0.02] [--seed 42]
+
+writes a synthetic labelled transaction table of ROWS rows for trials.
 """
 
 from __future__ import annotations
@@ -15,7 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskflow.functions.random import DEFAULT_SEED
 from riskflow.plans import evaluation, messages, monitoring, reports, training, transactions
+from riskflow.sources.synthetic import generate_transactions
 from riskflow.streaming import jobs as stream_jobs
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -65,7 +71,23 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def generate(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="riskflow generate", description="Write a synthetic transaction table.")
+    parser.add_argument("rows", type=int)
+    parser.add_argument("output")
+    parser.add_argument("--fraud-ratio", type=float, default=0.02)
+    parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("riskflow-generate").getOrCreate()
+    table = generate_transactions(spark, args.rows, args.fraud_ratio, args.seed)
+    table.write.mode("overwrite").parquet(args.output)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "generate":
+        return generate(argv[1:])
     parser = argparse.ArgumentParser(prog="riskflow", description="Run a riskflow job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet inputs")

@@ -20,3 +20,10 @@ def test_runs_a_job_into_parquet(spark, data_root, workdir):
 
 def test_every_job_has_a_description():
     assert all((fn.__doc__ or "").strip() for fn in JOBS.values())
+
+
+def test_generates_a_synthetic_table(spark, workdir):
+    out = os.path.join(workdir, "card_txns.parquet")
+    assert main(["generate", "2000", out, "--fraud-ratio", "0.05"]) == 0
+    table = spark.read.parquet(out)
+    assert table.count() == 2000 and table.where("label = 1").count() == 100
