@@ -70,6 +70,10 @@ class TrainingOutput:
     def report(self) -> str:
         return os.path.join(self.folder, "metrics")
 
+    @property
+    def class_counts(self) -> str:
+        return os.path.join(self.folder, "class_counts")
+
     def model(self, name: str) -> str:
         return os.path.join(self.folder, "models", name.lower().replace(" ", "_"))
 
@@ -97,7 +101,14 @@ def prepare_training_rows(
         prepared = sampling.undersample(tagged, "label", "txn_id", seed, counts)
     prepared.write.mode("overwrite").parquet(out.prepared)
     written = spark.read.parquet(out.prepared)
-    sampling.log_class_counts(written.where(F.col("split") == "train") if natural_ratio else written, "after balancing")
+    after = sampling.log_class_counts(
+        written.where(F.col("split") == "train") if natural_ratio else written, "after balancing"
+    )
+    # The counts that drove balancing, kept beside the run's other outputs.
+    rows = [("before", counts.fraud, counts.valid), ("after", after.fraud, after.valid)]
+    spark.createDataFrame(rows, "stage string, fraud bigint, valid bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(out.class_counts)
     return written
 
 

@@ -36,6 +36,8 @@ def test_report_laws(spark, trained):
 
 def test_report_is_written_and_forest_saved(spark, trained):
     out, rows, _ = trained
+    counts = {r.stage: (r.fraud, r.valid) for r in spark.read.parquet(out.class_counts).collect()}
+    assert counts["before"][0] == counts["after"][0] and counts["after"][1] < counts["before"][1]
     stored = read_metrics_report(spark, out.report).collect()
     assert sorted(r.model_name for r in stored) == sorted(r.model_name for r in rows)
     assert os.path.isdir(out.model(FOREST))
