@@ -7,12 +7,13 @@ The flow for one labelled table:
    features, missing or bad label);
 3. balance the classes (every fraud row, a keyed random share of valid
    rows) and split 80/20 with a keyed random draw, both independent of
-   partitioning; the class counts before and after balancing are logged;
-4. write the balanced, split rows once, so both fits and both evaluations
+   partitioning; the class counts before and after balancing are logged and
+   written as a small table;
+4. write the balanced, split rows once, so both fits and the evaluation
    read a small table instead of re-deriving it from the full history;
 5. fit logistic regression and the random forest on the training part,
-   score the test part and evaluate each with the exact metrics of
-   ``riskflow.operators.metrics``;
+   score the test part and evaluate both models in one grouped pass with
+   the exact metrics of ``riskflow.operators.metrics``;
 6. write the metrics report and save the forest, replacing earlier output.
 
 ``natural_ratio=True`` splits first and balances only the training part,
