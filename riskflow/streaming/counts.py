@@ -2,8 +2,9 @@
 
 Both are streaming aggregations whose state lives in the checkpoint, so a
 restart resumes the totals without counting a message twice.  After every
-micro-batch the complete result replaces the previous one in the output
-folder.
+micro-batch the complete result is written to one of two alternating slots
+of the output folder (see ``riskflow.streaming.batches``), and
+:func:`current_totals` reads the newest committed one.
 """
 
 from __future__ import annotations
@@ -17,15 +18,24 @@ from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators.messages import REASON, accepted, with_decoded
 from riskflow.operators.scoring import score_with_rule
 from riskflow.sources.topic import Topic, read_stream
+from riskflow.streaming.batches import newest_batch, read_slot, record_batch, write_slot
 
 
-def _replace_snapshot(path: str):
+def _write_totals(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        write_slot(batch.coalesce(1), path, batch_id)
+        record_batch(batch.sparkSession, path, batch_id, 0, 0)
 
     return write
 
 
+def current_totals(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    """The newest committed totals under ``path`` (empty and typed before any batch)."""
+    last = newest_batch(spark, path)
+    totals = None if last is None else read_slot(spark, path, last)
+    return totals if totals is not None else spark.createDataFrame([], empty_schema)
+
+
 def running_count(messages: DataFrame) -> DataFrame:
     """``processed`` and ``rejected`` totals of a message stream, judged as the
     rule scorer judges messages (only ``Time``, ``Amount`` and ``Class`` are
@@ -50,7 +60,7 @@ def start_totals_stream(
     """Keep ``output_path`` equal to the current result of a streaming aggregate."""
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_replace_snapshot(output_path))
+        .foreachBatch(_write_totals(output_path))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

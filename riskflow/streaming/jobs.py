@@ -60,7 +60,8 @@ def stream_running_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_running_count")
     out = os.path.join(folder, "totals")
     _run(counts.start_running_count(spark, topic_of(tables_dir), out, os.path.join(folder, "checkpoint")))
-    return spark.read.parquet(out).select("processed", "rejected")
+    totals = counts.current_totals(spark, out, "processed bigint, rejected bigint")
+    return totals.select("processed", "rejected")
 
 
 def stream_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def stream_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_tier_counts")
     out = os.path.join(folder, "tiers")
     _run(counts.start_tier_counts(spark, topic_of(tables_dir), out, os.path.join(folder, "checkpoint")))
-    return spark.read.parquet(out).select("risk_level", F.col("alerts").cast("bigint"))
+    tiers = counts.current_totals(spark, out, "risk_level string, alerts bigint")
+    return tiers.select("risk_level", F.col("alerts").cast("bigint"))
 
 
 def stream_risk_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,11 +125,11 @@ def test_running_totals_and_tiers_resume(spark, data_root, workdir):
             os.link(os.path.join(staging, f), os.path.join(topic_dir, f))
         _run(counts.start_running_count(spark, topic, out, ck))
         _run(counts.start_tier_counts(spark, topic, tiers_out, tiers_ck))
-    totals = spark.read.parquet(out).first()
+    totals = counts.current_totals(spark, out, "processed bigint, rejected bigint").first()
     assert totals.processed + totals.rejected == msgs.count()
     decoded = with_decoded(msgs, fields=RULE_FIELDS)
     assert totals.rejected == decoded.where("reason IS NOT NULL").count()
-    tiers = {r.risk_level: r.alerts for r in spark.read.parquet(tiers_out).collect()}
+    tiers = {r.risk_level: r.alerts for r in counts.current_totals(spark, tiers_out, "risk_level string, alerts bigint").collect()}
     assert sum(tiers.values()) == totals.processed
     expected = {r.risk_level: r["count"] for r in _batch_rule_alerts(msgs).groupBy("risk_level").count().collect()}
     assert tiers == expected
