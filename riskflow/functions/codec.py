@@ -126,8 +126,9 @@ def reject_reason(value: str, text: str, typed: str, fields: Sequence[str] = WIR
         for f in fields
     )
     # Spark's reader stops after the first complete value; strict JSON allows
-    # only whitespace after the closing brace.
-    ends_as_object = f"{x} RLIKE '\\\\}}[ \\\\t\\\\n\\\\r]*$'"
+    # only whitespace after the closing brace.  The byte test settles almost
+    # every payload; the pattern only runs for the others.
+    ends_as_object = f"(endswith({x}, '}}') OR {x} RLIKE '\\\\}}[ \\\\t\\\\n\\\\r]*$')"
     sql = f"""
     CASE WHEN NOT is_valid_utf8({v}) THEN '{NOT_UTF8}'
          WHEN {t} IS NULL OR NOT ({ends_as_object}) THEN '{NOT_JSON_OBJECT}'
