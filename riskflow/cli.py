@@ -61,6 +61,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "score_series": monitoring.score_series_job,
     "number_alerts": monitoring.number_alerts_job,
     "replayed_alerts": monitoring.replayed_alerts_job,
+    "deduplicated_risk_summary": monitoring.deduplicated_risk_summary_job,
     "model_comparison_report": reports.model_comparison_report_job,
     "stream_rule_scoring": stream_jobs.stream_rule_scoring_job,
     "stream_model_scoring": stream_jobs.stream_model_scoring_job,

@@ -77,6 +77,18 @@ def replayed_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replayed_alerts(alerts(spark, tables_dir))
 
 
+def deduplicated_risk_summary_job(spark: SparkSession, tables_dir: str, window: int = RECENT_WINDOW) -> DataFrame:
+    """Risk counts among the newest ``window`` alerts once replayed copies are dropped.
+
+    A scorer restart appends alerts again; counting them would inflate the
+    monitor.  Replays are removed with an anti join on their ids, then the
+    newest-window counts are taken as :func:`risk_summary_job` does.
+    """
+    log = alerts(spark, tables_dir)
+    originals = log.join(replayed_alerts(log).select("alert_id"), "alert_id", "left_anti")
+    return monitor.risk_summary(originals, window)
+
+
 # DuckDB twins of the views, over a view named alert_log.
 _NEWEST = "ORDER BY alert_ts DESC NULLS LAST, alert_id DESC NULLS LAST"
 
@@ -120,3 +132,12 @@ SELECT alert_id, original_alert_id FROM (
                ORDER BY alert_ts, alert_id))
 WHERE rn > 1
 """
+
+DEDUPLICATED_RISK_SUMMARY_SQL = f"""
+WITH replays AS (""" + REPLAYED_ALERTS_SQL + f"""),
+kept AS (SELECT * FROM alert_log WHERE alert_id NOT IN (SELECT alert_id FROM replays))
+SELECT CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE risk_level = 'HIGH RISK') AS BIGINT) AS high,
+       CAST(count(*) FILTER (WHERE risk_level = 'MEDIUM RISK') AS BIGINT) AS medium
+FROM (SELECT risk_level FROM kept {_NEWEST} LIMIT 5000)
+"""

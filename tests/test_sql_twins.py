@@ -35,6 +35,7 @@ CASES = [
     (monitoring.score_series_job, monitoring.SCORE_SERIES_SQL),
     (monitoring.number_alerts_job, monitoring.NUMBER_ALERTS_SQL),
     (monitoring.replayed_alerts_job, monitoring.REPLAYED_ALERTS_SQL),
+    (monitoring.deduplicated_risk_summary_job, monitoring.DEDUPLICATED_RISK_SUMMARY_SQL),
     (messages.sequence_messages_job, messages.SEQUENCE_MESSAGES_SQL),
     (messages.producer_retries_job, messages.PRODUCER_RETRIES_SQL),
     (reports.model_comparison_report_job, reports.MODEL_COMPARISON_REPORT_SQL),
