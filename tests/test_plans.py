@@ -25,6 +25,7 @@ BATCH_JOBS = [
     monitoring.score_series_job,
     monitoring.number_alerts_job,
     monitoring.replayed_alerts_job,
+    monitoring.deduplicated_risk_summary_job,
     messages.decode_messages_job,
     messages.quarantine_malformed_messages_job,
     messages.sequence_messages_job,
