@@ -91,7 +91,10 @@ def rows_before(spark: SparkSession, table_path: str, batch_id: int) -> int:
         return int(previous.first()["total"])
     if not path_exists(spark, table_path):
         return 0
-    return spark.read.parquet(table_path).where(F.col(BATCH) < F.lit(int(batch_id))).count()
+    # Only the partition column is needed, and naming it avoids schema
+    # inference, which fails on a table whose batches wrote no files.
+    table = spark.read.schema(f"{BATCH} bigint").parquet(table_path)
+    return table.where(F.col(BATCH) < F.lit(int(batch_id))).count()
 
 
 def newest_batch(spark: SparkSession, table_path: str) -> int | None:

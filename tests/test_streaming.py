@@ -234,3 +234,14 @@ def test_stream_jobs_on_the_odd_tables_agree_with_batch(spark, data_root):
     assert totals.processed + totals.rejected == msgs.count()
     summary = jobs.stream_risk_monitor_job(spark, tables).first()
     assert tuple(summary) == tuple(monitor.risk_summary(read_table(spark, tables, "alert_log")).first())
+
+
+def test_alert_count_without_a_ledger_entry(spark, workdir):
+    from riskflow.streaming.batches import rows_before, write_batch
+
+    path = os.path.join(workdir, "alerts")
+    df = spark.createDataFrame([(i,) for i in range(7)], "alert_id bigint")
+    write_batch(df, path, 0)
+    write_batch(df.limit(3), path, 1)
+    assert rows_before(spark, path, 2) == 10
+    assert rows_before(spark, os.path.join(workdir, "absent"), 5) == 0
