@@ -52,3 +52,16 @@ def test_missing_log_gives_empty_views_and_zero_counts(spark, workdir):
     latest = monitoring.latest_alerts_job(spark, workdir)
     assert latest.count() == 0
     assert latest.schema == ALERT_LOG
+
+
+def test_recent_first_top_k_equals_plain_top_k(spark, data_root):
+    import os
+
+    from riskflow.sources.tables import read_table
+
+    for scale in ("sf0.1", "odd"):
+        log = read_table(spark, os.path.join(data_root, scale), "alert_log")
+        for n in (1, 10, 1000, 5000, 10**7):
+            plain = [r.alert_id for r in monitor.latest_alerts(log, n).collect()]
+            recent = [r.alert_id for r in monitor.latest_alerts_recent_first(log, n).collect()]
+            assert recent == plain, (scale, n)
