@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskflow.llm.languages import fit_languages, identify_languages
 from riskflow.llm.pieces import decode_pieces, encode_pieces
 from riskflow.llm.repeats import remove_repeats
+from riskflow.llm.warc import read_archives, write_archives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC files and list the records read back from them."""
+    folder, manifest = write_archives(_table(spark, tables_dir, "pages"))
+    return read_archives(folder, manifest, payloads=False).drop("payload", "url")
