@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.llm.hidden_markov import score_texts
 from riskflow.llm.languages import fit_languages, identify_languages
+from riskflow.llm.neighbours import nearest_neighbours
 from riskflow.llm.pieces import decode_pieces, encode_pieces
 from riskflow.llm.repeats import remove_repeats
 from riskflow.llm.warc import read_archives, write_archives
@@ -68,3 +70,16 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to WARC files and list the records read back from them."""
     folder, manifest = write_archives(_table(spark, tables_dir, "pages"))
     return read_archives(folder, manifest, payloads=False).drop("payload", "url")
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of each document under a hidden Markov model and under
+    unigram counts, both learnt from six sevenths of the documents."""
+    held_out = _fold(7) == 2
+    docs = _table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return score_texts(docs, ~F.col("held_out"))
