@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.hidden_markov import score_texts
 from riskflow.llm.languages import fit_languages, identify_languages
+from riskflow.llm.leaks import find_leaks
 from riskflow.llm.neighbours import nearest_neighbours
 from riskflow.llm.pieces import decode_pieces, encode_pieces
 from riskflow.llm.repeats import remove_repeats
@@ -83,3 +84,8 @@ def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame
     held_out = _fold(7) == 2
     docs = _table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return score_texts(docs, ~F.col("held_out"))
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, with the item and its share."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -19,6 +19,8 @@ _WORD_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64)
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+_NO_WORD = _WHITE.copy()  # white space, control signs and ASCII punctuation
+_NO_WORD[[c for c in range(128) if not chr(c).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -67,11 +69,14 @@ def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     return (_LOWER[raw] if lower else raw), at - at[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of each text; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Find and hash the words of each text.
+
+    ``lower`` folds A-Z first; with ``plain``, ASCII punctuation separates words too.
+    """
     data, at = text_bytes(texts, lower)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_WHITE[data]
+    inside[1:-1] = ~(_NO_WORD if plain else _WHITE)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
