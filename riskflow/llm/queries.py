@@ -18,6 +18,7 @@ from riskflow.llm.leaks import find_leaks
 from riskflow.llm.neighbours import nearest_neighbours
 from riskflow.llm.pieces import decode_pieces, encode_pieces
 from riskflow.llm.repeats import remove_repeats
+from riskflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from riskflow.llm.warc import read_archives, write_archives
 
 
@@ -89,3 +90,15 @@ def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, with the item and its share."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
+    """The grammar learnt from the labelled documents outside the held-out fifth."""
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
+    return fit_toxicity(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and how many of its clauses are."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", (_fold(5) == 0).alias("held_out"), "text")
+    return score_toxicity(docs, document_toxicity_model(spark, tables_dir)).drop("text")
