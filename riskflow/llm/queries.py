@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm.hidden_markov import score_texts
+from riskflow.llm.jaccard import near_duplicates
 from riskflow.llm.languages import fit_languages, identify_languages
 from riskflow.llm.leaks import find_leaks
 from riskflow.llm.neighbours import nearest_neighbours
@@ -102,3 +103,8 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, and how many of its clauses are."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", (_fold(5) == 0).alias("held_out"), "text")
     return score_toxicity(docs, document_toxicity_model(spark, tables_dir)).drop("text")
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near-duplicates and number of links of each document."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
