@@ -175,10 +175,10 @@ def _look_alike(rows: DataFrame, threshold: float) -> DataFrame:
             for begin, end in zip(starts[:-1], starts[1:]):
                 if end - begin < 2:
                     continue
-                own, same = marks[begin:end], np.zeros((end - begin, end - begin), np.int16)
-                for column in own.T:
-                    same += (column[:, None] == column[None, :]) & (column[:, None] > 0)
-                full = own > 0
+                own = marks[begin:end]
+                full, same = own > 0, np.zeros((end - begin, end - begin), np.int64)
+                for at in range(0, end - begin, 16):
+                    same[at : at + 16] = ((own[at : at + 16, None] == own[None]) & full[None]).sum(axis=2)
                 either = RANGES - (~full).astype(np.float32) @ (~full).astype(np.float32).T
                 linked = _compared(same >= threshold * LOOKS_SIMILAR * either, sides[begin:end])
                 root = _roots(linked)

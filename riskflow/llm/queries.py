@@ -64,9 +64,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words before and removed, and a digest of what is left, for each document
     after cutting every passage of 20 or more words that also starts earlier."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return remove_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    )
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

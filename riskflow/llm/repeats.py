@@ -13,13 +13,13 @@ document, so a passage in a third of all documents costs no more than others.
 
 Defined results: a null text has no words; a null id counts as the largest id;
 rows with the same id count as one owner, and keep what no smaller id holds.
-Text without repeats is kept, with its words joined by one space.
+What is left keeps its white space; one space takes
+the place of a cut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -119,12 +119,12 @@ def remove_repeats(
             removed = np.diff(np.concatenate([[0], np.cumsum(~keep)])[words.first])
             out = []
             for i, text in enumerate(batch.column(text_col)):
-                if text.is_valid:
-                    own = text.as_py().encode().split()
-                    mask = keep[words.first[i] : words.first[i + 1]]
-                    out.append(b" ".join(compress(own, mask.tolist()) if removed[i] else own).decode())
+                if removed[i]:
+                    runs = np.diff(np.concatenate([[0], keep[words.first[i] : words.first[i + 1]].view(np.int8), [0]]))
+                    begin, end = words.start[words.first[i] + np.flatnonzero(runs == 1)], words.end[words.first[i] + np.flatnonzero(runs == -1) - 1]
+                    out.append(b" ".join(words.data[a:b].tobytes() for a, b in zip(begin, end)).decode())
                 else:
-                    out.append(None)
+                    out.append(text.as_py())
             columns = [pa.array(out, pa.string()) if c == text_col else batch.column(c) for c in kept]
             yield pa.record_batch([*columns, pa.array(np.diff(words.first)), pa.array(removed)], [*kept, "n_words", "n_removed"])
 

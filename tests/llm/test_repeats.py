@@ -38,7 +38,7 @@ def test_matches_brute_force_on_copies_and_shared_passages(spark):
     rows += [(200, rows[5][1]), (201, rows[5][1]), (202, None), (203, ""), (204, "same " * 3000)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
     for length, seed, bits in ((20, 6, 20), (8, 3, 6)):
-        got = {r.doc_id: (r.n_words, r.n_removed, r.text or "") for r in remove_repeats(df, length=length, seed=seed, filter_bits=bits).collect()}
+        got = {r.doc_id: (r.n_words, r.n_removed, " ".join(WORD.findall(r.text or ""))) for r in remove_repeats(df, length=length, seed=seed, filter_bits=bits).collect()}
         assert got == brute_force(rows, length)
 
 
