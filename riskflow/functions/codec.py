@@ -69,8 +69,28 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _options_sql() -> str:
-    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in _JSON_OPTIONS.items()) + ")"
+def _options_sql(corrupt: bool = True) -> str:
+    options = {k: v for k, v in _JSON_OPTIONS.items() if corrupt or k != "columnNameOfCorruptRecord"}
+    return "map(" + ", ".join(f"'{k}', '{v}'" for k, v in options.items()) + ")"
+
+
+def _sql_pattern(pattern: str) -> str:
+    """A regular expression as an SQL string."""
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_PLAIN_STRING = r'"(?:[^"\\\[\]{}]|\\.)*"'  # one without brackets
+
+
+def _outermost_sql(text: str) -> str:
+    """SQL for a payload without the objects and arrays inside it, up to four
+    deep, and without strings that hold brackets."""
+    inner = f"regexp_replace({text}, {_sql_pattern(f'({_PLAIN_STRING})|{_STRING}')}, '$1')"
+    inner = f"regexp_replace({inner}, {_sql_pattern(r'^[^{]*[{]|[}][^}]*$')}, '')"
+    for _ in range(4):
+        inner = f"regexp_replace({inner}, {_sql_pattern(r'[{][^{}]*[}]|[\[][^\[\]]*[\]]')}, '0')"
+    return inner
 
 
 def _sql_non_finite(c: str) -> str:
@@ -119,19 +139,30 @@ def reject_reason(value: str, text: str, typed: str, fields: Sequence[str] = WIR
     v, x, t = f"`{value}`", f"`{text}`", f"`{typed}`"
     shape = f"from_json({x}, '{_ddl(_shape_schema(fields))}', {_options_sql()})"
     # The typed reader turns the quoted strings "NaN" and "Infinity" into
-    # numbers; a non-finite field whose raw value is quoted is a string.
+    # numbers; a non-finite field whose value is quoted in the outermost
+    # object is a string.
+    outermost = _outermost_sql(x)
     quoted = " OR ".join(
         f"(CASE WHEN {_sql_non_finite(f'{t}.`{f}`')} "
-        f"THEN {x} RLIKE '\"{f}\"[ \\\\t\\\\n\\\\r]*:[ \\\\t\\\\n\\\\r]*\"' ELSE false END)"
+        f"THEN {outermost} RLIKE {_sql_pattern(chr(34) + f + chr(34) + r'[ \t\n\r]*:[ \t\n\r]*' + chr(34))} ELSE false END)"
         for f in fields
     )
     # Spark's reader stops after the first complete value; strict JSON allows
-    # only whitespace after the closing brace.  The byte test settles almost
-    # every payload; the pattern only runs for the others.
-    ends_as_object = f"(endswith({x}, '}}') OR {x} RLIKE '\\\\}}[ \\\\t\\\\n\\\\r]*$')"
+    # only white space after it.  In a flat object the first closing brace is
+    # the last sign.  Others must be the first of exactly two array elements.
+    listed = f"from_json(concat('[', {x}, ', \"<end>\"]'), 'array<string>', {_options_sql(corrupt=False)})"
+    one_object = (
+        f"(locate('}}', {x}) = length(rtrim(' \\t\\n\\r', {x})) "
+        f"OR coalesce(size({listed}) = 2 AND {listed}[1] = '<end>', false))"
+    )
+    # It also takes INF and a plus sign, which are no JSON numbers.
+    odd_number = (
+        f"(CASE WHEN contains({x}, 'INF') OR contains({x}, '+') "
+        f"THEN regexp_replace({x}, {_sql_pattern(_STRING)}, '0') RLIKE {_sql_pattern(r'[:,\[][ \t\n\r]*([+]|-?INF)')} ELSE false END)"
+    )
     sql = f"""
     CASE WHEN NOT is_valid_utf8({v}) THEN '{NOT_UTF8}'
-         WHEN {t} IS NULL OR NOT ({ends_as_object}) THEN '{NOT_JSON_OBJECT}'
+         WHEN {t} IS NULL OR NOT {one_object} OR {odd_number} THEN '{NOT_JSON_OBJECT}'
          WHEN {t}.`{_CORRUPT}` IS NOT NULL THEN
               CASE WHEN {shape} IS NULL OR {shape}.`{_CORRUPT}` IS NOT NULL THEN '{NOT_JSON_OBJECT}'
                    ELSE '{BAD_FIELD_TYPE}' END

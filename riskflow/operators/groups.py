@@ -4,11 +4,11 @@ Finding copies (retried messages, re-appended alerts) means aggregating
 each group once (map-side partial aggregation keeps a huge group cheap) and
 then joining every row back to its group's summary.  That join is where one
 group holding a large share of all rows would land in a single task.
-:func:`join_to_groups` salts such hot groups: their summary row is copied
-``spread`` times and their member rows are dealt across the copies by a
-hash of their id, so the hot group is processed by ``spread`` tasks.  Which
-groups are hot is known from the summary's own counts, and the hot-key list
-is broadcast with a size bound: at most ``total rows / hot_rows`` keys.
+:func:`join_to_groups` divides every group in proportion to its size: a group's
+summary row is copied once for each ``rows_per_task`` of its rows, and its rows
+are dealt across the copies by a hash of their id.  Groups with more than one
+copy are broadcast with their number of copies; there are at most
+``total rows / rows_per_task`` of them.
 """
 
 from __future__ import annotations
@@ -27,28 +27,26 @@ def join_to_groups(
     keys: Sequence[str],
     size: str,
     row_id: Sequence[str],
-    hot_rows: int = 1_000_000,
-    spread: int = 64,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Inner join of ``rows`` with ``groups`` (one row per key) on ``keys``.
 
     ``size`` is the group's row count in ``groups``; ``row_id`` columns tell
-    rows apart and choose their salt.  Keys compare null-safely.  Groups
-    with more than ``hot_rows`` rows are spread over ``spread`` tasks.
+    rows apart and choose their salt.  Keys compare null-safely.  A group
+    of any size is spread so that a task gets about ``rows_per_task`` of its rows.
     """
     group_keys = [f"__g_{k}" for k in keys]
     renamed = groups.select(*[F.col(k).alias(g) for k, g in zip(keys, group_keys)], *[c for c in groups.columns if c not in keys])
-    hot = renamed.where(F.col(size) > F.lit(hot_rows)).select(*group_keys).withColumn("__hot", F.lit(True))
+    copies = F.greatest(F.ceil(F.col(size) / F.lit(rows_per_task)), F.lit(1))
+    hot = renamed.withColumn("__copies_of", copies).where("__copies_of > 1").select(*group_keys, "__copies_of")
     hot_cond = None
     for k, g in zip(keys, group_keys):
         c = F.col(k).eqNullSafe(F.col(g))
         hot_cond = c if hot_cond is None else hot_cond & c
-    # At most (all rows / hot_rows) keys can be hot, so this list is small.
     marked = rows.join(F.broadcast(hot), hot_cond, "left").drop(*group_keys)
-    salt = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.lit(spread))).otherwise(F.lit(0))
-    salted_rows = marked.withColumn(_SALT, salt).drop("__hot")
-    copies = F.when(F.col(size) > F.lit(hot_rows), F.sequence(F.lit(0), F.lit(spread - 1))).otherwise(F.array(F.lit(0)))
-    salted_groups = renamed.withColumn(_SALT, F.explode(copies))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.coalesce("__copies_of", F.lit(1)))
+    salted_rows = marked.withColumn(_SALT, salt).drop("__copies_of")
+    salted_groups = renamed.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)))
     cond = F.col(_SALT) == F.col(f"{_SALT}_g")
     for k, g in zip(keys, group_keys):
         cond = cond & F.col(k).eqNullSafe(F.col(g))

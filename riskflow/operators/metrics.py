@@ -11,13 +11,12 @@ with P = TP + FN positives, Q = TN + FP negatives and N = P + Q; a ratio
 with a zero denominator counts as 0.  These are the per-class figures
 weighted by true class size that Spark's multiclass evaluator reports.
 
-The exact ROC AUC is the Mann-Whitney statistic with ties counted half:
-rows are ranked by score within their group (midranks for ties) and
-AUC = (sum of positive ranks - P(P+1)/2) / (P*Q).  Ranks come from the
-distributed :func:`riskflow.operators.ordering.global_sequence`, and the sums
-are exact decimals, so a group of any size, even one holding most rows, never
-has to fit in one task.  The binned variant merges runs of adjacent distinct
-scores into at most ``num_bins`` thresholds, as Spark's binary evaluator does.
+The ROC AUC is the share of (positive, negative) pairs in which the positive
+has the higher score, ties counted half.  Rows are first added up for each
+distinct score.  Those sums are sorted over many tasks and each learns how many
+negatives lie below it, so neither a large group nor a score shared by most rows
+has to fit in one task.  The binned variant does the same on a bounded number of
+thresholds.
 """
 
 from __future__ import annotations
@@ -27,8 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.operators.groups import join_to_groups
-from riskflow.operators.ordering import global_sequence
+from riskflow.session import run_folder
 
 _EXACT = "decimal(38,0)"
 
@@ -116,28 +114,51 @@ def scored(df: DataFrame, label: str, score: str) -> DataFrame:
     return labelled(df, label).where(s.isNotNull() & ~F.isnan(s))
 
 
-def _auc_from_ties(per_score: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """AUC per group from rows (group, lo, hi, pos, neg): one row per tie group,
-    ``lo``..``hi`` being the tie group's positions in the global rank order."""
-    two_rank = F.col("pos").cast(_EXACT) * (F.col("lo") + F.col("hi")).cast(_EXACT)
-    agg = per_score.groupBy(*group_by).agg(
-        F.min("lo").alias("__first"),
-        F.sum(F.col("pos").cast(_EXACT)).alias("__p"),
-        F.sum(F.col("neg").cast(_EXACT)).alias("__q"),
-        F.sum(two_rank).alias("__two_rank_raw"),
+def _per_score(df: DataFrame, keys: Sequence[str], label: str, score: str) -> DataFrame:
+    """Positives and negatives (``pos``, ``neg``) of each distinct score."""
+    return (
+        scored(df, label, score)
+        .groupBy(*keys, F.col(score).alias("__score"))
+        .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     )
-    p, q = F.col("__p"), F.col("__q")
-    # Shift positions so each group's ranks start at 1, then subtract the
-    # positives' own rank total P(P+1)/2; everything doubled stays integral.
-    two_rank_sum = F.col("__two_rank_raw") - F.lit(2) * p * (F.col("__first") - F.lit(1))
-    two_u = two_rank_sum - p * (p + F.lit(1))
-    auc = F.when((p > 0) & (q > 0), two_u.cast("double") / (F.lit(2.0) * p.cast("double") * q.cast("double")))
-    return agg.select(
-        *group_by,
-        auc.alias("roc_auc"),
-        p.cast("bigint").alias("positives"),
-        q.cast("bigint").alias("negatives"),
+
+
+def _with_lower(per_score: DataFrame, keys: Sequence[str], folder: str | None = None) -> DataFrame:
+    """Add ``below`` and ``rank``: the negatives, and the distinct scores, with a lower score.
+
+    The sums are range-partitioned by score and written once, to ``folder`` or a
+    new folder under the checkpoint root.  Each partition adds up its own; the
+    totals of earlier partitions, one row for each partition and group, are
+    broadcast.
+    """
+    spark = per_score.sparkSession
+    folder = folder or run_folder(spark, "scores")
+    group = F.struct(*keys) if keys else F.struct(F.lit(0))
+    order = [F.col("__group"), F.col("__score")]
+    ranged = per_score.withColumn("__group", F.xxhash64(group)).repartitionByRange(*order)
+    ranged.withColumn("__part", F.spark_partition_id()).write.mode("overwrite").parquet(folder)
+    ordered = spark.read.parquet(folder)
+    earlier = Window.partitionBy("__group").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy("__group", "__part").agg(F.sum("neg").alias("__neg"), F.count("*").alias("__scores"))
+    offsets = totals.select(
+        "__group",
+        "__part",
+        F.coalesce(F.sum("__neg").over(earlier), F.lit(0)).alias("__neg"),
+        F.coalesce(F.sum("__scores").over(earlier), F.lit(0)).alias("__scores"),
     )
+    own = Window.partitionBy("__group", "__part").orderBy("__score").rowsBetween(Window.unboundedPreceding, -1)
+    joined = ordered.join(F.broadcast(offsets), ["__group", "__part"])
+    below = F.col("__neg") + F.coalesce(F.sum("neg").over(own), F.lit(0))
+    rank = F.col("__scores") + F.coalesce(F.count("neg").over(own), F.lit(0))
+    return joined.select(*keys, "__score", "pos", "neg", below.alias("below"), rank.alias("rank"))
+
+
+def _area(lower: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``roc_auc`` of each group from rows with ``pos``, ``neg`` and ``below``, in exact decimals."""
+    twice = F.col("pos").cast(_EXACT) * (2 * F.col("below") + F.col("neg")).cast(_EXACT)
+    sums = lower.groupBy(*keys).agg(F.sum(twice).alias("__twice"), F.sum("pos").alias("__p"), F.sum("neg").alias("__q"))
+    pairs = F.lit(2.0) * F.col("__p").cast("double") * F.col("__q").cast("double")
+    return sums.select(*keys, F.when(pairs > 0, F.col("__twice").cast("double") / pairs).alias("roc_auc"))
 
 
 def roc_auc(
@@ -149,24 +170,10 @@ def roc_auc(
 ) -> DataFrame:
     """Exact area under the ROC curve per group; null when a class is absent.
 
-    Equals the sum over positive rows of (negatives with a lower score + half
-    the negatives with an equal score), divided by P * Q.  The ranked rows
-    are written to ``folder`` (default: a new folder under the checkpoint
-    root).
+    The sums per score are written to ``folder`` (default: a new folder under
+    the checkpoint root).
     """
-    # Coarse scores (a forest's vote shares) make huge ties, and a range
-    # partitioner cannot split one key value.  A row id as last sort key lets
-    # it cut a large tie group across tasks; ranks inside a tie do not
-    # matter, only the tie group's first and last position.
-    rows = scored(df, label, score).select(*group_by, label, score, F.monotonically_increasing_id().alias("__row"))
-    ranked = global_sequence(rows, [*group_by, score, "__row"], name="__pos", folder=folder)
-    per_score = ranked.groupBy(*group_by, score).agg(
-        F.min("__pos").alias("lo"),
-        F.max("__pos").alias("hi"),
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg"),
-    )
-    return _auc_from_ties(per_score, group_by).select(*group_by, "roc_auc")
+    return _area(_with_lower(_per_score(df, group_by, label, score), group_by, folder), group_by)
 
 
 def roc_auc_binned(
@@ -178,53 +185,27 @@ def roc_auc_binned(
 ) -> DataFrame:
     """Approximate AUC per group on at most ``num_bins`` score thresholds.
 
-    Distinct scores are ranked; each run of ``ceil(distinct / num_bins)``
-    adjacent scores becomes one threshold, and scores inside a run count as
-    ties.  With at most ``num_bins`` distinct scores the result is exact.
-    Groups lacking a class are left out.
+    With at most ``num_bins`` distinct scores each is a threshold and the result
+    is exact.  Otherwise a score with more than ``2 / num_bins`` of the negatives
+    is a threshold of its own, and the others are cut wherever that share of the
+    negatives is reached, so the error is at most ``1 / num_bins``.  Groups
+    lacking a class are left out.
     """
-    if num_bins < 1:
-        raise ValueError("num_bins must be positive")
-    per_score = scored(df, label, score).groupBy(*group_by, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg"),
-    )
-    if not group_by:
-        keyed = per_score.withColumn("__all", F.lit(0))
-        return roc_auc_binned_grouped(keyed, ["__all"], num_bins).drop("__all")
-    return roc_auc_binned_grouped(per_score, list(group_by), num_bins)
-
-
-def roc_auc_binned_grouped(per_score: DataFrame, group_by: list[str], num_bins: int) -> DataFrame:
-    """Binned AUC from one row per (group, distinct score) with ``pos``/``neg`` counts."""
-    score_cols = [c for c in per_score.columns if c not in (*group_by, "pos", "neg")]
-    ranked = global_sequence(per_score, [*group_by, *score_cols], name="__r")
-    sizes = ranked.groupBy(*group_by).agg(
-        F.min("__r").alias("__first"), F.count(F.lit(1)).alias("__distinct")
-    )
-    # A group may own most distinct scores; the join back spreads it.
-    ranked = join_to_groups(ranked, sizes, group_by, "__distinct", ["__r"])
-    width = F.ceil(F.col("__distinct") / F.lit(num_bins))
-    binned = ranked.withColumn("__bin", F.floor((F.col("__r") - F.col("__first")) / width))
-    per_bin = binned.groupBy(*group_by, "__bin").agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
-    )
-    # At most num_bins rows per group, so a window per group is bounded.
-    w = Window.partitionBy(*group_by).orderBy("__bin")
-    below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    credit = per_bin.select(
-        *group_by,
-        "pos",
-        "neg",
-        (F.col("pos").cast("double") * (below.cast("double") + F.col("neg").cast("double") / 2.0)).alias("__c"),
-    )
-    out = credit.groupBy(*group_by).agg(
-        F.sum("__c").alias("__num"), F.sum("pos").alias("__p"), F.sum("neg").alias("__q")
-    )
-    return out.where((F.col("__p") > 0) & (F.col("__q") > 0)).select(
-        *group_by,
-        (F.col("__num") / (F.col("__p").cast("double") * F.col("__q").cast("double"))).alias("roc_auc"),
-    )
+    if num_bins < 2:
+        raise ValueError("num_bins must be at least 2")
+    keys = list(group_by) or ["__all"]
+    rows = df if group_by else df.withColumn("__all", F.lit(0))
+    lower = _with_lower(_per_score(rows, keys, label, score), keys)
+    sizes = lower.groupBy(*keys).agg((F.max("rank") + 1).alias("__distinct"), F.sum("neg").alias("__q"))
+    # One row for each group.
+    sized = lower.join(F.broadcast(sizes), keys)
+    share = F.greatest(F.ceil(F.col("__q") * 2 / num_bins), F.lit(1))
+    cut = F.floor(F.col("below") / share)
+    heavy = F.when(F.col("neg") >= share, F.col("rank")).otherwise(F.lit(-1))
+    fine = F.col("__distinct") <= num_bins
+    bins = sized.groupBy(*keys, F.when(fine, F.col("rank")).otherwise(cut).alias("__cut"), F.when(fine, F.lit(-1)).otherwise(heavy).alias("__heavy"))
+    merged = bins.agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("below").alias("below"))
+    return _area(merged, keys).where("roc_auc is not null").select(*group_by, "roc_auc")
 
 
 def evaluation_report(

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from riskflow.functions.random import DEFAULT_SEED, uniform
 
@@ -21,7 +22,12 @@ log = logging.getLogger(__name__)
 
 
 def cast_label(df: DataFrame, label: str = "label") -> DataFrame:
-    """Label as an integer, going through double so text such as '1.0' casts."""
+    """Label as an integer, going through double so text such as '1.0' casts.
+
+    An integer column stays as it is, so filters on it reach the scan.
+    """
+    if df.schema[label].dataType == IntegerType():
+        return df
     return df.withColumn(label, F.col(label).cast("double").cast("int"))
 
 

@@ -106,15 +106,15 @@ def gateway_message_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return gateway_message_stats(messages(spark, tables_dir))
 
 
-def producer_retries(msgs: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def producer_retries(msgs: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Messages that repeat an earlier message's key and payload: producer retries.
 
     The original of a (key, payload) group is its earliest message by
     producer time, then partition, then offset; every other message of the
     group is a retry and is listed with the original's partition and offset.
     Groups are keyed by a SHA-256 digest of the payload.  Originals come from
-    a partial aggregation; the join back spreads groups of more than
-    ``hot_rows`` copies over many tasks (see ``operators.groups``).
+    a partial aggregation; the join back divides large groups into
+    ``rows_per_task`` (see ``operators.groups``).
     """
     keyed = msgs.select(
         "msg_partition",
@@ -131,7 +131,7 @@ def producer_retries(msgs: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
         )
         .where(F.col("__copies") > 1)
     )
-    joined = join_to_groups(keyed, first, ["msg_key", "__digest"], "__copies", MESSAGE_ID, hot_rows)
+    joined = join_to_groups(keyed, first, ["msg_key", "__digest"], "__copies", MESSAGE_ID, rows_per_task)
     is_retry = (F.col("msg_partition") != F.col("__first.msg_partition")) | (
         F.col("msg_offset") != F.col("__first.msg_offset")
     )

@@ -49,7 +49,7 @@ def number_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALERT_CONTENT = ["txn_id", "time_s", "amount", "label", "prediction", "score", "risk_level"]
 
 
-def replayed_alerts(log: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def replayed_alerts(log: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Alerts whose content repeats an earlier alert: rows a restarted scorer
     appended again.
 
@@ -57,8 +57,8 @@ def replayed_alerts(log: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     prediction, score, tier), nulls comparing equal.  The original is the
     oldest alert of the content (insert time, then alert id); each later one
     is listed with the original's id.  Originals come from a partial
-    aggregation over a content digest; the join back spreads contents with
-    more than ``hot_rows`` copies over many tasks (see ``operators.groups``).
+    aggregation over a content digest; the join back divides large groups
+    into ``rows_per_task`` (see ``operators.groups``).
     """
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in ALERT_CONTENT]), {"ignoreNullFields": "false"}), 256)
     keyed = log.select("alert_id", "alert_ts", digest.alias("__digest"))
@@ -68,7 +68,7 @@ def replayed_alerts(log: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
         .where(F.col("__n") > 1)
         .select("__digest", F.col("__first.alert_id").alias("original_alert_id"), "__n")
     )
-    joined = join_to_groups(keyed, first, ["__digest"], "__n", ["alert_id"], hot_rows)
+    joined = join_to_groups(keyed, first, ["__digest"], "__n", ["alert_id"], rows_per_task)
     return joined.where(F.col("alert_id") != F.col("original_alert_id")).select("alert_id", "original_alert_id")
 
 

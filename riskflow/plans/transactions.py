@@ -124,11 +124,13 @@ def append_rule_alerts(spark: SparkSession, txns: DataFrame, alert_path: str, ru
     increasing alert ids (in txn_id order) and the insert time."""
     scored = rule_scored_alerts(txns, rule)
     first = next_alert_id(spark, alert_path)
+    # The ids are taken before any is used: a run that stops in between leaves
+    # a gap, and the next one cannot use them again.
+    last = first + txns.count() - 1
+    spark.createDataFrame([(last,)], "last_id bigint").write.mode("append").parquet(id_ledger_path(alert_path))
     with sequenced(scored, ["txn_id"], name="alert_id", start=first) as numbered:
         stamped = numbered.withColumn("alert_ts", utc_now_seconds())
         append_alerts(stamped.select("alert_id", *ALERT_OUTPUT, "alert_ts"), alert_path)
-    last = spark.read.parquet(alert_path).where(F.col("alert_id") >= F.lit(first)).count() + first - 1
-    spark.createDataFrame([(last,)], "last_id bigint").write.mode("append").parquet(id_ledger_path(alert_path))
 
 
 def batch_rule_scoring_job(spark: SparkSession, tables_dir: str, alert_path: str | None = None) -> DataFrame:

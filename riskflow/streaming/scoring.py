@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,17 +50,22 @@ ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 
 @dataclass(frozen=True)
 class Scorer:
-    """How a stream scores: the wire fields it decodes and checks, and a
-    function from decoded messages to (alerts, rejects)."""
+    """How a stream scores: the wire fields it decodes and checks, a function
+    from decoded messages to (alerts, rejects), and whether messages without
+    all features are rejected too."""
 
     fields: tuple[str, ...]
     score: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+    needs_features: bool = False
 
     def decode(self, batch: DataFrame) -> DataFrame:
         """Decoded messages; the raw payload is kept for rejected rows only,
         the only ones that need it, so a cached batch stays small."""
         columns = [WIRE_TO_COLUMN[f] for f in self.fields if f != "Class"]
         decoded = with_decoded(batch, fields=self.fields)
+        if self.needs_features:
+            problem = F.coalesce(F.col(REASON), validation.feature_problem(FEATURES))
+            decoded = decoded.withColumn(REASON, problem)
         payload = F.when(F.col(REASON).isNotNull(), F.col("msg_value")).alias("msg_value")
         return decoded.select(*MESSAGE_ID, "msg_ts", payload, REASON, *columns, "label")
 
@@ -105,41 +110,22 @@ def model_scorer(model: PipelineModel, medium: float = 0.5, high: float = 0.8):
     """
 
     def score(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-        problem = F.coalesce(F.col(REASON), validation.feature_problem(FEATURES))
-        checked = decoded.withColumn(REASON, problem)
-        good = accepted(checked)
+        good = accepted(decoded)
         alerts = score_with_model(model, good, medium, high).withColumn("txn_id", F.lit(None).cast("bigint"))
-        return alerts, rejected(checked, [*MESSAGE_ID, "msg_value", REASON])
-
-    return Scorer(tuple(WIRE_FIELDS), score)
-
+        return alerts, rejected(decoded, [*MESSAGE_ID, "msg_value", REASON])
 
-# Micro-batches up to this many alerts are numbered by one ordered window
-# in a single task; larger ones by the distributed numbering.
-SMALL_BATCH_ROWS = 1_000_000
+    return Scorer(tuple(WIRE_FIELDS), score, needs_features=True)
 
 
 class AlertBatchSink:
     """``foreachBatch`` function appending one micro-batch of alerts."""
 
-    def __init__(self, paths: StreamPaths, scorer: Scorer, small_batch_rows: int = SMALL_BATCH_ROWS):
+    def __init__(self, paths: StreamPaths, scorer: Scorer):
         self.paths = paths
         self.scorer = scorer
-        self.small_batch_rows = small_batch_rows
-
-    def _append(self, alerts: DataFrame, batch_id: int, first_id: int, rows: int) -> None:
-        """Number the batch's alerts from ``first_id`` in arrival order and write them.
-
-        The count is known, so a batch of checked, bounded size is numbered
-        by one window (a single sort, no extra jobs); a larger one goes
-        through the range-partitioned numbering.
-        """
-        if rows <= self.small_batch_rows:
-            order = Window.orderBy(*[F.col(c) for c in ARRIVAL_ORDER])
-            numbered = alerts.withColumn("alert_id", F.row_number().over(order) + F.lit(first_id - 1))
-            stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
-            write_batch(stamped, self.paths.alerts, batch_id)
-            return
+
+    def _append(self, alerts: DataFrame, batch_id: int, first_id: int) -> None:
+        """Number the batch's alerts from ``first_id`` in arrival order and write them."""
         with sequenced(alerts, ARRIVAL_ORDER, name="alert_id", start=first_id) as numbered:
             stamped = numbered.withColumn("alert_ts", utc_now_seconds()).select(*ALERT_COLUMNS)
             write_batch(stamped, self.paths.alerts, batch_id)
@@ -152,7 +138,7 @@ class AlertBatchSink:
         alerts, rejects = self.scorer.score(decoded)
         before = rows_before(spark, self.paths.alerts, batch_id)
         rows = alerts.count()
-        self._append(alerts, batch_id, before + 1, rows)
+        self._append(alerts, batch_id, before + 1)
         write_batch(rejects, self.paths.quarantine, batch_id)
         record_batch(spark, self.paths.alerts, batch_id, rows, before)
         decoded.unpersist()
@@ -164,7 +150,6 @@ def start_scoring_stream(
     paths: StreamPaths,
     scorer: Scorer,
     trigger: dict | None = None,
-    small_batch_rows: int = SMALL_BATCH_ROWS,
 ) -> StreamingQuery:
     """Start scoring ``topic`` from its earliest message into ``paths``.
 
@@ -174,7 +159,7 @@ def start_scoring_stream(
     """
     messages = read_stream(spark, topic)
     return (
-        messages.writeStream.foreachBatch(AlertBatchSink(paths, scorer, small_batch_rows))
+        messages.writeStream.foreachBatch(AlertBatchSink(paths, scorer))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

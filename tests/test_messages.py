@@ -106,6 +106,15 @@ def test_decoding_edge_cases(spark):
         b"\xff\xfe{}",
         b'{"V1": 1, "extra": "' + b"y" * 8000 + b'"}',
         b'{"nested": {"Time": "x"}, "Time": 5}',
+        b'{"nested": {"Time": "x"}, "Time": NaN}',
+        b'{"nested": {"a": [1, {"Time": "x"}]}, "Time": "NaN"}',
+        b'{"Time": 1}{"Time": 2}',
+        b'{"Time": 1} junk}',
+        b'{"Time": 1}, {"Amount": 5}',
+        b'{"Time": +INF}',
+        b'{"Time": -INF}',
+        b'{"Time": 1e+2, "note": "+INF, : +1"}',
+        b'{"a": {"b": 1}} {"c": 2}',
     ]
     rows = [(0, i, None, p, None) for i, p in enumerate(payloads)]
     _check(spark, rows)

@@ -110,16 +110,18 @@ def test_group_results_do_not_depend_on_partitioning(spark):
         assert a.roc_auc == pytest.approx(b.roc_auc, abs=1e-12)
 
 
-def test_auc_with_one_dominant_score_is_exact_and_spread(spark):
+def test_auc_with_one_dominant_score_is_exact(spark):
     rnd = random.Random(19)
     # Nine in ten rows share one score, as a coarse forest produces.
     pairs = [(int(rnd.random() < 0.4), 0.5 if rnd.random() < 0.9 else round(rnd.random(), 1)) for _ in range(4000)]
     df = spark.createDataFrame(pairs, "label int, score double").repartition(6)
     assert metrics.roc_auc(df).first().roc_auc == pytest.approx(_brute_auc(pairs), abs=1e-12)
-    # With the row id as last sort key the dominant score spreads over tasks;
-    # on the score alone it would sit in one.
-    rows = df.select("score", F.monotonically_increasing_id().alias("row"))
-    with_tiebreak = rows.repartitionByRange(6, "score", "row").groupBy(F.spark_partition_id()).count().collect()
-    score_only = rows.repartitionByRange(6, "score").groupBy(F.spark_partition_id()).count().collect()
-    assert max(r["count"] for r in with_tiebreak) < 0.4 * len(pairs)
-    assert max(r["count"] for r in score_only) > 0.85 * len(pairs)
+
+
+def test_binned_auc_keeps_heavy_neighbours_apart(spark):
+    # Two adjacent scores hold most rows; 2,000 others hold one row each.
+    rows = [(0, 0.5, 20_000), (1, 0.5001, 20_000)] + [(i % 2, i / 1e4, 1) for i in range(1000)] + [(i % 2, 0.6 + i / 1e4, 1) for i in range(1000)]
+    df = spark.createDataFrame(rows, "label int, score double, n int").selectExpr("label", "score", "explode(sequence(1, n)) as k")
+    exact = metrics.roc_auc(df).first().roc_auc
+    assert exact > 0.9
+    assert abs(metrics.roc_auc_binned(df).first().roc_auc - exact) <= 0.002

@@ -59,11 +59,11 @@ def test_job_matches_sql(spark, data_root, scale, job, sql):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("hot_rows", [0, 1])
-def test_duplicate_finders_match_sql_when_every_group_is_salted(spark, data_root, hot_rows):
+@pytest.mark.parametrize("rows_per_task", [1, 2])
+def test_duplicate_finders_match_sql_when_every_group_is_salted(spark, data_root, rows_per_task):
     tables_dir = os.path.join(data_root, "sf0.01")
     con = _duck(tables_dir)
     msgs = messages.messages(spark, tables_dir)
-    assert_same_rows(spark_rows(messages.producer_retries(msgs, hot_rows)), duck_rows(con, messages.PRODUCER_RETRIES_SQL))
+    assert_same_rows(spark_rows(messages.producer_retries(msgs, rows_per_task)), duck_rows(con, messages.PRODUCER_RETRIES_SQL))
     log = monitoring.alerts(spark, tables_dir)
-    assert_same_rows(spark_rows(monitoring.replayed_alerts(log, hot_rows)), duck_rows(con, monitoring.REPLAYED_ALERTS_SQL))
+    assert_same_rows(spark_rows(monitoring.replayed_alerts(log, rows_per_task)), duck_rows(con, monitoring.REPLAYED_ALERTS_SQL))
