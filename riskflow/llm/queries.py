@@ -94,8 +94,8 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The grammar learnt from the labelled documents outside the held-out fifth."""
-    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0).where("toxic is not null").select("doc_id", "toxic")
-    return fit_toxicity(_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").where(_fold(5) != 0)
+    return fit_toxicity(_table(spark, tables_dir, "documents"), labels)
 
 
 def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

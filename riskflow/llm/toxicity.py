@@ -168,24 +168,21 @@ def learn_stems(texts: pa.Array, toxic: np.ndarray, chance: float = 0.3, least_o
     ``chance`` stems reach it by accident among all candidates; ``least_odds``
     is the smallest weight of a stem.
     """
-    counts = []
     positives, negatives = int(toxic.sum()), int((~toxic).sum())
-    candidates = None
-    for kind in (True, False):
-        part, found = texts.filter(pa.array(toxic == kind)), []
-        for batch in slices([pa.record_batch([part], ["text"])], "text"):
+
+    def stems(kind: bool) -> Iterator[np.ndarray]:
+        for batch in slices([pa.record_batch([texts.filter(pa.array(toxic == kind))], ["text"])], "text"):
             words = split_words(batch.column("text"), lower=True, plain=True)
             for size in STEM_BYTES:
                 at, keys = _stem_keys(words, size)
-                keys = keys[first_seen(words.row[at], keys)]
-                found.append(keys if candidates is None else keys[np.isin(keys, candidates)])
-        keys, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-        if kind:
-            candidates, n = keys[n >= 3], n[n >= 3]
-            counts.append(n)
-        else:
-            counts.append(_lookup(keys, n, candidates))
-    inside, outside = counts
+                yield keys[first_seen(words.row[at], keys)]
+
+    candidates, inside = np.unique(np.concatenate([np.zeros(0, np.uint64), *stems(True)]), return_counts=True)
+    candidates, inside = candidates[inside >= 3], inside[inside >= 3]
+    outside = np.zeros(len(candidates), np.int64)
+    for keys in stems(False) if len(candidates) else ():
+        place = np.minimum(np.searchsorted(candidates, keys), len(candidates) - 1)
+        outside += np.bincount(place[candidates[place] == keys], minlength=len(candidates))
     share = positives / max(1, positives + negatives)
     gain = inside * np.log(inside / ((inside + outside) * share)) if len(inside) else np.zeros(0)
     odds = np.log((inside + 0.5) / (positives + 1)) - np.log((outside + 0.5) / (negatives + 1))
@@ -207,13 +204,7 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray, ridge: float = 0.1) -> n
     return curve
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 8000) -> ToxicityModel:
-    """Fit on at most ``sample_rows`` labelled rows, those with the smallest hash of their id."""
-    rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic"), F.xxhash64(id_col).alias("order"))
-    table = rows.where("toxic is not null").orderBy("order").limit(sample_rows).toArrow().sort_by("order").combine_chunks()
-    texts, toxic = table["text"].combine_chunks(), table["toxic"].to_numpy().astype(bool)
-    if isinstance(texts, pa.ChunkedArray):
-        texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
+def _fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     fresh = distinct_texts(texts)
     texts, toxic = texts.take(pa.array(fresh)), toxic[fresh]
     if toxic.all() or not toxic.any():
@@ -225,6 +216,31 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return ToxicityModel(*learn_stems(texts, toxic), curve)
 
 
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_rows: int = 8000
+) -> ToxicityModel:
+    """Fit on the texts of at most ``sample_rows`` labels, those with the smallest hash of their id.
+
+    The sample is small by this bound, so one task fits the model.
+    """
+    order = F.xxhash64(id_col)
+    chosen = labels.where(F.col(label_col).isNotNull()).select(id_col, (F.col(label_col) == 1).alias("toxic"), order.alias("order"))
+    sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen.orderBy("order").limit(sample_rows)), id_col)
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [*batches]
+        if parts:
+            table = pa.Table.from_batches(parts).sort_by([("order", "ascending"), ("text", "ascending")])
+            texts = pa.concat_arrays([c.cast(pa.string()) for c in table["text"].chunks])
+            model = _fit(texts, table["toxic"].to_numpy().astype(bool))
+            yield pa.record_batch([pa.array([part.tobytes()], pa.binary()) for part in model], list(ToxicityModel._fields))
+
+    one = sample.select("text", "toxic", "order").repartition(1).mapInArrow(fit, "stems binary, weights binary, curve binary").first()
+    if one is None:
+        return _fit(pa.array([], pa.string()), np.zeros(0, bool))
+    return ToxicityModel(np.frombuffer(one.stems, np.uint64), np.frombuffer(one.weights), np.frombuffer(one.curve))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from 0.5 on) and ``toxic_clauses``.
 
