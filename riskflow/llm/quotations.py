@@ -43,17 +43,19 @@ def _meaning(words: str) -> Column:
 
 
 def _follow(replies: DataFrame) -> DataFrame:
-    """``root`` and ``depth`` of each message, by doubling the length of links."""
-    reached = stored(replies.select("id", F.coalesce("parent", "id").alias("root"), F.col("parent").isNotNull().cast("int").alias("depth")), "replies")
-    while True:
-        next_ = reached.select(F.col("id").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
-        moved = stored(
-            reached.join(next_, "root").select("id", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")),
-            "replies",
-        )
-        reached = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            return reached
+    """``root`` and ``depth`` of each message, by doubling the length of links.
+
+    Only messages whose links have not yet reached a first message take part in
+    the next round.
+    """
+    linked = F.col("parent").isNotNull()
+    reached = stored(replies.select("id", F.coalesce("parent", "id").alias("root"), linked.cast("int").alias("depth"), linked.alias("open")), "replies")
+    while not reached.where("open").isEmpty():
+        beyond = reached.select(F.col("id").alias("root"), F.col("root").alias("further"), F.col("depth").alias("more"))
+        moved = reached.where("open").join(beyond, "root")
+        moved = moved.select("id", F.col("further").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("open"))
+        reached = stored(moved.union(reached.where("not open")), "replies")
+    return reached.drop("open")
 
 
 def reply_conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", scope_col: str | None = None) -> DataFrame:
