@@ -4,6 +4,7 @@
 alert id.  Every view starts from the newest ``window`` rows, which Spark
 plans as ``TakeOrderedAndProject``: each task keeps its own top rows and one
 merge keeps the best, so the cost is one scan however large the log grows.
+The scan uses no more tasks than the cluster has cores, which bounds the merge.
 Tier filters come after the window, so an old high-risk alert never shows.
 """
 
@@ -30,31 +31,10 @@ ALERT_COLUMNS = [
 
 def latest_alerts(alerts: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` newest alerts with all their columns (fewer when the log is shorter)."""
-    return alerts.orderBy(*newest_first("alert_ts", "alert_id")).limit(n)
-
-
-def latest_alerts_recent_first(alerts: DataFrame, n: int = 1000, bucket_hours: int = 1) -> DataFrame:
-    """The same rows as :func:`latest_alerts`, reading mostly recent data.
-
-    For very large logs: one narrow aggregate counts alerts per time bucket
-    (a row per bucket, so bounded by the log's time span), a window over
-    that small table finds the oldest bucket still needed for the ``n``
-    newest rows, and the log is filtered on the raw ``alert_ts`` column from
-    one bucket before it.  The filter reaches the Parquet scan, so older row
-    groups are skipped and the final top-k merges few rows.  A log with fewer
-    than ``n`` timed rows falls back to the plain top-k.
-    """
-    ts = F.col("alert_ts")
-    bucket = F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(bucket_hours * 3_600_000_000))
-    counts = alerts.where(ts.isNotNull()).groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-    newest_first_window = Window.orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    needed = counts.withColumn("cum", F.sum("c").over(newest_first_window)).where(F.col("cum") >= F.lit(n))
-    cutoff = needed.agg(F.max("b")).first()[0]
-    if cutoff is None:
-        return latest_alerts(alerts, n)
-    start_micros = (int(cutoff) - 1) * bucket_hours * 3_600_000_000
-    start = F.timestamp_micros(F.lit(start_micros)).cast("timestamp_ntz")
-    return latest_alerts(alerts.where(ts >= start), n)
+    # One task for each core: the merge reads at most cores x n rows, however
+    # many files the log has.
+    tasks = alerts.coalesce(alerts.sparkSession.sparkContext.defaultParallelism)
+    return tasks.orderBy(*newest_first("alert_ts", "alert_id")).limit(n)
 
 
 def filter_risk(alerts: DataFrame, level: str) -> DataFrame:

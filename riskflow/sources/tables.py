@@ -43,6 +43,17 @@ ALERT_LOG = T.StructType(
     ]
 )
 
+# Alerts of the stream scorer with the message and the micro-batch they came from.
+TOPIC_ALERTS = T.StructType(
+    [
+        T.StructField("alert_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("inserted_at", T.TimestampType()),
+    ]
+)
+
 TXN_SCORES = T.StructType(
     [
         T.StructField("txn_id", T.LongType()),
@@ -82,6 +93,7 @@ SCHEMAS = {
     "card_txns": CARD_TXNS,
     "txn_messages": TXN_MESSAGES,
     "alert_log": ALERT_LOG,
+    "topic_alerts": TOPIC_ALERTS,
     "txn_scores": TXN_SCORES,
     "model_runs": MODEL_RUNS,
 }
@@ -123,10 +135,8 @@ def read_table(
 def stream_path(path: str) -> str:
     """A path a file stream source accepts.
 
-    File streams watch folders; a single file is watched through a glob that
-    matches only itself.
+    A glob that matches only ``path``: unlike a plain path, it may name a single
+    file, or a folder that does not exist yet.
     """
-    if path.endswith(".parquet") and not path.endswith("/"):
-        head, tail = os.path.split(path)
-        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
-    return path
+    head, tail = os.path.split(path.rstrip("/"))
+    return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")

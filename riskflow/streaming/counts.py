@@ -1,6 +1,7 @@
-"""Running totals over the topic: messages processed and rejected, alerts per tier.
+"""Running figures over the topic and its alerts: messages processed and
+rejected, alerts per tier, risk by gateway and hour, and the scorer's lag.
 
-Both are streaming aggregations whose state lives in the checkpoint, so a
+All are streaming aggregations whose state lives in the checkpoint, so a
 restart resumes the totals without counting a message twice.  After every
 micro-batch the complete result is written to one of two alternating slots
 of the output folder (see ``riskflow.streaming.batches``), and
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskflow.columns import HIGH_RISK, MEDIUM_RISK, MESSAGE_ID
 from riskflow.functions.codec import RULE_FIELDS
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators.messages import REASON, accepted, with_decoded
@@ -21,9 +23,9 @@ from riskflow.sources.topic import Topic, read_stream
 from riskflow.streaming.batches import newest_batch, read_slot, record_batch, write_slot
 
 
-def _write_totals(path: str):
+def _write_totals(path: str, one_file: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_slot(batch.coalesce(1), path, batch_id)
+        write_slot(batch.coalesce(1) if one_file else batch, path, batch_id)
         record_batch(batch.sparkSession, path, batch_id, 0, 0)
 
     return write
@@ -54,13 +56,56 @@ def tier_counts(messages: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame
     return scored.groupBy("risk_level").agg(F.count(F.lit(1)).alias("alerts"))
 
 
+def gateway_hours(messages: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
+    """Accepted messages, and those of high and medium risk, by gateway and UTC hour.
+
+    A message counts in the hour it was produced, however late it arrives, so no
+    watermark drops state: there is one row for each gateway and hour.
+    """
+    good = accepted(with_decoded(messages, fields=RULE_FIELDS), ["msg_key", "msg_ts", "time_s", "amount", "label"])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_ts") / 3600) * 3600)
+    return (
+        score_with_rule(good, rule)
+        .groupBy("msg_key", hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("risk_level") == HIGH_RISK).alias("high"),
+            F.count_if(F.col("risk_level") == MEDIUM_RISK).alias("medium"),
+        )
+    )
+
+
+def alert_lag(alerts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Alerts of each scorer batch and the seconds between their messages and their insertion.
+
+    ``alerts`` may be a stream.  An alert without a known message counts in
+    ``alerts`` only.
+    """
+    sent = messages.groupBy(*MESSAGE_ID).agg(F.min("msg_ts").alias("msg_ts"))
+    lag = F.unix_micros("inserted_at") - F.unix_micros("msg_ts")
+    return (
+        alerts.join(sent, MESSAGE_ID, "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("alerts"),
+            F.count("msg_ts").alias("matched"),
+            (F.min(lag) / 1e6).alias("min_lag_s"),
+            (F.avg(lag) / 1e6).alias("avg_lag_s"),
+            (F.max(lag) / 1e6).alias("max_lag_s"),
+        )
+    )
+
+
 def start_totals_stream(
-    totals: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None
+    totals: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None, one_file: bool = True
 ) -> StreamingQuery:
-    """Keep ``output_path`` equal to the current result of a streaming aggregate."""
+    """Keep ``output_path`` equal to the current result of a streaming aggregate.
+
+    ``one_file`` is for results of a few rows.
+    """
     return (
         totals.writeStream.outputMode("complete")
-        .foreachBatch(_write_totals(output_path))
+        .foreachBatch(_write_totals(output_path, one_file))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskflow.operators import monitor
-from riskflow.sources.tables import ALERT_LOG, path_exists, stream_path
+from riskflow.sources.tables import ALERT_LOG, stream_path
 from riskflow.streaming.batches import newest_batch, read_slot, record_batch, write_slot
 
 SUMMARY_SCHEMA = "total bigint, high bigint, medium bigint"
@@ -55,6 +55,8 @@ class MonitorBatchSink:
         rows = batch.select(*monitor.ALERT_COLUMNS)
         previous = read_slot(spark, self.paths.view("snapshot"), batch_id - 1)
         merged = rows if previous is None else previous.unionByName(rows)
+        # A scorer's retried batch writes its alerts again, under the same ids.
+        merged = merged.dropDuplicates(["alert_id"])
         write_slot(monitor.latest_alerts(merged, self.window), self.paths.view("snapshot"), batch_id)
         current = read_slot(spark, self.paths.view("snapshot"), batch_id)
         if current is None:
@@ -72,15 +74,14 @@ def start_risk_monitor(
     window: int = 5000,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery | None:
-    """Start the monitor over an alert table; ``None`` when the table does not exist.
+) -> StreamingQuery:
+    """Start the monitor over an alert table, which may appear later.
 
     By default it keeps running and refreshes every two seconds; pass
     ``trigger={"availableNow": True}`` to process what is there and stop.
     """
-    if not path_exists(spark, alert_path):
-        return None
-    reader = spark.readStream.schema(ALERT_LOG)
+    # Partition folders are only searched: they may appear after the start.
+    reader = spark.readStream.schema(ALERT_LOG).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     alerts = reader.parquet(stream_path(alert_path))

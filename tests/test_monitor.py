@@ -1,10 +1,11 @@
 """Monitor views: window boundaries, tie-breaks and a missing log."""
 
+import os
 from datetime import datetime, timedelta
 
 from riskflow.operators import monitor
 from riskflow.plans import monitoring
-from riskflow.sources.tables import ALERT_LOG
+from riskflow.sources.tables import ALERT_LOG, read_table
 
 T0 = datetime(2026, 3, 2, 0, 0, 0)
 
@@ -54,14 +55,25 @@ def test_missing_log_gives_empty_views_and_zero_counts(spark, workdir):
     assert latest.schema == ALERT_LOG
 
 
-def test_recent_first_top_k_equals_plain_top_k(spark, data_root):
-    import os
+def test_top_k_merges_one_result_for_each_core(spark, data_root):
+    log = read_table(spark, os.path.join(data_root, "sf0.1"), "alert_log")
+    spread = log.repartition(200)
+    latest = monitor.latest_alerts(spread, 5000)
+    ordered = sorted(log.select("alert_ts", "alert_id").collect(), reverse=True)
+    assert [r.alert_id for r in latest.collect()] == [r.alert_id for r in ordered[:5000]]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert f"Repartition {spark.sparkContext.defaultParallelism}, false" in plan
 
-    from riskflow.sources.tables import read_table
 
-    for scale in ("sf0.1", "odd"):
-        log = read_table(spark, os.path.join(data_root, scale), "alert_log")
-        for n in (1, 10, 1000, 5000, 10**7):
-            plain = [r.alert_id for r in monitor.latest_alerts(log, n).collect()]
-            recent = [r.alert_id for r in monitor.latest_alerts_recent_first(log, n).collect()]
-            assert recent == plain, (scale, n)
+def test_a_producer_retry_is_no_replay(spark):
+    # Made-up alerts: 2 repeats message (0, 7) after a restart, 3 is a retried message of its own.
+    schema = "alert_id bigint, msg_partition int, msg_offset bigint, amount double, alert_ts timestamp_ntz"
+    rows = [(1, 0, 7, 5.0, T0), (2, 0, 7, 5.0, T0 + timedelta(hours=1)), (3, 0, 8, 5.0, T0 + timedelta(hours=2))]
+    assert [tuple(r) for r in monitoring.replayed_alerts(spark.createDataFrame(rows, schema)).collect()] == [(2, 1)]
+
+
+def test_summary_counts_replayed_alerts_once(spark, workdir):
+    # Made-up log: alert 3 says the same as alert 1.
+    rows = [_row(1, 1, "HIGH RISK"), _row(2, 2, "MEDIUM RISK"), (3, *_row(1, 1, "HIGH RISK")[1:8], T0 + timedelta(hours=1))]
+    _alerts(spark, rows).write.parquet(os.path.join(workdir, "alert_log.parquet"))
+    assert tuple(monitoring.deduplicated_risk_summary_job(spark, workdir).first()) == (2, 1, 1)

@@ -1,6 +1,7 @@
 """Stream jobs: same rows as batch, exactly once across restarts."""
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from riskflow.operators.models import fit_pipeline, random_forest
 from riskflow.operators.scoring import score_with_model, score_with_rule
 from riskflow.operators.validation import finite_features
 from riskflow.plans import transactions
-from riskflow.sources.tables import TXN_MESSAGES, read_table
+from riskflow.sources.tables import TOPIC_ALERTS, TXN_MESSAGES, read_table
 from riskflow.sources.topic import Topic
 from riskflow.streaming import counts, jobs, scoring
 from riskflow.streaming import monitor as live
@@ -154,10 +155,17 @@ def test_risk_monitor_stream_matches_batch_views(spark, data_root, workdir):
     assert sorted(slots) == ["slot=0", "slot=1"]
 
 
-def test_risk_monitor_on_a_missing_log_reports_zeros(spark, workdir):
-    paths = live.MonitorPaths(os.path.join(workdir, "monitor"))
-    assert live.start_risk_monitor(spark, os.path.join(workdir, "absent"), paths) is None
-    assert tuple(live.current_summary(spark, paths).first()) == (0, 0, 0)
+def test_risk_monitor_waits_for_its_table(spark, data_root, workdir):
+    log = read_table(spark, os.path.join(data_root, "sf0.01"), "alert_log")
+    table, paths = os.path.join(workdir, "alerts"), live.MonitorPaths(os.path.join(workdir, "monitor"))
+    query = live.start_risk_monitor(spark, table, paths, window=300)
+    try:
+        assert tuple(live.current_summary(spark, paths).first()) == (0, 0, 0)
+        log.write.parquet(table)
+        query.processAllAvailable()
+        assert tuple(live.current_summary(spark, paths).first()) == tuple(monitor.risk_summary(log, 300).first())
+    finally:
+        query.stop()
 
 
 def test_replay_then_stream_equals_batch_rule_scoring(spark, data_root):
@@ -186,10 +194,44 @@ def test_model_stream_matches_batch_model_scoring(spark, data_root, workdir):
     }
 
 
-@pytest.mark.parametrize("job", [jobs.stream_running_count_job, jobs.stream_tier_counts_job])
-def test_count_jobs_agree(spark, data_root, job):
-    tables = os.path.join(data_root, "sf0.01")
-    assert job(spark, tables).count() >= 1
+def test_jobs_continue_in_their_output_folder(spark, data_root, workdir):
+    tables = os.path.join(workdir, "tables")
+    topic = os.path.join(tables, "txn_messages.parquet")
+    msgs = read_table(spark, os.path.join(data_root, "sf0.01"), "txn_messages")
+    first = F.pmod("msg_offset", F.lit(3)) == 0
+    for part in (msgs.where(first), msgs.where(~first), None):
+        if part is not None:
+            part.write.mode("append").parquet(topic)
+        alerts = jobs.stream_rule_scoring_job(spark, tables, os.path.join(workdir, "alerts"))
+        totals = jobs.stream_running_count_job(spark, tables, os.path.join(workdir, "totals")).first()
+        tiers = jobs.stream_tier_counts_job(spark, tables, os.path.join(workdir, "tiers"))
+        assert totals.processed == alerts.count() == tiers.agg(F.sum("alerts")).first()[0]
+    assert totals.processed + totals.rejected == msgs.count()
+    assert_same_rows(rows_of(alerts.select(*MESSAGE_ID, *SCORED).collect()), rows_of(_batch_rule_alerts(msgs).collect()))
+
+
+def test_gateway_hours_and_lag(spark, workdir):
+    # Made-up traffic: one gateway in two hours, one unkeyed message, one that cannot be read.
+    at = lambda hour, minute: datetime(2026, 3, 2, hour, minute, tzinfo=timezone.utc)
+    body = lambda amount, label: f'{{"Time": 1.0, "Amount": {amount}, "Class": {label}}}'.encode()
+    rows = [
+        (0, 0, "g", body(5.0, 1.0), at(1, 59)),
+        (0, 1, "g", body(900.0, 0.0), at(1, 0)),
+        (0, 2, "g", body(5.0, 0.0), at(2, 0)),
+        (0, 3, None, body(5.0, 0.0), at(2, 5)),
+        (0, 4, "g", b"oops", at(2, 5)),
+    ]
+    spark.createDataFrame(rows, TXN_MESSAGES).write.parquet(os.path.join(workdir, "txn_messages.parquet"))
+    hours = jobs.stream_gateway_hourly_risk_job(spark, workdir)
+    epoch = F.unix_seconds("hour") - int(at(0, 0).timestamp())
+    found = hours.select("msg_key", (epoch / 3600).cast("int"), "messages", "high", "medium").collect()
+    assert {tuple(r) for r in found} == {("g", 1, 2, 1, 1), ("g", 2, 1, 0, 0), (None, 2, 1, 0, 0)}
+    alerts = [(1, 4, 0, 0, at(2, 0)), (2, 4, 0, 1, at(1, 2)), (3, 4, None, 1, at(1, 2)), (4, 5, 9, 9, at(1, 2))]
+    spark.createDataFrame(alerts, TOPIC_ALERTS).write.parquet(os.path.join(workdir, "topic_alerts.parquet"))
+    folder = os.path.join(workdir, "lag")
+    for _ in range(2):
+        lag = jobs.stream_alert_latency_job(spark, workdir, folder).collect()
+        assert {tuple(r) for r in lag} == {(4, 3, 2, 60.0, 90.0, 120.0), (5, 1, 0, None, None, None)}
 
 
 def test_monitor_follows_the_scorer_alert_table(spark, data_root, workdir):
