@@ -4,7 +4,8 @@
 data arrives in a different number of partitions.  Drawing each row's number
 from a hash of its key instead makes every sampling, split and shuffle
 depend only on the key, the salt and the seed.  The hash is the first 52 bits
-of an MD5 digest, as many as a double holds,, which any SQL engine with ``md5`` can reproduce exactly.
+of an MD5 digest, as many as a double holds, which
+any SQL engine with ``md5`` can reproduce exactly.
 """
 
 from __future__ import annotations

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.session import run_folder
+from riskflow.session import scratch_folder
 
 _EXACT = "decimal(38,0)"
 
@@ -124,7 +124,8 @@ def _per_score(df: DataFrame, keys: Sequence[str], label: str, score: str) -> Da
 
 
 def _with_lower(per_score: DataFrame, keys: Sequence[str], folder: str | None = None) -> DataFrame:
-    """Add ``below`` and ``rank``: the negatives, and the distinct scores, with a lower score.
+    """Add ``below``, ``pos_below`` and ``rank``: the negatives, the positives and
+    the distinct scores with a lower score.
 
     The sums are range-partitioned by score and written once, to ``folder`` or a
     new folder under the checkpoint root.  Each partition adds up its own; the
@@ -132,25 +133,67 @@ def _with_lower(per_score: DataFrame, keys: Sequence[str], folder: str | None =
     broadcast.
     """
     spark = per_score.sparkSession
-    folder = folder or run_folder(spark, "scores")
+    folder = folder or scratch_folder(spark, "scores")
     group = F.struct(*keys) if keys else F.struct(F.lit(0))
     order = [F.col("__group"), F.col("__score")]
     ranged = per_score.withColumn("__group", F.xxhash64(group)).repartitionByRange(*order)
     ranged.withColumn("__part", F.spark_partition_id()).write.mode("overwrite").parquet(folder)
     ordered = spark.read.parquet(folder)
     earlier = Window.partitionBy("__group").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ordered.groupBy("__group", "__part").agg(F.sum("neg").alias("__neg"), F.count("*").alias("__scores"))
+    totals = ordered.groupBy("__group", "__part").agg(F.sum("neg").alias("__neg"), F.sum("pos").alias("__pos"), F.count("*").alias("__scores"))
     offsets = totals.select(
         "__group",
         "__part",
         F.coalesce(F.sum("__neg").over(earlier), F.lit(0)).alias("__neg"),
+        F.coalesce(F.sum("__pos").over(earlier), F.lit(0)).alias("__pos"),
         F.coalesce(F.sum("__scores").over(earlier), F.lit(0)).alias("__scores"),
     )
     own = Window.partitionBy("__group", "__part").orderBy("__score").rowsBetween(Window.unboundedPreceding, -1)
     joined = ordered.join(F.broadcast(offsets), ["__group", "__part"])
     below = F.col("__neg") + F.coalesce(F.sum("neg").over(own), F.lit(0))
+    pos_below = F.col("__pos") + F.coalesce(F.sum("pos").over(own), F.lit(0))
     rank = F.col("__scores") + F.coalesce(F.count("neg").over(own), F.lit(0))
-    return joined.select(*keys, "__score", "pos", "neg", below.alias("below"), rank.alias("rank"))
+    return joined.select(*keys, "__score", "pos", "neg", below.alias("below"), pos_below.alias("pos_below"), rank.alias("rank"))
+
+
+def _with_totals(lower: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``all_pos`` and ``all_neg``, the group's positives and negatives (one row a group is broadcast)."""
+    totals = lower.groupBy(*keys).agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"))
+    return lower.join(F.broadcast(totals), list(keys))
+
+
+def by_threshold(df: DataFrame, group_by: Sequence[str], label: str = "label", score: str = "score") -> DataFrame:
+    """What each distinct score would flag as a threshold, per group.
+
+    ``flagged`` rows score at least ``threshold``, ``caught`` are the positives
+    among them; ``recall`` is null in a group without positives.
+    """
+    rows = _with_totals(_with_lower(_per_score(df, group_by, label, score), group_by), group_by)
+    caught = F.col("all_pos") - F.col("pos_below")
+    flagged = caught + F.col("all_neg") - F.col("below")
+    return rows.select(
+        *group_by,
+        F.col("__score").alias("threshold"),
+        flagged.alias("flagged"),
+        caught.alias("caught"),
+        (caught / flagged).alias("precision"),
+        F.when(F.col("all_pos") > 0, F.try_divide(caught, F.col("all_pos"))).alias("recall"),
+    )
+
+
+def distribution_gap(df: DataFrame, group_by: Sequence[str], side: str, value: str) -> DataFrame:
+    """Largest difference between the cumulative shares of two sides, per group.
+
+    This is the two-sample Kolmogorov-Smirnov statistic ``gap`` of the values
+    with ``side`` 1 and 0, which ``ones`` and ``zeros`` count; null when a side
+    has none.
+    """
+    rows = _with_totals(_with_lower(_per_score(df, group_by, side, value), group_by), group_by)
+    ones = F.try_divide(F.col("pos_below") + F.col("pos"), F.col("all_pos"))
+    zeros = F.try_divide(F.col("below") + F.col("neg"), F.col("all_neg"))
+    return rows.groupBy(*group_by).agg(
+        F.first("all_pos").alias("ones"), F.first("all_neg").alias("zeros"), F.max(F.abs(ones - zeros)).alias("gap")
+    )
 
 
 def _area(lower: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -50,13 +50,13 @@ def logistic_regression(label: str = "label", max_iter: int = 10) -> LogisticReg
     )
 
 
-def random_forest(label: str = "label", num_trees: int = 20, seed: int = DEFAULT_SEED) -> RandomForestClassifier:
-    """Random forest: depth 5, 32 bins, Gini, bootstrap, sqrt(features) per split, fixed seed."""
+def random_forest(label: str = "label", num_trees: int = 20, seed: int = DEFAULT_SEED, max_depth: int = 5) -> RandomForestClassifier:
+    """Random forest: 32 bins, Gini, bootstrap, sqrt(features) per split, fixed seed."""
     return RandomForestClassifier(
         labelCol=label,
         featuresCol="features",
         numTrees=num_trees,
-        maxDepth=5,
+        maxDepth=max_depth,
         maxBins=32,
         impurity="gini",
         bootstrap=True,

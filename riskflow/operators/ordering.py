@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.random import DEFAULT_SEED, uniform
-from riskflow.session import remove_folder, run_folder
+from riskflow.session import remove_folder, run_folder, scratch_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition id << 33 | row in partition
 
@@ -48,8 +48,8 @@ def global_sequence(
     distinct but arbitrary numbers.  Without ``num_partitions`` the range
     sort starts from the session's shuffle partition count and adaptive
     execution may merge adjacent ranges, which keeps the order.  The ordered
-    rows go to ``folder`` (default: a new folder under the checkpoint root),
-    replacing what an earlier run left there.
+    rows go to ``folder`` (replacing what an earlier run left there), by default
+    a scratch folder that ``riskflow.session.clear_scratch`` removes.
     """
     spark = df.sparkSession
     keys = _sort_columns(order_by)
@@ -58,7 +58,7 @@ def global_sequence(
     key_names = [f"__k{i}" for i in range(len(keys))]
     keyed = df.select("*", *[k.alias(n_) for k, n_ in zip(keys, key_names)])
     sort = [F.col(k).asc_nulls_first() for k in key_names]
-    folder = folder or run_folder(spark, "ordered")
+    folder = folder or scratch_folder(spark, "ordered")
     ranged = keyed.repartitionByRange(num_partitions, *sort) if num_partitions else keyed.repartitionByRange(*sort)
     (
         ranged.sortWithinPartitions(*sort)

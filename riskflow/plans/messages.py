@@ -48,7 +48,8 @@ def replay_transactions(
     Position p (1..n) is the publish order; offline the message lands on
     partition (p - 1) mod ``topic_partitions`` at offset (p - 1) div
     ``topic_partitions``, the round-robin spread of unkeyed messages.
-    Returns (txn_id, position, value).
+    Producer times follow the position by a microsecond each, so the arrival
+    order is the publish order.  Returns (txn_id, position, value).
     """
     bodies = encode_messages(txns)
     ordered = seeded_shuffle(bodies, "txn_id", seed)
@@ -61,7 +62,7 @@ def replay_transactions(
         F.floor(slot / F.lit(topic_partitions)).cast("bigint").alias("msg_offset"),
         F.lit(None).cast("string").alias("msg_key"),
         F.encode(F.col("value"), "UTF-8").alias("msg_value"),
-        F.current_timestamp().alias("msg_ts"),
+        F.timestamp_micros(F.unix_micros(F.current_timestamp()) + F.col("position")).alias("msg_ts"),
     )
     publish(records, topic)
     return records.select("txn_id", "position", "value")
@@ -75,6 +76,36 @@ def replay_transactions_job(spark: SparkSession, tables_dir: str, topic: Topic |
     return replay_transactions(transactions(spark, tables_dir), target)
 
 
+def reconcile_alerts(msgs: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Messages and alerts that do not belong together one to one.
+
+    ``finding`` is ``lost`` (an accepted message without an alert), ``repeated``
+    (with several), ``unexpected`` (a rejected message with any), ``unknown``
+    (alerts of a message that does not exist) or ``untraceable`` (one row for all
+    alerts without partition or offset).  Both tables are added up by message in
+    one aggregation, so a message with very many alerts costs no more.
+    """
+    usable = F.col(REASON).isNull().alias("usable")
+    sent = with_decoded(msgs, fields=RULE_FIELDS).select(*MESSAGE_ID, usable, F.lit(0).alias("alerts"))
+    traced = F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    ids = [F.when(traced, F.col(c)).alias(c) for c in MESSAGE_ID]
+    raised = alerts.select(*ids, F.lit(None).cast("boolean").alias("usable"), F.lit(1).alias("alerts"))
+    both = sent.unionByName(raised).groupBy(*MESSAGE_ID).agg(F.max("usable").alias("usable"), F.sum("alerts").alias("alerts"))
+    finding = (
+        F.when(F.col("msg_partition").isNull(), "untraceable")
+        .when(F.col("usable").isNull(), "unknown")
+        .when(F.col("usable") & (F.col("alerts") == 0), "lost")
+        .when(F.col("usable") & (F.col("alerts") > 1), "repeated")
+        .when(~F.col("usable") & (F.col("alerts") > 0), "unexpected")
+    )
+    return both.select(*MESSAGE_ID, finding.alias("finding"), "alerts").where("finding is not null")
+
+
+def reconcile_alerts_with_topic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost, repeated, unexpected and untraceable alerts of the stream scorer."""
+    return reconcile_alerts(messages(spark, tables_dir), read_table(spark, tables_dir, "topic_alerts"))
+
+
 # DuckDB twin over a view named txn_messages.
 SEQUENCE_MESSAGES_SQL = """
 SELECT msg_partition, msg_offset,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.columns import MESSAGE_ID
 from riskflow.operators import monitor
 from riskflow.operators.groups import join_to_groups
 from riskflow.operators.ordering import global_sequence
@@ -49,19 +50,26 @@ def number_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 ALERT_CONTENT = ["txn_id", "time_s", "amount", "label", "prediction", "score", "risk_level"]
 
 
+def _content_digest(log: DataFrame) -> Column:
+    """Digest of what an alert says, and of the message it came from where the log has it:
+    a producer's retry is a message of its own, not a replay."""
+    content = [c for c in (*MESSAGE_ID, *ALERT_CONTENT) if c in log.columns]
+    return F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+
+
 def replayed_alerts(log: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
     """Alerts whose content repeats an earlier alert: rows a restarted scorer
     appended again.
 
     Content is every scored field (transaction id, time, amount, label,
-    prediction, score, tier), nulls comparing equal.  The original is the
+    prediction, score, tier) and the message's partition and offset where the
+    log has them, nulls comparing equal.  The original is the
     oldest alert of the content (insert time, then alert id); each later one
     is listed with the original's id.  Originals come from a partial
     aggregation over a content digest; the join back divides large groups
     into ``rows_per_task`` (see ``operators.groups``).
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in ALERT_CONTENT]), {"ignoreNullFields": "false"}), 256)
-    keyed = log.select("alert_id", "alert_ts", digest.alias("__digest"))
+    keyed = log.select("alert_id", "alert_ts", _content_digest(log).alias("__digest"))
     first = (
         keyed.groupBy("__digest")
         .agg(F.min(F.struct("alert_ts", "alert_id")).alias("__first"), F.count(F.lit(1)).alias("__n"))
@@ -81,12 +89,12 @@ def deduplicated_risk_summary_job(spark: SparkSession, tables_dir: str, window:
     """Risk counts among the newest ``window`` alerts once replayed copies are dropped.
 
     A scorer restart appends alerts again; counting them would inflate the
-    monitor.  Replays are removed with an anti join on their ids, then the
+    monitor.  Of each content only the oldest alert is kept, then the
     newest-window counts are taken as :func:`risk_summary_job` does.
     """
     log = alerts(spark, tables_dir)
-    originals = log.join(replayed_alerts(log).select("alert_id"), "alert_id", "left_anti")
-    return monitor.risk_summary(originals, window)
+    first = F.min(F.struct("alert_ts", "alert_id", "risk_level")).alias("first")
+    return monitor.risk_summary(log.groupBy(_content_digest(log)).agg(first).select("first.*"), window)
 
 
 # DuckDB twins of the views, over a view named alert_log.

@@ -25,14 +25,15 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, FOREST, LOGISTIC
-from riskflow.functions.random import DEFAULT_SEED
+from riskflow.functions.random import DEFAULT_SEED, uniform
 from riskflow.functions.rules import positive_prediction
 from riskflow.operators import metrics, sampling, validation
 from riskflow.operators.models import (
@@ -41,10 +42,11 @@ from riskflow.operators.models import (
     forest_importances,
     load_model,
     logistic_terms,
+    random_forest,
     save_model,
 )
 from riskflow.operators.scoring import probability_of_fraud, score_with_model
-from riskflow.session import checkpoint_root, run_folder
+from riskflow.session import checkpoint_root, run_folder, scratch_folder
 from riskflow.sources.files import read_metrics_report, write_metrics_report
 from riskflow.sources.tables import METRICS_REPORT, path_exists, read_table
 
@@ -67,10 +69,18 @@ class TrainingOutput:
     def prepared(self) -> str:
         return os.path.join(self.folder, "prepared")
 
+    @property
+    def predictions(self) -> str:
+        return os.path.join(self.folder, "predictions")
+
     @property
     def report(self) -> str:
         return os.path.join(self.folder, "metrics")
 
+    @property
+    def tuning(self) -> str:
+        return os.path.join(self.folder, "tuning")
+
     @property
     def class_counts(self) -> str:
         return os.path.join(self.folder, "class_counts")
@@ -120,11 +130,6 @@ def test_predictions(model: PipelineModel, test: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", positive_prediction(F.col("score")))
 
 
-def evaluate_model(model: PipelineModel, test: DataFrame) -> DataFrame:
-    """Exact report row of a fitted pipeline on the test rows (label, features)."""
-    return metrics.evaluation_report(test_predictions(model, test), [], "label", "prediction", "score")
-
-
 def train_models(
     spark: SparkSession,
     txns: DataFrame,
@@ -147,7 +152,9 @@ def train_models(
     predictions = [
         test_predictions(model, test).withColumn("model_name", F.lit(name)) for name, model in models.items()
     ]
-    combined = predictions[0].unionByName(predictions[1])
+    # Written once, because the evaluation reads them several times.
+    predictions[0].unionByName(predictions[1]).write.mode("overwrite").parquet(out.predictions)
+    combined = spark.read.parquet(out.predictions)
     ranks = os.path.join(out.folder, "ranked_scores")
     report = metrics.evaluation_report(combined, ["model_name"], "label", "prediction", "score", ranks)
     write_metrics_report(report.select(*REPORT_COLUMNS), out.report)
@@ -211,6 +218,56 @@ def fit_forest_job(spark: SparkSession, tables_dir: str, output_folder: str | No
     return forest_importances(spark, load_model(out.model(FOREST)))
 
 
+def tune_forest(
+    train: DataFrame, tree_counts: Sequence[int] = (20, 50), depths: Sequence[int] = (5, 10), folds: int = 3, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Cross-validated ROC AUC of each forest size and depth; ``chosen`` marks the best.
+
+    All combinations share the same folds, drawn by ``txn_id``.  A fold does not
+    count when its rows, or the others, are all of one class.  Ties go to fewer
+    trees, then to less depth.
+    """
+    spark = train.sparkSession
+    rows = train.withColumn("fold", F.floor(uniform("txn_id", "fold", seed) * folds).cast("int"))
+    # At most one row for each fold and class.
+    sizes = {(r.fold, r.label): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
+    both = lambda chosen: all(any((fold, label) in sizes for fold in chosen) for label in (0, 1))
+    usable = [fold for fold in range(folds) if both([fold]) and both(set(range(folds)) - {fold})]
+    grid = [(trees, depth) for trees in sorted(tree_counts) for depth in sorted(depths)]
+    folder = scratch_folder(spark, "tuning")
+    for trees, depth in grid:
+        for fold in usable:
+            model = fit_pipeline(rows.where(F.col("fold") != fold), random_forest("label", num_trees=trees, max_depth=depth))
+            scored = test_predictions(model, rows.where(F.col("fold") == fold))
+            tagged = scored.select("label", "score", F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(fold).alias("fold"))
+            tagged.write.mode("append").parquet(folder)
+    combinations = spark.createDataFrame(grid, "num_trees int, max_depth int")
+    key = ["num_trees", "max_depth"]
+    if usable:
+        per_fold = metrics.roc_auc(spark.read.parquet(folder), [*key, "fold"])
+        combinations = combinations.join(per_fold.groupBy(*key).agg(F.avg("roc_auc").alias("roc_auc")), key, "left")
+    else:
+        combinations = combinations.withColumn("roc_auc", F.lit(None).cast("double"))
+    # A window over the few combinations.
+    order = Window.orderBy(F.col("roc_auc").desc_nulls_last(), *key)
+    return combinations.select(*key, "roc_auc", (F.row_number().over(order) == 1).alias("chosen"))
+
+
+def tune_forest_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
+    """Choose the forest's size and depth by cross-validation, then fit, test and save that forest."""
+    out = TrainingOutput(output_folder or run_folder(spark, "tune_forest"))
+    prepared = prepare_training_rows(spark, read_table(spark, tables_dir, "card_txns"), out)
+    train = prepared.where(F.col("split") == "train")
+    tune_forest(train).coalesce(1).write.mode("overwrite").parquet(out.tuning)
+    result = spark.read.parquet(out.tuning)
+    best = result.where("chosen").first()
+    model = fit_pipeline(train, random_forest("label", num_trees=best.num_trees, max_depth=best.max_depth))
+    save_model(model, out.model(FOREST))
+    tested = test_predictions(model, prepared.where(F.col("split") == "test"))
+    log.info("ROC AUC of the chosen forest on the test part: %s", metrics.roc_auc(tested).first().roc_auc)
+    return result
+
+
 def score_table_with_model(model: PipelineModel, txns: DataFrame, medium: float = 0.5, high: float = 0.8) -> DataFrame:
     """Score every row with usable features: txn_id, score, prediction, risk_level.
 

@@ -45,6 +45,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+_scratch: list[str] = []
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for an intermediate table, which :func:`clear_scratch` removes."""
+    folder = run_folder(spark, name)
+    _scratch.append(folder)
+    return folder
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process has written.
+
+    Results are read lazily and may need them, so call it once the results have
+    been written or collected.
+    """
+    while _scratch:
+        remove_folder(spark, _scratch.pop())
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run.
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, WIRE_FIELDS
 from riskflow.operators.messages import decode_messages, encode_messages, malformed_messages
-from riskflow.plans.messages import gateway_message_stats
-from riskflow.sources.tables import TXN_MESSAGES
+from riskflow.plans.messages import gateway_message_stats, reconcile_alerts, replay_transactions, sequence_messages_job
+from riskflow.sources.tables import TXN_MESSAGES, read_table
+from riskflow.sources.topic import Topic
 
 FIELD_TO_COLUMN = dict(zip(WIRE_FIELDS, [*FEATURES, "label"]))
 
@@ -173,3 +174,27 @@ def test_gateway_stats_match_python_json(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.1", "txn_messages.parquet"))
     got = {r.msg_key: [r.messages, r.rejected, r.fraud] for r in gateway_message_stats(df).collect()}
     assert got == want
+
+
+def test_every_message_and_alert_is_accounted_for(spark):
+    # Made-up topic and alerts: offset 4 cannot be read.
+    good = b'{"Time": 1.0, "Amount": 5.0, "Class": 0.0}'
+    msgs = spark.createDataFrame([(0, i, None, good if i < 4 else b"x", None) for i in range(6)], TXN_MESSAGES)
+    ids = [(0, 0), (0, 1), (0, 1), (0, 4), (9, 9), (None, 1), (0, None)]
+    alerts = spark.createDataFrame(ids, "msg_partition int, msg_offset bigint")
+    assert {tuple(r) for r in reconcile_alerts(msgs, alerts).collect()} == {
+        (0, 1, "repeated", 2),
+        (0, 2, "lost", 0),
+        (0, 3, "lost", 0),
+        (0, 4, "unexpected", 1),
+        (9, 9, "unknown", 1),
+        (None, None, "untraceable", 2),
+    }
+
+
+def test_replayed_messages_arrive_in_publish_order(spark, data_root, workdir):
+    topic = Topic(path=os.path.join(workdir, "txn_messages.parquet"))
+    sent = replay_transactions(read_table(spark, os.path.join(data_root, "sf0.001"), "card_txns"), topic)
+    arrived = sequence_messages_job(spark, workdir)
+    assert arrived.where("seq != msg_offset * 12 + msg_partition + 1").count() == 0
+    assert arrived.count() == sent.count()

@@ -125,3 +125,21 @@ def test_binned_auc_keeps_heavy_neighbours_apart(spark):
     exact = metrics.roc_auc(df).first().roc_auc
     assert exact > 0.9
     assert abs(metrics.roc_auc_binned(df).first().roc_auc - exact) <= 0.002
+
+
+def test_flagged_and_caught_at_every_threshold(spark):
+    rows = [("a", 1, 0.9), ("a", 1, 0.5), ("a", 0, 0.5), ("a", 0, 0.1), ("b", 0, -0.0), ("b", 0, 0.0), ("b", 1, None)]
+    got = metrics.by_threshold(spark.createDataFrame(rows, "g string, label int, score double"), ["g"]).collect()
+    assert {tuple(r) for r in got} == {
+        ("a", 0.9, 1, 1, 1.0, 0.5),
+        ("a", 0.5, 3, 2, 2 / 3, 1.0),
+        ("a", 0.1, 4, 2, 0.5, 1.0),
+        ("b", 0.0, 2, 0, 0.0, None),
+    }
+
+
+def test_largest_gap_between_two_distributions(spark):
+    history, live = [1.0, 2.0, 2.0, 3.0], [2.0, 3.0, 3.0, 4.0]
+    rows = [("a", 1, v) for v in history] + [("a", 0, v) for v in live] + [("same", s, v) for s in (0, 1) for v in live] + [("one", 1, 2.0)]
+    gaps = metrics.distribution_gap(spark.createDataFrame(rows, "g string, side int, value double"), ["g"], "side", "value")
+    assert {tuple(r) for r in gaps.collect()} == {("a", 4, 4, 0.5), ("same", 4, 4, 0.0), ("one", 1, 0, None)}

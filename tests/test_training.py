@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, FOREST, LOGISTIC
-from riskflow.operators import metrics
+from riskflow.operators import metrics, sampling
 from riskflow.operators.models import load_model
+from riskflow.operators.validation import finite_features
 from riskflow.plans import training
 from riskflow.sources.files import read_metrics_report
 from riskflow.sources.tables import CARD_TXNS, METRICS_REPORT, read_table
@@ -136,3 +137,14 @@ def test_training_twice_into_one_folder_replaces_its_output(spark, data_root, wo
     second = training.train_fraud_models_job(spark, tables, workdir).collect()
     assert sorted(r.model_name for r in first) == sorted(r.model_name for r in second)
     assert [r.confusion_matrix for r in sorted(first)] == [r.confusion_matrix for r in sorted(second)]
+
+
+def test_tuning_chooses_one_forest(spark, data_root):
+    rows = finite_features(read_table(spark, os.path.join(data_root, "sf0.1"), "card_txns").where("label in (0, 1)"))
+    rows = sampling.undersample(rows, "label", "txn_id")
+    tuned = training.tune_forest(rows, tree_counts=[10], depths=[1, 2], folds=2).collect()
+    best = max(tuned, key=lambda r: (r.roc_auc, -r.max_depth))
+    assert [r.max_depth for r in tuned if r.chosen] == [best.max_depth]
+    assert all(0.8 < r.roc_auc <= 1 for r in tuned)
+    alone = training.tune_forest(rows.where("label = 0"), tree_counts=[3], depths=[1, 2], folds=2).collect()
+    assert [(r.roc_auc, r.chosen) for r in sorted(alone)] == [(None, True), (None, False)]
