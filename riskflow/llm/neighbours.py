@@ -6,8 +6,9 @@ Each table uses its own rotation.  A query looks into the buckets of its
 ``probes`` nearest axes in every table; all vectors there are compared with it
 by Euclidean distance in double precision on the original vectors.
 
-A bucket of any size is cut into blocks, so no task holds more than one block,
-and each block returns only its nearest few.  Of equal vectors, only the few
+The vectors of a bucket and the queries that look into it are both cut into
+blocks.  Every pair of blocks is compared by itself, so no task holds more than
+two blocks, and each returns only its nearest few.  Of equal vectors, only the few
 with the smallest ids can be among the nearest; the others are left out before
 anything is shuffled.
 
@@ -95,11 +96,15 @@ def nearest_neighbours(
     rows = rows.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
     same = Window.partitionBy("vector").orderBy("id")
     index = _with_buckets(rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n"), tables, 1)
+    asked = _with_buckets(queries, tables, probes)
     # One row for each bucket: at most tables x 2 x dimensions for each vector length.
-    blocks = index.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    stored_rows = index.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
-    asked = _with_buckets(queries, tables, probes).join(blocks, "bucket")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    needed = lambda side, name: side.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+    blocks = needed(index, "row_blocks").join(needed(asked, "query_blocks"), "bucket")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["id", "vector", "bucket", "row_block", "query_block"]
+    index = index.join(blocks, "bucket").withColumn("row_block", own("row_blocks")).withColumn("query_block", every("query_blocks")).select(*columns)
+    asked = asked.join(blocks, "bucket").withColumn("query_block", own("query_blocks")).withColumn("row_block", every("row_blocks")).select(*columns)
 
     def compare(queries: pa.Table, rows: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -115,8 +120,8 @@ def nearest_neighbours(
                 found.append((np.full(len(near), query), ids[near], distance[near]))
         return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    keys = ["bucket", "block"]
-    found = asked.groupBy(*keys).cogroup(stored_rows.groupBy(*keys)).applyInArrow(compare, FOUND)
+    keys = ["bucket", "row_block", "query_block"]
+    found = asked.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(compare, FOUND)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

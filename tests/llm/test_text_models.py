@@ -81,11 +81,12 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
     vectors[100:200] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, None), (400, [0.0] * 8), (500, [None] * 8), (600, [float("nan")] * 8)]
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    # Every row asks: vectors and queries of a bucket each fill several blocks.
     got = {}
-    for r in nearest_neighbours(df, F.col("vec_id") % 50 == 0, probes=16, block_rows=40).orderBy("query_id", "rank").collect():
+    for r in nearest_neighbours(df, F.lit(True), probes=16, block_rows=40).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     expected = {}
-    for q in range(0, 300, 50):
+    for q in range(300):
         distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
         expected[q] = [int(i) for i in np.lexsort((np.arange(300), distance)) if i != q][:10]
     assert got == expected
