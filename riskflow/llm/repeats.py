@@ -36,6 +36,8 @@ LAST_ID = (1 << 63) - 1
 def _anchors(words: Words, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Window keys, their anchors (smallest seed hash inside) and whether they lie in one text."""
     windows, valid = ngram_keys(words, length)
+    if not len(windows):
+        return windows, windows, valid
     least, span = ngram_keys(words, seed)[0], 1
     need = length - seed + 1
     while span < need:

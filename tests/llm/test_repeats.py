@@ -42,6 +42,13 @@ def test_matches_brute_force_on_copies_and_shared_passages(spark):
         assert got == brute_force(rows, length)
 
 
+def test_partitions_with_one_short_text(spark):
+    rows = [(i, " ".join(f"w{j}" for j in range(i))) for i in range(21)] + [(21, " ".join(f"w{j}" for j in range(20)))]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed) for r in remove_repeats(df).collect()}
+    assert got == {i: (i, 0) for i in range(21)} | {21: (20, 20)}
+
+
 def test_keeps_other_columns_and_takes_an_empty_table(spark):
     df = spark.createDataFrame([(1, "a b", "old", None), (None, "a b", "x", 3)], "doc_id bigint, text string, n_words string, k int")
     got = remove_repeats(df, length=2, seed=1)
