@@ -1,8 +1,8 @@
 """Benchmark items that stand in documents, also edited or paraphrased.
 
-Seeds: each item's n-grams of words are counted in all documents, and its
-rarest ones become seeds.  Where seeds occur, the words around them form a
-region, and regions meet items through the seeds they share.  Alignment: a
+Seeds: all n-grams of an item's words, so that an edited copy is met through
+whichever of them it still holds.  Where seeds occur, the words around them form
+a region, and regions meet items through the seeds they share.  Alignment: a
 Smith-Waterman alignment of item and region, word by word, gives the share of
 the item that the region holds, less what was changed, added or left out.
 
@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.keyfilter import key_filter, may_contain
@@ -57,7 +57,6 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
     n: int = 3,
-    seeds: int = 24,
     context: int = 40,
     least: float = 0.5,
 ) -> DataFrame:
@@ -79,21 +78,7 @@ def find_leaks(
 
     kind = tests.schema["item"].dataType.simpleString()
     grams = stored(tests.mapInArrow(item_grams, f"key bigint, item {kind}"), "item-grams")
-    known = key_filter(grams, "key")
-
-    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            words = split_words(batch.column("text"), lower=True, plain=True)
-            keys, valid = ngram_keys(words, n)
-            at = np.flatnonzero(valid & may_contain(known.value, keys))
-            found, times = np.unique(keys[at[first_seen(words.row[at], keys[at])]], return_counts=True)
-            yield pa.record_batch([as_long(found), pa.array(times)], ["key", "docs"])
-
-    seen = texts.select("text").mapInArrow(occurrences, "key bigint, docs bigint").groupBy("key").agg(F.sum("docs").alias("docs"))
-    rarest = Window.partitionBy("item").orderBy("docs", "key")
-    chosen = grams.join(seen, "key").withColumn("rank", F.row_number().over(rarest)).where(F.col("rank") <= seeds)
-    chosen = stored(chosen.select("key", "item"), "item-seeds")
-    wanted = key_filter(chosen, "key")
+    wanted = key_filter(grams, "key")
 
     def regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -126,7 +111,7 @@ def find_leaks(
         texts.mapInArrow(regions, f"id {of}, keys array<bigint>, words array<bigint>").withColumn("region", F.monotonically_increasing_id()),
         "seed-regions",
     )
-    pairs = found.select("region", F.explode("keys").alias("key")).join(chosen, "key").select("region", "item").distinct()
+    pairs = found.select("region", F.explode("keys").alias("key")).join(grams, "key").select("region", "item").distinct()
 
     def item_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

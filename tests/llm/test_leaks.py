@@ -49,3 +49,13 @@ def test_finds_copies_and_edits_only(spark):
     assert {(r.doc_id, r.item_id) for r in got} == expected
     assert all(r.similarity == 1 for r in got if r.doc_id % 2 == 0)
     assert find_leaks(docs.limit(0), tests).count() == find_leaks(docs, tests.limit(0)).count() == 0
+
+
+def test_finds_an_edited_copy_beside_exact_ones(spark):
+    # Made-up words; every fourth word of the copy's first 31 is changed on purpose.
+    item = [f"w{i}" for i in range(38)]
+    edited = ["changed" if i in range(2, 31, 4) else w for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item)), (3, " ".join(edited))], "doc_id bigint, text string")
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    got = {r.doc_id: r.similarity for r in find_leaks(docs, tests).collect()}
+    assert set(got) == {1, 2, 3} and got[1] == got[2] == 1 and 0.5 < got[3] < 0.8
