@@ -2,13 +2,15 @@
 
 Seeds: all n-grams of an item's words, so that an edited copy is met through
 whichever of them it still holds.  Where seeds occur, the words around them form
-a region, and regions meet items through the seeds they share.  Alignment: a
+a region, and regions meet items through the seeds they share.  Items are sorted
+into classes by length, and a region reaches as far as the longest copy of its
+class, so items of every length fit.  Alignment: a
 Smith-Waterman alignment of item and region, word by word, gives the share of
 the item that the region holds, less what was changed, added or left out.
 
 Words are compared without case (A-Z) and ASCII punctuation.  Defined results:
 null and empty texts hold nothing; an item shorter than an n-gram is never
-found; items with equal texts are all reported; rows with the same document id
+found, nor is a copy without one unbroken n-gram; items with equal texts are all reported; rows with the same document id
 count as one document.
 """
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.keyfilter import key_filter, may_contain
 from riskflow.llm.stored import stored
-from riskflow.llm.wordhash import as_long, first_seen, ngram_keys, slices, split_words
+from riskflow.llm.wordhash import as_long, first_seen, mix, ngram_keys, slices, split_words
 
 CELLS = 1 << 20  # words of regions aligned at once
 
@@ -49,6 +51,11 @@ def align(items: list[np.ndarray], regions: list[np.ndarray]) -> np.ndarray:
     return best / np.maximum(2.0 * size, 1)
 
 
+def _of_class(keys: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Keys that are equal only for items of the same length class."""
+    return keys ^ mix(np.atleast_1d(size).astype(np.uint64))
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -57,13 +64,11 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
     n: int = 3,
-    context: int = 40,
     least: float = 0.5,
 ) -> DataFrame:
     """``id_col``, ``item_col`` and ``similarity`` (at least ``least``, at most 1) of every leak.
 
-    Seeds less than ``context`` words apart share a region, which reaches as
-    many words beyond them.
+    Time grows with the number of item and region pairs that share ``n`` words.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     tests = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
@@ -74,37 +79,38 @@ def find_leaks(
             keys, valid = ngram_keys(words, n)
             at = np.flatnonzero(valid)
             at = at[first_seen(words.row[at], keys[at])]
-            yield pa.record_batch([as_long(keys[at]), batch.column("item").take(pa.array(words.row[at]))], ["key", "item"])
+            # Each class is longer than the one before by half a power of two.
+            length = np.diff(words.first)[words.row[at]]
+            size = np.ceil(2 ** (np.ceil(2 * np.log2(length)) / 2)).astype(np.int64)
+            yield pa.record_batch([as_long(_of_class(keys[at], size)), batch.column("item").take(pa.array(words.row[at])), pa.array(size)], ["key", "item", "size"])
 
     kind = tests.schema["item"].dataType.simpleString()
-    grams = stored(tests.mapInArrow(item_grams, f"key bigint, item {kind}"), "item-grams")
+    grams = stored(tests.mapInArrow(item_grams, f"key bigint, item {kind}, size bigint"), "item-grams")
+    sizes = sorted(r["size"] for r in grams.select("size").distinct().collect())
     wanted = key_filter(grams, "key")
 
     def regions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), lower=True, plain=True)
             keys, valid = ngram_keys(words, n)
-            at = np.flatnonzero(valid & may_contain(wanted.value, keys))
-            row = words.row[at]
-            apart = (np.diff(at, prepend=-context - 1) > context) | (np.diff(row, prepend=-1) != 0)
-            group = np.cumsum(apart) - 1
-            first = np.flatnonzero(apart)
-            last = np.append(first[1:], len(at))[: len(first)] - 1
-            begin = np.maximum(at[first] - context, words.first[row[first]])
-            end = np.minimum(at[last] + n + context, words.first[row[first] + 1])
-            # One seed in eight words is enough to meet the item.
-            thin = np.append(True, (at[1:] // 8 != at[:-1] // 8) | apart[1:])[: len(at)]
-            lists = lambda starts, values: pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), as_long(values))
-            sizes = np.append(0, np.cumsum(end - begin))
-            inside = np.arange(sizes[-1]) + np.repeat(begin - sizes[:-1], end - begin)
-            yield pa.record_batch(
-                [
-                    batch.column("id").take(pa.array(row[first])),
-                    lists(np.searchsorted(group[thin], np.arange(len(first) + 1)), keys[at[thin]]),
-                    lists(sizes, words.key[inside]),
-                ],
-                ["id", "keys", "words"],
-            )
+            for size in sizes:
+                # A copy that scores ``least`` spans no more words than this.
+                reach = int(np.ceil(size * (3 - 2 * least)))
+                own = _of_class(keys, size)
+                at = np.flatnonzero(valid & may_contain(wanted.value, own))
+                row = words.row[at]
+                cell = (at - words.first[row]) // reach
+                first = np.flatnonzero((np.diff(cell, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+                last = np.append(first[1:], len(at))[: len(first)] - 1
+                begin = np.maximum(at[first] - reach, words.first[row[first]])
+                end = np.minimum(at[last] + reach, words.first[row[first] + 1])
+                lists = lambda starts, values: pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), as_long(values))
+                starts = np.append(0, np.cumsum(end - begin))
+                inside = np.arange(starts[-1]) + np.repeat(begin - starts[:-1], end - begin)
+                yield pa.record_batch(
+                    [batch.column("id").take(pa.array(row[first])), lists(np.append(first, len(at)), own[at]), lists(starts, words.key[inside])],
+                    ["id", "keys", "words"],
+                )
 
     of = texts.schema["id"].dataType.simpleString()
     found = stored(

@@ -59,3 +59,15 @@ def test_finds_an_edited_copy_beside_exact_ones(spark):
     tests = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
     got = {r.doc_id: r.similarity for r in find_leaks(docs, tests).collect()}
     assert set(got) == {1, 2, 3} and got[1] == got[2] == 1 and 0.5 < got[3] < 0.8
+
+
+def test_finds_long_items_and_items_between_others(spark):
+    # Made-up words: item 1 stands in pieces, each after a piece of item 2.
+    name = lambda letter, k, n: [f"{letter}{k}x{i}" for i in range(n)]
+    mixed = [w for k in range(5) for w in name("b", k, 3) + name("a", k, 5)]
+    long = [f"w{i}" for i in range(2500)]
+    items = [[w for k in range(5) for w in name("a", k, 5)], [w for k in range(5) for w in name("b", k, 3)], long]
+    docs = [(1, " ".join(mixed)), (2, " ".join(["before"] * 50 + long + ["after"] * 50))]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(docs, 2), "doc_id bigint, text string")
+    tests = spark.createDataFrame([(i + 1, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id): r.similarity for r in find_leaks(docs, tests).collect()} == {(1, 1): 0.76, (2, 3): 1}
