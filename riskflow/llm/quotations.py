@@ -1,11 +1,14 @@
 """Conversations rebuilt from the quotations in their messages.
 
 A quoted line starts with one ``>`` for each level.  Consecutive lines of one
-level form a passage.  Passages are compared by a hash of their text without
-case and with single spaces: a passage quoted at the first level leads to the
-first message in the same scope that says it in its own words.  Following these
-links gives each message its conversation and its place in reply order.  Own
-words are kept, quotations are not.
+level form a passage.  Passages, their paragraphs and their lines are compared by
+a hash of their text without case and with single spaces, so a message may quote
+any part of another.  Each leads to the first message in the same scope that says
+it in its own words.  Of these messages the parent is one that alone says what is
+quoted, if there is any, then the one quoted at the lowest level, then the one
+with the most quoted text.  Following these links gives each message its
+conversation and its place in reply order.  Own words are kept, quotations are
+not.
 
 Only DataFrame operations are used.  Defined results: a null text has no lines;
 a message whose quotations lead nowhere, or only to itself or a later message,
@@ -42,6 +45,13 @@ def _meaning(words: str) -> Column:
     return F.sha2(F.trim(F.regexp_replace(F.lower(words), r"\s+", " ")), 256)
 
 
+def _statements(parts: DataFrame) -> DataFrame:
+    """``scope``, ``id``, ``level``, ``meaning`` and ``size`` of each passage, paragraph and line."""
+    pieces = F.array_distinct(F.concat(F.array("words"), F.split("words", r"\n\s*\n"), F.split("words", "\n")))
+    found = parts.select("scope", "id", "level", F.explode(pieces).alias("words")).where("trim(words) != ''")
+    return found.select("scope", "id", "level", _meaning("words").alias("meaning"), F.length("words").alias("size"))
+
+
 def _follow(replies: DataFrame) -> DataFrame:
     """``root`` and ``depth`` of each message, by doubling the length of links.
 
@@ -68,10 +78,13 @@ def reply_conversations(messages: DataFrame, id_col: str = "message_id", text_co
     scope = F.col(scope_col) if scope_col else F.lit(0)
     rows = messages.where(F.col(id_col).isNotNull()).select(scope.alias("scope"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.dropDuplicates(["id"])
-    parts = stored(passages(rows).withColumn("meaning", _meaning("words")), "passages")
-    own = parts.where("level = 0").groupBy("scope", "meaning").agg(F.min("id").alias("said_in"))
-    quoted = parts.where("level = 1").join(own, ["scope", "meaning"]).where("said_in < id")
-    parents = quoted.groupBy("id").agg(F.max("said_in").alias("parent"))
+    parts = stored(passages(rows), "passages")
+    said = _statements(parts)
+    own = said.where("level = 0").groupBy("scope", "meaning").agg(F.min("id").alias("said_in"), F.max("id").alias("last_said_in"))
+    quoted = said.where("level > 0").join(own, ["scope", "meaning"]).where("said_in < id")
+    matches = quoted.groupBy("id", "level", "said_in").agg(F.max(F.expr("said_in = last_said_in")).alias("alone"), F.sum("size").alias("size"))
+    best = F.max(F.struct("alone", -F.col("level"), "size", "said_in"))
+    parents = matches.groupBy("id").agg(best["said_in"].alias("parent"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("level") == 0, F.struct("at", "words")))), lambda x: x["words"]), "\n")
     texts = parts.groupBy("id").agg(text.alias("own_text"), F.max("level").alias("quoted_levels"))
     replies = stored(rows.select("id").join(parents, "id", "left"), "parents")

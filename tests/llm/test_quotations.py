@@ -27,3 +27,19 @@ def test_replies_follow_quotations(spark):
         7: (4, 4, 1, 1, ""),
     }
     assert reply_conversations(df.limit(0)).collect() == []
+
+
+def test_parts_and_deeper_levels_lead_to_their_messages(spark):
+    # Made-up messages.
+    rows = [
+        (1, "Hi all,\nShall we meet?\n\nBring the\nold maps."),
+        (2, "Hi all,\nThe printer is broken."),
+        (3, "> Shall we meet?\nYes.\n> old maps.\nWhich?"),
+        (4, "> Bring the old\n> maps.\nI will."),
+        (5, "> Hi all,\n> The printer is broken.\nAgain?"),
+        (6, "> > Hi all,\n> > The printer is broken.\n> [cut]\nFixed."),
+        (7, "> Hi all,\n> The printer is broken now.\n> > Which?\nThese."),
+    ]
+    df = spark.createDataFrame(rows, "message_id bigint, text string")
+    got = {r.message_id: (r.parent, r.conversation) for r in reply_conversations(df).collect()}
+    assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (2, 2), 6: (2, 2), 7: (3, 1)}
