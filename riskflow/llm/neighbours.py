@@ -10,7 +10,8 @@ The vectors of a bucket and the queries that look into it are both cut into
 blocks.  Every pair of blocks is compared by itself, so no task holds more than
 two blocks, and each returns only its nearest few.  Of equal vectors, only the few
 with the smallest ids can be among the nearest; the others are left out before
-anything is shuffled.
+anything is shuffled.  A query whose buckets hold too few vectors is compared
+with all of them, block by block.
 
 Vectors that are null, zero, or hold a null or non-finite component take no
 part.  Vectors of different length never meet.
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.llm.stored import stored
+
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -85,18 +88,28 @@ def nearest_neighbours(
     probes: int = 32,
     block_rows: int = 20_000,
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each query row, other than itself.
+    """``k`` near vectors for each query row, other than itself.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the
-    distance), ties to the smaller id; fewer than ``k`` rows if fewer were found.
+    distance), ties to the smaller id; fewer than ``k`` rows only if there are no more vectors.
     """
     vector = F.col(vector_col).cast("array<double>")
     rows = vectors.where(_usable(vector) & F.col(id_col).isNotNull())
     queries = rows.where(is_query).select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
     rows = rows.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector"))
     same = Window.partitionBy("vector").orderBy("id")
-    index = _with_buckets(rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n"), tables, 1)
-    asked = _with_buckets(queries, tables, probes)
+    rows = rows.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1).drop("n")
+    near = stored(_nearest(_with_buckets(rows, tables, 1), _with_buckets(queries, tables, probes), k, block_rows), "neighbours")
+    few = stored(queries.join(near.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "left_anti"), "queries-with-few")
+    if few.isEmpty():
+        return near
+    length = F.size("vector").cast("bigint")
+    rest = _nearest(rows.withColumn("bucket", length), few.withColumn("bucket", length), k, block_rows)
+    return near.join(few.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(rest)
+
+
+def _nearest(index: DataFrame, asked: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The ``k`` nearest vectors of ``index`` in the buckets of each query in ``asked``."""
     # One row for each bucket: at most tables x 2 x dimensions for each vector length.
     needed = lambda side, name: side.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
     blocks = needed(index, "row_blocks").join(needed(asked, "query_blocks"), "bucket")

@@ -90,3 +90,13 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
         distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
         expected[q] = [int(i) for i in np.lexsort((np.arange(300), distance)) if i != q][:10]
     assert got == expected
+
+
+def test_queries_far_from_all_vectors_find_the_nearest(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1, 64)) * np.array([[1.0]] + [[-1.0]] * 100)
+    vectors[1:] += rng.normal(size=(100, 64)) / 100
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = nearest_neighbours(df, F.col("vec_id") == 0, block_rows=40).orderBy("rank").collect()
+    distance = np.sqrt(((vectors[1:] - vectors[0]) ** 2).sum(axis=1))
+    assert [r.vec_id for r in got] == (np.argsort(distance)[:10] + 1).tolist()
