@@ -48,9 +48,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of each document, ready for training."""
-    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), piece_model(), spans=False)
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    """SentencePiece ids of each document and the bytes of its text that each piece covers."""
+    encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), piece_model())
+    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "piece_start", "piece_end")
 
 
 STAGES: list[tuple[str, Stage]] = [

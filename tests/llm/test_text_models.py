@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from riskflow.llm.hidden_markov import MarkovModel, log_likelihood, score_texts
 from riskflow.llm.languages import fit_languages, identify_languages
 from riskflow.llm.neighbours import nearest_neighbours
@@ -29,6 +30,12 @@ def test_pieces_match_the_library_and_tile_the_text(spark):
     assert encode_pieces(df.limit(0), model).count() == 0
 
 
+def test_encoded_corpus_keeps_the_place_of_each_piece(spark):
+    df = spark.createDataFrame([(1, "en", "web", "two words")], "doc_id bigint, lang string, source string, text string")
+    row = corpus_pipeline.encode(spark, df, "").first()
+    assert len(row.piece_start) == len(row.piece_end) == row.n_tokens and row.piece_end[-1] == len("two words")
+
+
 def test_normalisation_takes_the_longest_prefix_and_keeps_places():
     rules = Normalizer({"a": "x", "ab": "yé", "c": ""}, dummy_prefix=False, trim_spaces=False)
     text, origin = normalize("zabac d", rules, rules.pattern)
