@@ -79,18 +79,9 @@ def _sql_pattern(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\") + "'"
 
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
-_PLAIN_STRING = r'"(?:[^"\\\[\]{}]|\\.)*"'  # one without brackets
-
-
-def _outermost_sql(text: str) -> str:
-    """SQL for a payload without the objects and arrays inside it, up to four
-    deep, and without strings that hold brackets."""
-    inner = f"regexp_replace({text}, {_sql_pattern(f'({_PLAIN_STRING})|{_STRING}')}, '$1')"
-    inner = f"regexp_replace({inner}, {_sql_pattern(r'^[^{]*[{]|[}][^}]*$')}, '')"
-    for _ in range(4):
-        inner = f"regexp_replace({inner}, {_sql_pattern(r'[{][^{}]*[}]|[\[][^\[\]]*[\]]')}, '0')"
-    return inner
+# Possessive, so that Java matches strings of any length without recursion.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_BARE_NON_FINITE = rf'\G((?:[^"NI]|{_STRING})*+)(?:NaN|Infinity)'
 
 
 def _sql_non_finite(c: str) -> str:
@@ -139,14 +130,11 @@ def reject_reason(value: str, text: str, typed: str, fields: Sequence[str] = WIR
     v, x, t = f"`{value}`", f"`{text}`", f"`{typed}`"
     shape = f"from_json({x}, '{_ddl(_shape_schema(fields))}', {_options_sql()})"
     # The typed reader turns the quoted strings "NaN" and "Infinity" into
-    # numbers; a non-finite field whose value is quoted in the outermost
-    # object is a string.
-    outermost = _outermost_sql(x)
-    quoted = " OR ".join(
-        f"(CASE WHEN {_sql_non_finite(f'{t}.`{f}`')} "
-        f"THEN {outermost} RLIKE {_sql_pattern(chr(34) + f + chr(34) + r'[ \t\n\r]*:[ \t\n\r]*' + chr(34))} ELSE false END)"
-        for f in fields
-    )
+    # numbers.  With 0 in place of every unquoted one, a field that is still
+    # non-finite holds a string.
+    finite = f"from_json(regexp_replace({x}, {_sql_pattern(_BARE_NON_FINITE)}, '$10'), '{_ddl(payload_schema(fields))}', {_options_sql()})"
+    any_non_finite = lambda struct: " OR ".join(f"coalesce({_sql_non_finite(f'{struct}.`{f}`')}, false)" for f in fields)
+    quoted = f"(CASE WHEN {any_non_finite(t)} THEN exists(array({finite}), s -> {any_non_finite('s')}) ELSE false END)"
     # Spark's reader stops after the first complete value; strict JSON allows
     # only white space after it.  In a flat object the first closing brace is
     # the last sign.  Others must be the first of exactly two array elements.

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, WIRE_FIELDS
-from riskflow.operators.messages import decode_messages, encode_messages, malformed_messages
+from riskflow.functions.codec import RULE_FIELDS
+from riskflow.operators.messages import decode_messages, encode_messages, malformed_messages, with_decoded
 from riskflow.plans.messages import gateway_message_stats, reconcile_alerts, replay_transactions, sequence_messages_job
 from riskflow.sources.tables import TXN_MESSAGES, read_table
 from riskflow.sources.topic import Topic
@@ -116,9 +117,18 @@ def test_decoding_edge_cases(spark):
         b'{"Time": -INF}',
         b'{"Time": 1e+2, "note": "+INF, : +1"}',
         b'{"a": {"b": 1}} {"c": 2}',
+        b'{"nested": {"Time": "x", "a": {"b": {"c": {"d": {"e": [{}]}}}}}, "Time": NaN}',
+        b'{"note": "NaN, \\"Infinity", "Amount": -Infinity, "Time": "-Infinity"}',
+        b'{"note": "' + b"y" * 1_000_000 + b'+", "Time": 1.0}',
+        b'{"note": "' + b"\\n+INF" * 150_000 + b'", "Time": NaN, "Amount": 2}',
+        b'{"note": "' + b"\\\\" * 400_000 + b'+", "Time": "NaN"}',
+        b'{"V1": NaN, "list": [' + b'"NaN", ' * 100_000 + b'+1], "Time": 1}',
     ]
     rows = [(0, i, None, p, None) for i, p in enumerate(payloads)]
     _check(spark, rows)
+    messages = spark.createDataFrame(rows, TXN_MESSAGES)
+    reasons = {f: [r.reason for r in with_decoded(messages, fields=f).select("reason").collect()] for f in (tuple(RULE_FIELDS), tuple(WIRE_FIELDS))}
+    assert len(set(map(tuple, reasons.values()))) == 1
 
 
 def test_encoding_round_trips_every_value(spark, data_root):
