@@ -38,8 +38,7 @@ def model_comparison_report_job(spark: SparkSession, tables_dir: str) -> DataFra
     return comparison_table(runs)
 
 
-# DuckDB twin over a view named model_runs.  DuckDB rounds the binary value,
-# so it can differ from the job on exact decimal halves only.
+# DuckDB twin over a view named model_runs.
 MODEL_COMPARISON_REPORT_SQL = """
 WITH newest AS (SELECT run_id FROM model_runs ORDER BY trained_at DESC, run_id DESC LIMIT 1),
 r AS (SELECT DISTINCT ON (model_name) * FROM model_runs WHERE run_id = (SELECT run_id FROM newest))
