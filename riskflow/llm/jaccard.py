@@ -3,11 +3,12 @@
 Two documents are linked if the Jaccard similarity of their sets of ``n``-word
 runs is at least ``threshold``.
 
-1. Documents with equal sets form one text.  Each text gets 64 sampled tokens,
-   the smallest hash in each of 64 ranges; similar sets share most of them.
-2. Chosen paths: in each of 16 runs, texts fall into buckets by a sampled
-   token, and large buckets are split again by further tokens, up to four.
-   Similar texts stay together in at least one run (over 99.9 % at 0.8).
+1. Documents with equal sets form one text.  Each text gets 64 or more sampled
+   tokens, the smallest hash in each of as many ranges; similar sets share most of them.
+2. Chosen paths: in each run, texts fall into buckets by a sampled token, and
+   large buckets are split again by further tokens, up to four.  There are as many
+   runs as it takes for two texts at the threshold to stay together in at least one
+   of them with the chance ``recall``: 16 at 0.8, 128 at 0.5.
 3. Small buckets are compared all against all by sampled tokens.  What remains
    large after four tokens is compared in blocks.  Texts that look similar form
    groups.
@@ -30,12 +31,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskflow.llm.blocks import compared, in_blocks, local_roots, whole_groups
 from riskflow.llm.components import components
 from riskflow.llm.keyfilter import key_filter, may_contain
 from riskflow.llm.stored import stored
 from riskflow.llm.wordhash import Words, mix, ngram_keys, slices, split_words
 
-RANGES, RUNS, DEPTH = 64, 16, 4
+DEPTH = 4  # tokens of a path
 SMALL = 64  # texts in a bucket that is not split further
 BLOCK = 512  # texts compared with as many others at once
 LOOKS_SIMILAR = 0.75  # of the threshold, by sampled tokens
@@ -43,6 +45,16 @@ _KEY_BITS = np.uint64(52)
 _KEY_MASK = np.uint64((1 << 52) - 1)
 
 
+def sampled_ranges(threshold: float, recall: float) -> int:
+    """Sampled tokens of each text, a power of two: four for each run.
+
+    Texts at the threshold agree in a sampled token with that chance.
+    """
+    together = min(max(threshold, 0.1), 0.99) ** DEPTH
+    runs = np.log1p(-recall) / np.log1p(-together)
+    return max(64, 1 << int(np.ceil(np.log2(runs * DEPTH))))
+
+
 def ngram_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of each text, ascending, with the texts that hold them."""
     keys, valid = ngram_keys(words, n)
@@ -73,7 +85,7 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
 
-def sketches(texts: DataFrame, n: int) -> DataFrame:
+def sketches(texts: DataFrame, n: int, ranges: int = 64) -> DataFrame:
     """For each text with words: two sums that tell its set from others, and its sampled tokens."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +94,8 @@ def sketches(texts: DataFrame, n: int) -> DataFrame:
             found, first = np.unique(rows, return_index=True)
             if not len(found):
                 continue
-            tokens = np.zeros((batch.num_rows, RANGES), np.uint64)
-            place = keys >> np.uint64(46)
+            tokens = np.zeros((batch.num_rows, ranges), np.uint64)
+            place = keys >> np.uint64(53 - ranges.bit_length())
             least = np.flatnonzero((np.diff(rows, prepend=-1) != 0) | (np.diff(place.astype(np.int64), prepend=-1) != 0))
             tokens[rows[least], place[least].astype(np.int64)] = keys[least] + np.uint64(1)
             sums = [np.add.reduceat(mix(keys + np.uint64(salt)), first).view(np.int64) for salt in (11, 12)]
@@ -97,79 +109,23 @@ def sketches(texts: DataFrame, n: int) -> DataFrame:
 def _paths(tokens: np.ndarray) -> list[np.ndarray]:
     """Bucket keys of each text in each run, for paths of one to four tokens."""
     full = tokens.copy()
-    for shift in (1, 2, 4, 8, 16, 32):  # an empty range borrows the token of the next full one
+    shift = 1
+    while shift < full.shape[1]:  # an empty range borrows the token of the next full one
         full = np.where(full == 0, np.roll(full, -shift, axis=1), full)
-    steps = full.reshape(len(full), RUNS, DEPTH)
-    out, path = [], np.broadcast_to(np.arange(RUNS, dtype=np.uint64), steps.shape[:2])
+        shift *= 2
+    steps = full.reshape(len(full), -1, DEPTH)
+    out, path = [], np.broadcast_to(np.arange(steps.shape[1], dtype=np.uint64), steps.shape[:2])
     for depth in range(DEPTH):
         path = mix(path * np.uint64(0x9E3779B97F4A7C15) + steps[:, :, depth])
         out.append(path)
     return out
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted batches joined so that no group is cut, with the groups' first rows and the end."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        starts = _starts(held, keys)
-        if len(starts) > 1:
-            yield held.slice(0, starts[-1]), starts
-            held = held.slice(starts[-1])
-    if held is not None and held.num_rows:
-        yield held, np.append(_starts(held, keys), held.num_rows)
-
-
-def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
-    new = np.zeros(table.num_rows, bool)
-    new[:1] = True
-    for key in keys:
-        values = table[key].to_numpy()
-        new[1:] |= values[1:] != values[:-1]
-    return np.flatnonzero(new)
-
-
-def _in_blocks(rows: DataFrame, group: str, block: int) -> DataFrame:
-    """Deal each group into blocks and send every pair of blocks to one task.
-
-    Adds ``cell``, the pair, and ``side``: 0 or 1 for its two blocks, 2 if it is
-    one block with itself.
-    """
-    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(
-            (F.least(F.col("own"), other).cast("bigint") * F.col("blocks") + F.greatest(F.col("own"), other)).alias("cell"),
-            F.when(other == F.col("own"), 2).when(other > F.col("own"), 0).otherwise(1).alias("side"),
-        ),
-    )
-    dealt = rows.join(sizes, group).withColumn("own", own).withColumn("to", F.explode(cells))
-    return dealt.select(*rows.columns, "to.cell", "to.side").repartition(group, "cell").sortWithinPartitions(group, "cell")
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """Smallest connected place of each row of a symmetric matrix."""
-    root = np.arange(len(linked))
-    while True:
-        new = np.minimum(root, np.where(linked, root[None, :], len(root)).min(axis=1))
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
-def _compared(linked: np.ndarray, side: np.ndarray) -> np.ndarray:
-    """Keep links between the two sides of a cell, or all within a single block."""
-    return linked & ((side[:, None] != side[None, :]) | (side[:, None] == 2)) & ~np.eye(len(side), dtype=bool)
-
-
 def _look_alike(rows: DataFrame, threshold: float) -> DataFrame:
     """Links between texts of a bucket that share enough sampled tokens."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_groups(batches, ["bucket", "cell"]):
+        for table, starts in whole_groups(batches, ["bucket", "cell"]):
             ids, sides, marks = table["id"].to_numpy(), table["side"].to_numpy(), _matrix(table["marks"], np.uint8)
             a, b = [], []
             for begin, end in zip(starts[:-1], starts[1:]):
@@ -179,16 +135,16 @@ def _look_alike(rows: DataFrame, threshold: float) -> DataFrame:
                 full, same = own > 0, np.zeros((end - begin, end - begin), np.int64)
                 for at in range(0, end - begin, 16):
                     same[at : at + 16] = ((own[at : at + 16, None] == own[None]) & full[None]).sum(axis=2)
-                either = RANGES - (~full).astype(np.float32) @ (~full).astype(np.float32).T
-                linked = _compared(same >= threshold * LOOKS_SIMILAR * either, sides[begin:end])
-                root = _roots(linked)
+                either = own.shape[1] - (~full).astype(np.float32) @ (~full).astype(np.float32).T
+                linked = compared(same >= threshold * LOOKS_SIMILAR * either, sides[begin:end])
+                root = local_roots(linked)
                 moved = np.flatnonzero(root != np.arange(len(root)))
                 a.append(ids[begin:end][moved])
                 b.append(ids[begin:end][root[moved]])
             if a:
                 yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    return _in_blocks(rows, "bucket", BLOCK).mapInArrow(compare, "a bigint, b bigint")
+    return in_blocks(rows, "bucket", BLOCK).mapInArrow(compare, "a bigint, b bigint")
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
@@ -214,29 +170,31 @@ def _exact(rows: DataFrame, threshold: float) -> DataFrame:
     """Number of linked documents of each text, and its links, by whole sets."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in _whole_groups(batches, ["root", "cell"]):
+        for table, starts in whole_groups(batches, ["root", "cell"]):
             ids, sides, copies = (table[c].to_numpy() for c in ("id", "side", "copies"))
             roots, links = ids.copy(), np.zeros(len(ids), np.int64)
             for begin, end in zip(starts[:-1], starts[1:]):
                 sets = [np.frombuffer(s, np.uint64) for s in table["set"].slice(begin, end - begin).to_pylist()]
                 shared, size = shared_counts(sets), np.array([len(s) for s in sets], np.float64)
                 linked = shared >= threshold * (size[:, None] + size[None, :] - shared) - 1e-9
-                linked = _compared(linked, sides[begin:end])
-                roots[begin:end] = ids[begin:end][_roots(linked)]
+                linked = compared(linked, sides[begin:end])
+                roots[begin:end] = ids[begin:end][local_roots(linked)]
                 links[begin:end] = linked @ copies[begin:end]
             yield pa.record_batch([pa.array(ids), pa.array(roots), pa.array(links)], ["a", "b", "links"])
 
-    return _in_blocks(rows, "root", BLOCK // 2).mapInArrow(compare, "a bigint, b bigint, links bigint")
+    return in_blocks(rows, "root", BLOCK // 2).mapInArrow(compare, "a bigint, b bigint, links bigint")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, threshold: float = 0.8, recall: float = 0.999
+) -> DataFrame:
     """``id_col``, ``class_id`` and ``n_links`` of each document.
 
     ``n_links`` counts the documents linked to it.  Documents connected by links
     share a class, named by its smallest id; a document without links is its own.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    every = stored(sketches(texts, n), "sketches")
+    every = stored(sketches(texts, n, sampled_ranges(threshold, recall)), "sketches")
     distinct = every.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = stored(distinct, "distinct-texts")
     tokens = every.join(distinct.select(F.col("first").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"]).select("id", "tokens")
@@ -265,7 +223,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             tokens = _matrix(batch.column("tokens"), np.uint64)
             marks = np.where(tokens > 0, mix(tokens) % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
-            marks, keep = _binary(marks), np.ones((len(tokens), RUNS), bool)
+            marks, keep = _binary(marks), np.ones((len(tokens), tokens.shape[1] // DEPTH), bool)
             for path, small, large in zip(_paths(tokens), meet, split):
                 row, run = np.nonzero(keep & may_contain(small.value, path))
                 at = pa.array(row)

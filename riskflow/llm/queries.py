@@ -18,7 +18,9 @@ from riskflow.llm.languages import fit_languages, identify_languages
 from riskflow.llm.leaks import find_leaks
 from riskflow.llm.neighbours import nearest_neighbours
 from riskflow.llm.pieces import decode_pieces, encode_pieces
+from riskflow.llm.ranking import rank_documents
 from riskflow.llm.repeats import remove_repeats
+from riskflow.llm.simhash import simhash_components
 from riskflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from riskflow.llm.warc import read_archives, write_archives
 
@@ -107,3 +109,13 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of each document."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def link_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the component of near-duplicates it belongs to."""
+    return simhash_components(_table(spark, tables_dir, "documents"))
+
+
+def rank_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
