@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskflow.columns import FEATURES, FOREST, LOGISTIC
 from riskflow.functions.random import DEFAULT_SEED
+from riskflow.sources.versions import newest_version, publish, version
 
 
 def select_features(df: DataFrame, exclude: Sequence[str] = ("label", "txn_id", "event_ts")) -> list[str]:
@@ -76,13 +77,22 @@ def fit_pipeline(train: DataFrame, classifier, features: Sequence[str] = FEATURE
     return Pipeline(stages=[assembler(features), classifier]).fit(labelled)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store a fitted pipeline, replacing what is stored at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> int:
+    """Store a fitted pipeline as the newest version at ``path`` and return its number.
 
+    Until it is complete, and if saving is cut off, the version before stays in use.
+    """
+    return publish(SparkSession.active(), path, lambda folder: model.write().save(folder)).number
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+
+def load_model(path: str, number: int | None = None) -> PipelineModel:
+    """The newest pipeline saved at ``path``, or the one with a ``number``.
+
+    ``path`` may also be a folder that MLlib itself wrote.
+    """
+    spark = SparkSession.active()
+    saved = newest_version(spark, path) if number is None else version(spark, path, number)
+    return PipelineModel.load(saved.folder if saved else path)
 
 
 def logistic_terms(spark: SparkSession, model: PipelineModel, features: Sequence[str] = FEATURES) -> DataFrame:

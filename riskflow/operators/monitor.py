@@ -1,10 +1,10 @@
 """Views of the alert log for the live monitor.
 
 "Newest" means the larger insert time first, ties broken by the larger
-alert id.  Every view starts from the newest ``window`` rows, which Spark
-plans as ``TakeOrderedAndProject``: each task keeps its own top rows and one
-merge keeps the best, so the cost is one scan however large the log grows.
-The scan uses no more tasks than the cluster has cores, which bounds the merge.
+alert id.  Every view starts from the newest ``window`` rows.  The scan uses all
+its tasks and each keeps its own newest rows; those of 16 tasks at a time are merged,
+until one task holds the result.  No merge reads more than 16 windows, however large
+the log grows.
 Tier filters come after the window, so an old high-risk alert never shows.
 """
 
@@ -29,12 +29,26 @@ ALERT_COLUMNS = [
 ]
 
 
+# Tasks whose newest rows are merged at once.
+MERGED = 16
+
+
+def newest_in_stages(alerts: DataFrame, n: int, tasks: int) -> DataFrame:
+    """The ``n`` newest alerts of a table that is read by ``tasks`` tasks."""
+    order = newest_first("alert_ts", "alert_id")
+    while tasks > MERGED:
+        # The row's place in its sorted partition is in the lower bits.
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        kept = alerts.sortWithinPartitions(*order).withColumn("__place", place).where(F.col("__place") < n).drop("__place")
+        group = F.floor(F.spark_partition_id() / MERGED).cast("int")
+        tasks = -(-tasks // MERGED)
+        alerts = kept.repartitionById(tasks, group)
+    return alerts.orderBy(*order).limit(n)
+
+
 def latest_alerts(alerts: DataFrame, n: int = 1000) -> DataFrame:
     """The ``n`` newest alerts with all their columns (fewer when the log is shorter)."""
-    # One task for each core: the merge reads at most cores x n rows, however
-    # many files the log has.
-    tasks = alerts.coalesce(alerts.sparkSession.sparkContext.defaultParallelism)
-    return tasks.orderBy(*newest_first("alert_ts", "alert_id")).limit(n)
+    return newest_in_stages(alerts, n, alerts.rdd.getNumPartitions())
 
 
 def filter_risk(alerts: DataFrame, level: str) -> DataFrame:

@@ -48,7 +48,8 @@ from riskflow.operators.models import (
 from riskflow.operators.scoring import probability_of_fraud, score_with_model
 from riskflow.session import checkpoint_root, run_folder, scratch_folder
 from riskflow.sources.files import read_metrics_report, write_metrics_report
-from riskflow.sources.tables import METRICS_REPORT, path_exists, read_table
+from riskflow.sources.tables import METRICS_REPORT, read_table
+from riskflow.sources.versions import newest_version
 
 log = logging.getLogger(__name__)
 
@@ -166,8 +167,8 @@ def train_models(
 def stored_forest_path(spark: SparkSession, tables_dir: str) -> str:
     """Where training on ``tables_dir`` stores the forest that scoring jobs load.
 
-    One location per input folder under the checkpoint root, replaced by
-    every training run on that folder.
+    One location per input folder under the checkpoint root.  Every training
+    run on that folder adds a version there, and scoring uses the newest.
     """
     digest = hashlib.sha256(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "stored-models", digest, "random_forest")
@@ -188,7 +189,7 @@ def train_fraud_models_job(spark: SparkSession, tables_dir: str, output_folder:
 def stored_or_trained_forest(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The stored forest of ``tables_dir``; trains and stores one first when there is none."""
     path = stored_forest_path(spark, tables_dir)
-    if not path_exists(spark, path):
+    if newest_version(spark, path) is None:
         train_fraud_models_job(spark, tables_dir)
     return load_model(path)
 

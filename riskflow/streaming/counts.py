@@ -1,15 +1,17 @@
 """Running figures over the topic and its alerts: messages processed and
 rejected, alerts per tier, risk by gateway and hour, and the scorer's lag.
 
-All are streaming aggregations whose state lives in the checkpoint, so a
-restart resumes the totals without counting a message twice.  After every
-micro-batch the complete result is written to one of two alternating slots
-of the output folder (see ``riskflow.streaming.batches``), and
-:func:`current_totals` reads the newest committed one.
+The totals are streaming aggregations whose state lives in the checkpoint, so a
+restart resumes them without counting a message twice.  Each micro-batch appends
+only the totals that it changed; :func:`current_totals` reads the newest of each
+key.  Now and then the changes are merged (see ``riskflow.streaming.compaction``),
+so a batch costs what it touches, and reading costs what there is to show.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,22 +22,30 @@ from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators.messages import REASON, accepted, with_decoded
 from riskflow.operators.scoring import score_with_rule
 from riskflow.sources.topic import Topic, read_stream
-from riskflow.streaming.batches import newest_batch, read_slot, record_batch, write_slot
+from riskflow.streaming.batches import BATCH, newest_batch, record_batch, write_batch
+from riskflow.streaming.compaction import compact_batches, read_batches
+
+
+# Micro-batches between two merges of the changes.
+MERGE_EVERY = 50
 
 
-def _write_totals(path: str, one_file: bool):
+def _append_changes(path: str, keys: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_slot(batch.coalesce(1) if one_file else batch, path, batch_id)
-        record_batch(batch.sparkSession, path, batch_id, 0, 0)
+        spark = batch.sparkSession
+        write_batch(batch if keys else batch.coalesce(1), path, batch_id)
+        record_batch(spark, path, batch_id, 0, 0)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema)
+            compact_batches(spark, path, f"{schema}, {BATCH} bigint", newest_by=keys)
 
     return write
 
 
-def current_totals(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+def current_totals(spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()) -> DataFrame:
     """The newest committed totals under ``path`` (empty and typed before any batch)."""
     last = newest_batch(spark, path)
-    totals = None if last is None else read_slot(spark, path, last)
-    return totals if totals is not None else spark.createDataFrame([], empty_schema)
+    return read_batches(spark, path, f"{schema}, {BATCH} bigint", keys, -1 if last is None else last).drop(BATCH)
 
 
 def running_count(messages: DataFrame) -> DataFrame:
@@ -75,37 +85,67 @@ def gateway_hours(messages: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFra
     )
 
 
-def alert_lag(alerts: DataFrame, messages: DataFrame) -> DataFrame:
+LAG_PARTS = "scored_in bigint, alerts bigint, matched bigint, min_lag bigint, sum_lag bigint, max_lag bigint"
+
+
+def _append_lag(messages: DataFrame, path: str):
+    """Write what one micro-batch of alerts adds to the lag of each scorer batch."""
+
+    def write(alerts: DataFrame, batch_id: int) -> None:
+        # Only this stretch of the topic is read, not all of it every time.
+        ends = alerts.agg(F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).first()
+        named = messages.where(F.col("msg_offset").between(F.lit(ends.low), F.lit(ends.high)))
+        sent = named.groupBy(*MESSAGE_ID).agg(F.min("msg_ts").alias("msg_ts"))
+        lag = F.unix_micros("inserted_at") - F.unix_micros("msg_ts")
+        parts = (
+            alerts.join(sent, MESSAGE_ID, "left")
+            .groupBy(F.col("batch_id").alias("scored_in"))
+            .agg(
+                F.count(F.lit(1)).alias("alerts"),
+                F.count("msg_ts").alias("matched"),
+                F.min(lag).alias("min_lag"),
+                F.sum(lag).alias("sum_lag"),
+                F.max(lag).alias("max_lag"),
+            )
+        )
+        write_batch(parts, path, batch_id)
+        record_batch(alerts.sparkSession, path, batch_id, 0, 0)
+
+    return write
+
+
+def start_alert_lag(alerts: DataFrame, messages: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the lag of each scorer batch current while its ``alerts`` stream in."""
+    return (
+        alerts.writeStream.foreachBatch(_append_lag(messages, output_path))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def current_lag(spark: SparkSession, path: str) -> DataFrame:
     """Alerts of each scorer batch and the seconds between their messages and their insertion.
 
-    ``alerts`` may be a stream.  An alert without a known message counts in
-    ``alerts`` only.
+    An alert without a known message counts in ``alerts`` only.
     """
-    sent = messages.groupBy(*MESSAGE_ID).agg(F.min("msg_ts").alias("msg_ts"))
-    lag = F.unix_micros("inserted_at") - F.unix_micros("msg_ts")
-    return (
-        alerts.join(sent, MESSAGE_ID, "left")
-        .groupBy("batch_id")
-        .agg(
-            F.count(F.lit(1)).alias("alerts"),
-            F.count("msg_ts").alias("matched"),
-            (F.min(lag) / 1e6).alias("min_lag_s"),
-            (F.avg(lag) / 1e6).alias("avg_lag_s"),
-            (F.max(lag) / 1e6).alias("max_lag_s"),
-        )
+    parts = read_batches(spark, path, f"{LAG_PARTS}, {BATCH} bigint")
+    return parts.groupBy(F.col("scored_in").alias("batch_id")).agg(
+        F.sum("alerts").alias("alerts"),
+        F.sum("matched").alias("matched"),
+        (F.min("min_lag") / 1e6).alias("min_lag_s"),
+        (F.sum("sum_lag") / F.nullif(F.sum("matched"), F.lit(0)) / 1e6).alias("avg_lag_s"),
+        (F.max("max_lag") / 1e6).alias("max_lag_s"),
     )
 
 
 def start_totals_stream(
-    totals: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None, one_file: bool = True
+    totals: DataFrame, output_path: str, checkpoint: str, keys: Sequence[str] = (), trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``output_path`` equal to the current result of a streaming aggregate.
-
-    ``one_file`` is for results of a few rows.
-    """
+    """Keep the result of a streaming aggregate by ``keys`` current under ``output_path``."""
     return (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(_write_totals(output_path, one_file))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(_append_changes(output_path, keys))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -115,7 +155,7 @@ def start_totals_stream(
 def start_running_count(
     spark: SparkSession, topic: Topic, output_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    return start_totals_stream(running_count(read_stream(spark, topic)), output_path, checkpoint, trigger)
+    return start_totals_stream(running_count(read_stream(spark, topic)), output_path, checkpoint, trigger=trigger)
 
 
 def start_tier_counts(
@@ -126,4 +166,4 @@ def start_tier_counts(
     rule: RiskRule = DEFAULT_RULE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    return start_totals_stream(tier_counts(read_stream(spark, topic), rule), output_path, checkpoint, trigger)
+    return start_totals_stream(tier_counts(read_stream(spark, topic), rule), output_path, checkpoint, ["risk_level"], trigger)

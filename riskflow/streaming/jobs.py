@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskflow.columns import MESSAGE_ID
-from riskflow.operators.models import load_model
 from riskflow.plans.messages import replay_transactions
-from riskflow.plans.training import stored_or_trained_forest
+from riskflow.plans.training import stored_forest_path, stored_or_trained_forest
 from riskflow.plans.transactions import transactions
 from riskflow.session import run_folder
 from riskflow.sources.tables import TOPIC_ALERTS, path_exists, read_table, stream_path, table_path
@@ -52,12 +51,13 @@ def stream_rule_scoring_job(spark: SparkSession, tables_dir: str, output_folder:
 def stream_model_scoring_job(
     spark: SparkSession, tables_dir: str, output_folder: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Score the topic with a stored forest: the one at ``model_path``, else the
-    one training stored for ``tables_dir`` (trained first if absent)."""
+    """Score the topic with the newest forest saved at ``model_path``, by default where
+    training on ``tables_dir`` stores it (trained first if absent)."""
     folder = output_folder or run_folder(spark, "stream_model_scoring")
-    model = load_model(model_path) if model_path else stored_or_trained_forest(spark, tables_dir)
+    if model_path is None:
+        stored_or_trained_forest(spark, tables_dir)
     paths = scoring.StreamPaths.under(folder)
-    scorer = scoring.model_scorer(model)
+    scorer = scoring.NewestModelScorer(model_path or stored_forest_path(spark, tables_dir))
     _run(scoring.start_scoring_stream(spark, topic_of(tables_dir), paths, scorer))
     return scoring.read_stream_alerts(spark, paths).select(*MESSAGE_ID, *SCORED_COLUMNS)
 
@@ -76,7 +76,7 @@ def stream_tier_counts_job(spark: SparkSession, tables_dir: str, output_folder:
     folder = output_folder or run_folder(spark, "stream_tier_counts")
     out = os.path.join(folder, "tiers")
     _run(counts.start_tier_counts(spark, topic_of(tables_dir), out, os.path.join(folder, "checkpoint")))
-    tiers = counts.current_totals(spark, out, "risk_level string, alerts bigint")
+    tiers = counts.current_totals(spark, out, "risk_level string, alerts bigint", ["risk_level"])
     return tiers.select("risk_level", F.col("alerts").cast("bigint"))
 
 
@@ -85,9 +85,9 @@ def stream_gateway_hourly_risk_job(spark: SparkSession, tables_dir: str, output_
     folder = output_folder or run_folder(spark, "stream_gateway_hourly_risk")
     out = os.path.join(folder, "hours")
     hours = counts.gateway_hours(read_stream(spark, topic_of(tables_dir)))
-    _run(counts.start_totals_stream(hours, out, os.path.join(folder, "checkpoint"), one_file=False))
+    _run(counts.start_totals_stream(hours, out, os.path.join(folder, "checkpoint"), ["msg_key", "hour"]))
     schema = "msg_key string, hour timestamp, messages bigint, high bigint, medium bigint"
-    return counts.current_totals(spark, out, schema).select("msg_key", "hour", "messages", "high", "medium")
+    return counts.current_totals(spark, out, schema, ["msg_key", "hour"]).select("msg_key", "hour", "messages", "high", "medium")
 
 
 def stream_alert_latency_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
@@ -96,13 +96,8 @@ def stream_alert_latency_job(spark: SparkSession, tables_dir: str, output_folder
     out = os.path.join(folder, "lag")
     alerts = spark.readStream.schema(TOPIC_ALERTS).option("maxFilesPerTrigger", str(FILES_PER_BATCH))
     alerts = alerts.parquet(stream_path(table_path(tables_dir, "topic_alerts")))
-    lag = counts.alert_lag(alerts, read_table(spark, tables_dir, "txn_messages"))
-    # Stored totals have a batch_id of their own.
-    lag = lag.withColumnRenamed("batch_id", "scored_in")
-    _run(counts.start_totals_stream(lag, out, os.path.join(folder, "checkpoint"), one_file=False))
-    columns = ["alerts", "matched", "min_lag_s", "avg_lag_s", "max_lag_s"]
-    schema = "scored_in bigint, alerts bigint, matched bigint, min_lag_s double, avg_lag_s double, max_lag_s double"
-    return counts.current_totals(spark, out, schema).select(F.col("scored_in").alias("batch_id"), *columns)
+    _run(counts.start_alert_lag(alerts, read_table(spark, tables_dir, "txn_messages"), out, os.path.join(folder, "checkpoint")))
+    return counts.current_lag(spark, out)
 
 
 def stream_risk_monitor_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scoring the transaction topic as a stream and appending alerts.
 
 Each micro-batch is decoded once; usable messages are scored (by the rule
-or by a stored model) and appended to the alert table, rejected ones go to
+or by a model, which may be replaced while the stream runs) and appended to the alert table, rejected ones go to
 a quarantine table with their reason.  Alert ids continue after all earlier
 batches in arrival order (producer time, partition, offset), and every row
 carries its insert time.  The checkpoint plus per-batch overwrite make the
@@ -26,12 +26,15 @@ from riskflow.functions.codec import RULE_FIELDS
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators import validation
 from riskflow.operators.messages import REASON, accepted, rejected, with_decoded
+from riskflow.operators.models import load_model
 from riskflow.operators.ordering import sequenced
 from riskflow.operators.scoring import score_with_model, score_with_rule
 from riskflow.sources.tables import path_exists
 from riskflow.sources.topic import Topic, read_stream
+from riskflow.sources.versions import newest_version
 from riskflow.functions.clock import utc_now_seconds
-from riskflow.streaming.batches import record_batch, rows_before, write_batch
+from riskflow.streaming.batches import read_slot, record_batch, rows_before, write_batch, write_slot
+from riskflow.streaming.compaction import compact_batches, read_batches
 
 ALERT_COLUMNS = [
     "alert_id",
@@ -44,6 +47,7 @@ ALERT_COLUMNS = [
     "score",
     "risk_level",
     "alert_ts",
+    "model",
 ]
 ARRIVAL_ORDER = ["msg_ts", "msg_partition", "msg_offset"]
 
@@ -58,6 +62,10 @@ class Scorer:
     score: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
     needs_features: bool = False
 
+    def for_batch(self, spark: SparkSession, alerts_path: str, batch_id: int) -> Scorer:
+        """The scorer of one micro-batch."""
+        return self
+
     def decode(self, batch: DataFrame) -> DataFrame:
         """Decoded messages; the raw payload is kept for rejected rows only,
         the only ones that need it, so a cached batch stays small."""
@@ -96,31 +104,58 @@ def rule_scorer(rule: RiskRule = DEFAULT_RULE) -> Scorer:
 
     def score(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
         good = accepted(decoded)
-        alerts = score_with_rule(good, rule).withColumn("txn_id", F.lit(None).cast("bigint"))
+        unknown = F.lit(None).cast("bigint")
+        alerts = score_with_rule(good, rule).withColumns({"txn_id": unknown, "model": unknown})
         return alerts, rejected(decoded, [*MESSAGE_ID, "msg_value", REASON])
 
     return Scorer(tuple(RULE_FIELDS), score)
 
 
-def model_scorer(model: PipelineModel, medium: float = 0.5, high: float = 0.8):
+def model_scorer(model: PipelineModel, medium: float = 0.5, high: float = 0.8, number: int | None = None) -> Scorer:
     """Scores usable messages with a fitted pipeline.
 
     A message whose features are absent, null or non-finite is also
     rejected; ``Class`` is never a feature and only labels the alert.
+    ``number`` is noted on each alert as its ``model``.
     """
 
     def score(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
         good = accepted(decoded)
         alerts = score_with_model(model, good, medium, high).withColumn("txn_id", F.lit(None).cast("bigint"))
-        return alerts, rejected(decoded, [*MESSAGE_ID, "msg_value", REASON])
+        return alerts.withColumn("model", F.lit(number).cast("bigint")), rejected(decoded, [*MESSAGE_ID, "msg_value", REASON])
 
     return Scorer(tuple(WIRE_FIELDS), score, needs_features=True)
 
 
+class NewestModelScorer:
+    """Scores each micro-batch with the newest model saved at ``store`` when it begins.
+
+    The choice is noted before anything is scored, so that a batch that runs again
+    after a failure is scored by the same model.
+    """
+
+    def __init__(self, store: str, medium: float = 0.5, high: float = 0.8):
+        self.store, self.medium, self.high = store, medium, high
+        self._loaded: tuple[int, Scorer] | None = None
+
+    def for_batch(self, spark: SparkSession, alerts_path: str, batch_id: int) -> Scorer:
+        choices = os.path.join(alerts_path, "_models")
+        noted = read_slot(spark, choices, batch_id)
+        if noted is not None:
+            number = noted.first()["model"]
+        else:
+            newest = newest_version(spark, self.store)
+            number = newest.number if newest else None
+            write_slot(spark.createDataFrame([(number,)], "model bigint"), choices, batch_id)
+        if self._loaded is None or self._loaded[0] != number:
+            self._loaded = number, model_scorer(load_model(self.store, number), self.medium, self.high, number)
+        return self._loaded[1]
+
+
 class AlertBatchSink:
     """``foreachBatch`` function appending one micro-batch of alerts."""
 
-    def __init__(self, paths: StreamPaths, scorer: Scorer):
+    def __init__(self, paths: StreamPaths, scorer: Scorer | NewestModelScorer):
         self.paths = paths
         self.scorer = scorer
 
@@ -132,23 +167,26 @@ class AlertBatchSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        scorer = self.scorer.for_batch(spark, self.paths.alerts, batch_id)
         # Decoded once and kept for both outputs; a micro-batch is bounded by
         # the trigger's file or offset limit.
-        decoded = self.scorer.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        alerts, rejects = self.scorer.score(decoded)
-        before = rows_before(spark, self.paths.alerts, batch_id)
-        rows = alerts.count()
-        self._append(alerts, batch_id, before + 1)
-        write_batch(rejects, self.paths.quarantine, batch_id)
-        record_batch(spark, self.paths.alerts, batch_id, rows, before)
-        decoded.unpersist()
+        decoded = scorer.decode(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            alerts, rejects = scorer.score(decoded)
+            before = rows_before(spark, self.paths.alerts, batch_id)
+            rows = alerts.count()
+            self._append(alerts, batch_id, before + 1)
+            write_batch(rejects, self.paths.quarantine, batch_id)
+            record_batch(spark, self.paths.alerts, batch_id, rows, before)
+        finally:
+            decoded.unpersist()
 
 
 def start_scoring_stream(
     spark: SparkSession,
     topic: Topic,
     paths: StreamPaths,
-    scorer: Scorer,
+    scorer: Scorer | NewestModelScorer,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start scoring ``topic`` from its earliest message into ``paths``.
@@ -170,7 +208,7 @@ REJECT_SCHEMA = "msg_partition int, msg_offset bigint, msg_value binary, reason
 ALERT_SCHEMA = (
     "alert_id bigint, msg_partition int, msg_offset bigint, txn_id bigint, time_s double, "
     "amount double, label int, prediction int, score double, risk_level string, "
-    "alert_ts timestamp_ntz, batch_id bigint"
+    "alert_ts timestamp_ntz, model bigint, batch_id bigint"
 )
 
 
@@ -183,7 +221,9 @@ def read_stream_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def read_stream_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Alerts written so far by a scoring stream (empty and typed before the first batch)."""
-    if not path_exists(spark, paths.alerts):
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    # An explicit schema: a table whose batches accepted nothing has no files.
-    return spark.read.schema(ALERT_SCHEMA).parquet(paths.alerts)
+    return read_batches(spark, paths.alerts, ALERT_SCHEMA)
+
+
+def compact_stream_alerts(spark: SparkSession, paths: StreamPaths, through: int | None = None) -> int:
+    """Gather the alerts of finished micro-batches in few files, also while the stream runs."""
+    return compact_batches(spark, paths.alerts, ALERT_SCHEMA, ["alert_id"], through=through)

@@ -3,6 +3,8 @@
 import os
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from riskflow.operators import monitor
 from riskflow.plans import monitoring
 from riskflow.sources.tables import ALERT_LOG, read_table
@@ -55,14 +57,15 @@ def test_missing_log_gives_empty_views_and_zero_counts(spark, workdir):
     assert latest.schema == ALERT_LOG
 
 
-def test_top_k_merges_one_result_for_each_core(spark, data_root):
+def test_newest_alerts_are_merged_in_stages(spark, data_root):
     log = read_table(spark, os.path.join(data_root, "sf0.1"), "alert_log")
-    spread = log.repartition(200)
-    latest = monitor.latest_alerts(spread, 5000)
     ordered = sorted(log.select("alert_ts", "alert_id").collect(), reverse=True)
-    assert [r.alert_id for r in latest.collect()] == [r.alert_id for r in ordered[:5000]]
-    plan = latest._jdf.queryExecution().optimizedPlan().toString()
-    assert f"Repartition {spark.sparkContext.defaultParallelism}, false" in plan
+    for tasks, stages in ((16, 0), (17, 1), (300, 2)):
+        latest = monitor.latest_alerts(log.repartition(tasks), 700)
+        assert [r.alert_id for r in latest.collect()] == [r.alert_id for r in ordered[:700]]
+        assert latest._jdf.queryExecution().optimizedPlan().toString().count("__place") >= stages
+    few = monitor.newest_in_stages(log.repartition(40).withColumn("task", F.spark_partition_id()), 5, 40)
+    assert few.count() == 5
 
 
 def test_a_producer_retry_is_no_replay(spark):

@@ -129,7 +129,7 @@ def test_running_totals_and_tiers_resume(spark, data_root, workdir):
     assert totals.processed + totals.rejected == msgs.count()
     decoded = with_decoded(msgs, fields=RULE_FIELDS)
     assert totals.rejected == decoded.where("reason IS NOT NULL").count()
-    tiers = {r.risk_level: r.alerts for r in counts.current_totals(spark, tiers_out, "risk_level string, alerts bigint").collect()}
+    tiers = {r.risk_level: r.alerts for r in counts.current_totals(spark, tiers_out, "risk_level string, alerts bigint", ["risk_level"]).collect()}
     assert sum(tiers.values()) == totals.processed
     expected = {r.risk_level: r["count"] for r in _batch_rule_alerts(msgs).groupBy("risk_level").count().collect()}
     assert tiers == expected
