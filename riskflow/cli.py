@@ -39,6 +39,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fit_forest": training.fit_forest_job,
     "tune_forest": training.tune_forest_job,
     "feature_drift": drift.feature_drift_job,
+    "retrain_on_live_traffic": training.retrain_on_live_traffic_job,
+    "explain_high_risk_messages": training.explain_high_risk_messages_job,
+    "generate_transactions_csv": imports.generate_transactions_csv_job,
     "batch_model_scoring": training.batch_model_scoring_job,
     "batch_rule_scoring": transactions.batch_rule_scoring_job,
     "class_counts": transactions.class_counts_job,
@@ -55,6 +58,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sequence_messages": messages.sequence_messages_job,
     "replay_transactions": messages.replay_transactions_job,
     "reconcile_alerts_with_topic": messages.reconcile_alerts_with_topic_job,
+    "repair_live_alerts": messages.repair_live_alerts_job,
+    "gateway_burst_features": messages.gateway_burst_features_job,
     "gateway_message_stats": messages.gateway_message_stats_job,
     "producer_retries": messages.producer_retries_job,
     "confusion_by_model": evaluation.confusion_by_model_job,
@@ -64,6 +69,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "weighted_f1_by_model": evaluation.weighted_f1_by_model_job,
     "roc_auc_by_model": evaluation.roc_auc_by_model_job,
     "roc_auc_binned": evaluation.roc_auc_binned_job,
+    "calibrate_model_scores": evaluation.calibrate_model_scores_job,
     "precision_recall_by_threshold": evaluation.precision_recall_by_threshold_job,
     "evaluation_report_by_model": evaluation.evaluation_report_by_model_job,
     "tier_model_scores": evaluation.tier_model_scores_job,

@@ -114,7 +114,7 @@ def scored(df: DataFrame, label: str, score: str) -> DataFrame:
     return labelled(df, label).where(s.isNotNull() & ~F.isnan(s))
 
 
-def _per_score(df: DataFrame, keys: Sequence[str], label: str, score: str) -> DataFrame:
+def per_score(df: DataFrame, keys: Sequence[str], label: str, score: str) -> DataFrame:
     """Positives and negatives (``pos``, ``neg``) of each distinct score."""
     return (
         scored(df, label, score)
@@ -168,7 +168,7 @@ def by_threshold(df: DataFrame, group_by: Sequence[str], label: str = "label", s
     ``flagged`` rows score at least ``threshold``, ``caught`` are the positives
     among them; ``recall`` is null in a group without positives.
     """
-    rows = _with_totals(_with_lower(_per_score(df, group_by, label, score), group_by), group_by)
+    rows = _with_totals(_with_lower(per_score(df, group_by, label, score), group_by), group_by)
     caught = F.col("all_pos") - F.col("pos_below")
     flagged = caught + F.col("all_neg") - F.col("below")
     return rows.select(
@@ -188,7 +188,7 @@ def distribution_gap(df: DataFrame, group_by: Sequence[str], side: str, value: s
     with ``side`` 1 and 0, which ``ones`` and ``zeros`` count; null when a side
     has none.
     """
-    rows = _with_totals(_with_lower(_per_score(df, group_by, side, value), group_by), group_by)
+    rows = _with_totals(_with_lower(per_score(df, group_by, side, value), group_by), group_by)
     ones = F.try_divide(F.col("pos_below") + F.col("pos"), F.col("all_pos"))
     zeros = F.try_divide(F.col("below") + F.col("neg"), F.col("all_neg"))
     return rows.groupBy(*group_by).agg(
@@ -196,6 +196,19 @@ def distribution_gap(df: DataFrame, group_by: Sequence[str], side: str, value: s
     )
 
 
+def exact_medians(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """``median`` of each group's values, the mean of the middle two if their number is even.
+
+    The values are ranked by all tasks together; null and NaN do not count.
+    """
+    rows = per_score(df.withColumn("__side", F.lit(0)), group_by, "__side", value)
+    rows = _with_totals(_with_lower(rows, group_by), group_by)
+    holds = lambda place: (F.col("below") <= place) & (place < F.col("below") + F.col("neg"))
+    low, high = F.floor((F.col("all_neg") - 1) / 2), F.floor(F.col("all_neg") / 2)
+    middle = [F.max(F.when(holds(place), F.col("__score"))) for place in (low, high)]
+    return rows.groupBy(*group_by).agg(((middle[0] + middle[1]) / 2).alias("median"))
+
+
 def _area(lower: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``roc_auc`` of each group from rows with ``pos``, ``neg`` and ``below``, in exact decimals."""
     twice = F.col("pos").cast(_EXACT) * (2 * F.col("below") + F.col("neg")).cast(_EXACT)
@@ -216,7 +229,7 @@ def roc_auc(
     The sums per score are written to ``folder`` (default: a new folder under
     the checkpoint root).
     """
-    return _area(_with_lower(_per_score(df, group_by, label, score), group_by, folder), group_by)
+    return _area(_with_lower(per_score(df, group_by, label, score), group_by, folder), group_by)
 
 
 def roc_auc_binned(
@@ -238,7 +251,7 @@ def roc_auc_binned(
         raise ValueError("num_bins must be at least 2")
     keys = list(group_by) or ["__all"]
     rows = df if group_by else df.withColumn("__all", F.lit(0))
-    lower = _with_lower(_per_score(rows, keys, label, score), keys)
+    lower = _with_lower(per_score(rows, keys, label, score), keys)
     sizes = lower.groupBy(*keys).agg((F.max("rank") + 1).alias("__distinct"), F.sum("neg").alias("__q"))
     # One row for each group.
     sized = lower.join(F.broadcast(sizes), keys)

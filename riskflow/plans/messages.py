@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.random import DEFAULT_SEED
 from riskflow.columns import MESSAGE_ID
 from riskflow.functions.codec import RULE_FIELDS
-from riskflow.operators.messages import REASON, decode_messages, encode_messages, malformed_messages, with_decoded
+from riskflow.operators.messages import REASON, accepted, decode_messages, encode_messages, malformed_messages, with_decoded
 from riskflow.operators.groups import join_to_groups
 from riskflow.operators.ordering import global_sequence, seeded_shuffle
+from riskflow.operators.scoring import score_with_rule
 from riskflow.plans.transactions import transactions
-from riskflow.session import run_folder
+from riskflow.session import run_folder, scratch_folder
 from riskflow.sources.tables import read_table
 from riskflow.sources.topic import Topic, publish
 
@@ -106,6 +107,104 @@ def reconcile_alerts_with_topic_job(spark: SparkSession, tables_dir: str) -> Dat
     return reconcile_alerts(messages(spark, tables_dir), read_table(spark, tables_dir, "topic_alerts"))
 
 
+def repair_alerts(msgs: DataFrame, alerts: DataFrame, quarantine_path: str) -> DataFrame:
+    """The stream scorer's alerts with exactly one for each accepted message.
+
+    Of a message's alerts the one with the smallest ``alert_id`` is ``kept``; a message
+    without one gets it ``added``, numbered after the largest id in arrival order.
+    Alerts without a message in the topic stay ``unchecked``.  The alerts taken out, further
+    ones of an accepted message (``repeated``) and all of a rejected one
+    (``unexpected``), go to ``quarantine_path`` with their ``finding``.
+    """
+    spark = msgs.sparkSession
+    decoded = with_decoded(msgs, fields=RULE_FIELDS).select(*MESSAGE_ID, "msg_ts", REASON, "time_s", "amount", "label")
+    scored = F.struct("prediction", "score", "risk_level")
+    nothing = {"alert_id": "bigint", "usable": "boolean", "msg_ts": "timestamp", "scored": "struct<prediction:int,score:double,risk_level:string>"}
+    absent = lambda name: F.lit(None).cast(nothing[name]).alias(name)
+    sent = score_with_rule(decoded).select(*MESSAGE_ID, absent("alert_id"), F.col(REASON).isNull().alias("usable"), "msg_ts", scored.alias("scored"))
+    traced = F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    raised = alerts.where(traced).select(*MESSAGE_ID, "alert_id", absent("usable"), absent("msg_ts"), absent("scored"))
+    both = sent.unionByName(raised).groupBy(*MESSAGE_ID).agg(
+        F.min("alert_id").alias("first"),
+        F.count("alert_id").alias("alerts"),
+        *[F.max(c).alias(c) for c in ("usable", "msg_ts", "scored")],
+    )
+    folder = scratch_folder(spark, "message-alerts")
+    both.write.parquet(folder)
+    both = spark.read.parquet(folder)
+    judged = join_to_groups(alerts.where(traced), both.where("alerts > 0"), MESSAGE_ID, "alerts", ["alert_id"])
+    finding = F.when(F.col("usable") & (F.col("alert_id") != F.col("first")), "repeated").when(~F.col("usable"), "unexpected")
+    judged = judged.withColumn("finding", finding)
+    judged.where("finding is not null").select(*alerts.columns, "finding").write.mode("overwrite").parquet(quarantine_path)
+    columns = ["alert_id", *MESSAGE_ID, "action", "scored.*"]
+    known = F.when(F.col("usable").isNull(), "unchecked").otherwise("kept")
+    stay = judged.where("finding is null").withColumn("action", known).select(*columns)
+    loose = alerts.where(~traced).withColumns({"action": F.lit("unchecked"), "scored": absent("scored")}).select(*columns)
+    last = alerts.agg(F.coalesce(F.max("alert_id"), F.lit(0))).first()[0]
+    lost = both.where("usable and alerts = 0").withColumn("action", F.lit("added"))
+    added = global_sequence(lost, ["msg_ts", *MESSAGE_ID], name="alert_id", start=last + 1)
+    return stay.unionByName(loose).unionByName(added.select(*columns))
+
+
+def repair_live_alerts_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
+    """The live alerts after crashes and restarts, brought back to one for each scorable message."""
+    folder = output_folder or run_folder(spark, "repair_live_alerts")
+    alerts = read_table(spark, tables_dir, "topic_alerts")
+    return repair_alerts(messages(spark, tables_dir), alerts, os.path.join(folder, "removed"))
+
+
+BURST_SECONDS = 3600
+
+
+def gateway_bursts(msgs: DataFrame, seconds: int = BURST_SECONDS) -> DataFrame:
+    """What each decoded message's gateway sent in the ``seconds`` before it.
+
+    ``earlier`` counts transactions, ``same_amount`` those of the same amount; one sent
+    again counts once, and not at all if it is the message itself.  Both are null for
+    an unkeyed message, and ``same_amount`` for one without a finite amount.
+
+    A gateway's traffic is cut into periods of ``seconds``, each seen together with
+    the one before, so a busy gateway spreads over many tasks.  A transaction enters
+    a count with its first message and leaves it with its last, which makes every
+    count a difference of two running sums.
+    """
+    span = seconds * 1_000_000
+    payload = F.sha2("msg_value", 256).alias("payload")
+    decoded = with_decoded(msgs).select(*MESSAGE_ID, "msg_key", F.unix_micros("msg_ts").alias("at"), "amount", payload, REASON)
+    decoded = accepted(decoded)
+    keyed = decoded.where("msg_key is not null").withColumn("own", F.floor(F.col("at") / span))
+    seen = keyed.withColumn("period", F.explode(F.array("own", F.col("own") + 1))).repartition("msg_key", "period")
+    group = ["msg_key", "period"]
+    same = Window.partitionBy(*group, "payload").orderBy("at", *MESSAGE_ID)
+    before = Window.partitionBy(*group, "payload").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    within = lambda gap: (F.coalesce(gap, F.lit(span + 1)) <= span).cast("int")
+    seen = seen.select(
+        "*",
+        (1 - within(F.col("at") - F.lag("at").over(same))).alias("enters"),
+        (1 - within(F.lead("at").over(same) - F.col("at"))).alias("leaves"),
+        within(F.col("at") - F.max("at").over(before)).alias("itself"),
+        # Equal amounts share a partition; 0.0 and -0.0 are equal.
+        (F.col("amount") + 0.0).alias("value"),
+    )
+
+    def count(*keys: str) -> Column:
+        order = Window.partitionBy(*keys).orderBy("at")
+        entered = F.sum("enters").over(order.rangeBetween(Window.unboundedPreceding, -1))
+        left = F.sum("leaves").over(order.rangeBetween(Window.unboundedPreceding, -span - 1))
+        return (F.coalesce(entered, F.lit(0)) - F.coalesce(left, F.lit(0)) - F.col("itself")).cast("bigint")
+
+    counted = seen.withColumn("earlier", count(*group)).withColumn("same_amount", count(*group, "value")).where("period = own")
+    finite = F.abs("amount") < float("inf")
+    columns = [*MESSAGE_ID, "msg_key"]
+    unkeyed = decoded.where("msg_key is null").select(*columns, *[F.lit(None).cast("bigint").alias(c) for c in ("earlier", "same_amount")])
+    return counted.select(*columns, "earlier", F.when(finite, F.col("same_amount")).alias("same_amount")).unionByName(unkeyed)
+
+
+def gateway_burst_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each live transaction's gateway sent in the hour before, a sign of card testing."""
+    return gateway_bursts(messages(spark, tables_dir))
+
+
 # DuckDB twin over a view named txn_messages.
 SEQUENCE_MESSAGES_SQL = """
 SELECT msg_partition, msg_offset,

@@ -26,16 +26,19 @@ import hashlib
 import logging
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskflow.columns import FEATURES, FOREST, LOGISTIC
+from riskflow.columns import FEATURES, FOREST, LOGISTIC, MESSAGE_ID
 from riskflow.functions.random import DEFAULT_SEED, uniform
 from riskflow.functions.rules import positive_prediction
 from riskflow.operators import metrics, sampling, validation
+from riskflow.operators.messages import decode_messages
 from riskflow.operators.models import (
     classifiers,
     fit_pipeline,
@@ -46,6 +49,7 @@ from riskflow.operators.models import (
     save_model,
 )
 from riskflow.operators.scoring import probability_of_fraud, score_with_model
+from riskflow.plans.messages import producer_retries
 from riskflow.session import checkpoint_root, run_folder, scratch_folder
 from riskflow.sources.files import read_metrics_report, write_metrics_report
 from riskflow.sources.tables import METRICS_REPORT, read_table
@@ -82,6 +86,10 @@ class TrainingOutput:
     def tuning(self) -> str:
         return os.path.join(self.folder, "tuning")
 
+    @property
+    def tuned_test(self) -> str:
+        return os.path.join(self.folder, "tuned_test")
+
     @property
     def class_counts(self) -> str:
         return os.path.join(self.folder, "class_counts")
@@ -220,32 +228,48 @@ def fit_forest_job(spark: SparkSession, tables_dir: str, output_folder: str | No
 
 
 def tune_forest(
-    train: DataFrame, tree_counts: Sequence[int] = (20, 50), depths: Sequence[int] = (5, 10), folds: int = 3, seed: int = DEFAULT_SEED
+    train: DataFrame,
+    tree_counts: Sequence[int] = (20, 50),
+    depths: Sequence[int] = (5, 10),
+    folds: int = 3,
+    seed: int = DEFAULT_SEED,
+    side_by_side: int = 4,
 ) -> DataFrame:
     """Cross-validated ROC AUC of each forest size and depth; ``chosen`` marks the best.
 
     All combinations share the same folds, drawn by ``txn_id``.  A fold does not
     count when its rows, or the others, are all of one class.  Ties go to fewer
-    trees, then to less depth.
+    trees, then to less depth.  ``side_by_side`` forests are fitted at once.
     """
     spark = train.sparkSession
-    rows = train.withColumn("fold", F.floor(uniform("txn_id", "fold", seed) * folds).cast("int"))
+    stored = scratch_folder(spark, "folds")
+    train.withColumn("fold", F.floor(uniform("txn_id", "fold", seed) * folds).cast("int")).write.parquet(stored)
+    rows = spark.read.parquet(stored)
     # At most one row for each fold and class.
     sizes = {(r.fold, r.label): r["count"] for r in rows.groupBy("fold", "label").count().collect()}
     both = lambda chosen: all(any((fold, label) in sizes for fold in chosen) for label in (0, 1))
     usable = [fold for fold in range(folds) if both([fold]) and both(set(range(folds)) - {fold})]
     grid = [(trees, depth) for trees in sorted(tree_counts) for depth in sorted(depths)]
     folder = scratch_folder(spark, "tuning")
-    for trees, depth in grid:
-        for fold in usable:
-            model = fit_pipeline(rows.where(F.col("fold") != fold), random_forest("label", num_trees=trees, max_depth=depth))
-            scored = test_predictions(model, rows.where(F.col("fold") == fold))
-            tagged = scored.select("label", "score", F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(fold).alias("fold"))
-            tagged.write.mode("append").parquet(folder)
+
+    def fit_and_test(task: tuple[int, int, int]) -> str:
+        trees, depth, fold = task
+        model = fit_pipeline(rows.where(F.col("fold") != fold), random_forest("label", num_trees=trees, max_depth=depth))
+        scored = test_predictions(model, rows.where(F.col("fold") == fold))
+        tagged = scored.select("label", "score", F.lit(trees).alias("num_trees"), F.lit(depth).alias("max_depth"), F.lit(fold).alias("fold"))
+        # Jobs that run at once must not write to one folder.
+        path = os.path.join(folder, f"{trees}-{depth}-{fold}")
+        tagged.write.parquet(path)
+        return path
+
+    # The fits do not depend on each other; the largest ones start first.
+    tasks = [(trees, depth, fold) for trees, depth in reversed(grid) for fold in usable]
+    with ThreadPoolExecutor(side_by_side) as pool:
+        tested = list(pool.map(inheritable_thread_target(spark)(fit_and_test), tasks))
     combinations = spark.createDataFrame(grid, "num_trees int, max_depth int")
     key = ["num_trees", "max_depth"]
     if usable:
-        per_fold = metrics.roc_auc(spark.read.parquet(folder), [*key, "fold"])
+        per_fold = metrics.roc_auc(spark.read.parquet(*tested), [*key, "fold"])
         combinations = combinations.join(per_fold.groupBy(*key).agg(F.avg("roc_auc").alias("roc_auc")), key, "left")
     else:
         combinations = combinations.withColumn("roc_auc", F.lit(None).cast("double"))
@@ -255,7 +279,7 @@ def tune_forest(
 
 
 def tune_forest_job(spark: SparkSession, tables_dir: str, output_folder: str | None = None) -> DataFrame:
-    """Choose the forest's size and depth by cross-validation, then fit, test and save that forest."""
+    """Choose the forest's size and depth by cross-validation, then fit, test and publish that forest."""
     out = TrainingOutput(output_folder or run_folder(spark, "tune_forest"))
     prepared = prepare_training_rows(spark, read_table(spark, tables_dir, "card_txns"), out)
     train = prepared.where(F.col("split") == "train")
@@ -264,11 +288,109 @@ def tune_forest_job(spark: SparkSession, tables_dir: str, output_folder: str | N
     best = result.where("chosen").first()
     model = fit_pipeline(train, random_forest("label", num_trees=best.num_trees, max_depth=best.max_depth))
     save_model(model, out.model(FOREST))
-    tested = test_predictions(model, prepared.where(F.col("split") == "test"))
-    log.info("ROC AUC of the chosen forest on the test part: %s", metrics.roc_auc(tested).first().roc_auc)
+    save_model(model, live_forest_path(spark, tables_dir))
+    tested = metrics.roc_auc(test_predictions(model, prepared.where(F.col("split") == "test")))
+    tested.select(F.lit(best.num_trees).alias("num_trees"), F.lit(best.max_depth).alias("max_depth"), "roc_auc").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(out.tuned_test)
     return result
 
 
+LIVE_TEST_FROM = "2026-03-09 00:00:00"
+
+
+def live_forest_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where tuning and retraining publish the forest for live scoring.
+
+    A stream that scores with it (``model_path``) takes up each new version.
+    """
+    return os.path.join(os.path.dirname(stored_forest_path(spark, tables_dir)), "live_forest")
+
+
+def labelled_traffic(messages: DataFrame) -> DataFrame:
+    """Transactions of the topic that a model can learn from: finite features, label 0
+    or 1, and each retried message once.  ``txn_id`` is text, the message's position."""
+    decoded = decode_messages(messages, [*MESSAGE_ID, "msg_ts"]).where(validation.unfit_reason(FEATURES).isNull())
+    first = decoded.join(producer_retries(messages).select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
+    return first.select(F.concat_ws(":", *MESSAGE_ID).alias("txn_id"), "msg_ts", *FEATURES, "label")
+
+
+def retrain_on_live_traffic(
+    current: PipelineModel, txns: DataFrame, messages: DataFrame, test_from: str, store: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Compare ``current`` with a forest that has also learnt from live traffic.
+
+    Both are tested on the traffic from ``test_from`` (UTC) on; the other forest learns from
+    all fit rows of ``txns`` and all earlier traffic, balanced.  If its ROC AUC is
+    higher, it is saved in ``store``.  Returns one row for each of the two.
+    """
+    spark = txns.sparkSession
+    folder = scratch_folder(spark, "live-traffic")
+    is_test = F.col("msg_ts") >= F.to_timestamp(F.lit(test_from + "+00:00"))
+    labelled_traffic(messages).withColumn("is_test", is_test).write.parquet(folder)
+    live = spark.read.parquet(folder)
+    fit, _ = validation.split_fit_rows(sampling.cast_label(txns))
+    columns = ["txn_id", *FEATURES, "label"]
+    rows = fit.withColumn("txn_id", F.col("txn_id").cast("string")).select(*columns).unionByName(live.where("not is_test").select(*columns))
+    balanced = scratch_folder(spark, "retraining-rows")
+    sampling.undersample(rows, "label", "txn_id", seed).write.parquet(balanced)
+    retrained = fit_pipeline(spark.read.parquet(balanced), random_forest("label"))
+
+    test, tested = live.where("is_test"), scratch_folder(spark, "retraining-test")
+    scored = [test_predictions(m, test).withColumn("model", F.lit(name)) for name, m in (("current", current), ("retrained", retrained))]
+    scored[0].unionByName(scored[1]).write.parquet(tested)
+    auc = {r.model: r.roc_auc for r in metrics.roc_auc(spark.read.parquet(tested), ["model"]).collect()}
+    counts = sampling.collect_class_counts(test, "label")
+    better = None not in (auc.get("current"), auc.get("retrained")) and auc["retrained"] > auc["current"]
+    if better:
+        save_model(retrained, store)
+    result = [(name, counts.fraud, counts.valid, auc.get(name), (name == "retrained") == better) for name in ("current", "retrained")]
+    return spark.createDataFrame(result, "model string, fraud bigint, valid bigint, roc_auc double, published boolean")
+
+
+def retrain_on_live_traffic_job(spark: SparkSession, tables_dir: str, test_from: str = LIVE_TEST_FROM) -> DataFrame:
+    """Retrain the forest on history and live traffic; publish it for live scoring if it is the better one."""
+    current, store = stored_or_trained_forest(spark, tables_dir), live_forest_path(spark, tables_dir)
+    if newest_version(spark, store) is None:
+        save_model(current, store)
+    tables = [read_table(spark, tables_dir, name) for name in ("card_txns", "txn_messages")]
+    return retrain_on_live_traffic(current, *tables, test_from, store)
+
+
+def explain_scores(model: PipelineModel, rows: DataFrame, usual: dict[str, float], id_columns: Sequence[str], k: int = 3) -> DataFrame:
+    """The ``k`` features that raise each row's fraud score most.
+
+    ``effect`` is what the score (``score``, P(fraud)) loses when only this ``feature`` has its
+    ``usual`` value.  Ties go to the feature that comes first in model order.
+    """
+    names = F.array(*[F.lit(f) for f in FEATURES])
+    variants = rows.select(*id_columns, "score", *FEATURES, F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1))).alias("changed"))
+    replaced = {f: F.when(F.col("changed") == i, F.lit(usual[f])).otherwise(F.col(f)) for i, f in enumerate(FEATURES)}
+    without = model.transform(variants.withColumns(replaced)).withColumn("effect", F.col("score") - probability_of_fraud("probability"))
+    order = Window.partitionBy(*id_columns).orderBy(F.desc("effect"), "changed")
+    ranked = without.select(*id_columns, "score", "changed", "effect").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(*id_columns, "rank", "score", names[F.col("changed")].alias("feature"), "effect")
+
+
+def usual_values(txns: DataFrame) -> dict[str, float]:
+    """The median of each feature among fit valid transactions."""
+    fit, _ = validation.split_fit_rows(sampling.cast_label(txns))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])
+    medians = metrics.exact_medians(fit.where("label = 0").select(F.inline(pairs)), ["feature"], "value")
+    return {r.feature: r["median"] for r in medians.collect()}
+
+
+def explain_high_risk_messages_job(spark: SparkSession, tables_dir: str, high: float = 0.8) -> DataFrame:
+    """Why the forest calls live transactions high risk: the three features that raise each score most."""
+    model = stored_or_trained_forest(spark, tables_dir)
+    live = validation.finite_features(decode_messages(read_table(spark, tables_dir, "txn_messages")))
+    scored = score_with_model(model, live, high=high).where(F.col("score") >= high)
+    folder = scratch_folder(spark, "high-risk")
+    scored.select(*MESSAGE_ID, "score", *FEATURES).write.parquet(folder)
+    usual = usual_values(read_table(spark, tables_dir, "card_txns"))
+    return explain_scores(model, spark.read.parquet(folder), usual, MESSAGE_ID)
+
+
 def score_table_with_model(model: PipelineModel, txns: DataFrame, medium: float = 0.5, high: float = 0.8) -> DataFrame:
     """Score every row with usable features: txn_id, score, prediction, risk_level.
 

@@ -8,9 +8,9 @@ and the seed, never on the partitioning.
 * ``time_s``: whole seconds, uniform in [0, 172800), unsorted;
 * ``v1``..``v28``: standard normal (Box-Muller);
 * ``amount``: log-normal with mu = 2 and sigma = 1.5;
-* exactly ``int(n * fraud_ratio)`` rows have label 1.  Row ``i`` is fraud
-  when ``(a * i + seed) mod n < k`` for a multiplier ``a`` coprime to ``n``:
-  that map permutes 0..n-1, so exactly ``k`` rows qualify, with no shuffle;
+* exactly ``frauds`` rows, by default ``int(n * fraud_ratio)``, have label 1: those
+  with the smallest hashes.  One count of rows for each of a million hash ranges
+  finds the range that holds the largest of them;
 * fraud rows are shifted: v1 - 5, v2 + 4, v3 - 6, amount + U(100, 1000).
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.columns import V_COLUMNS
@@ -42,11 +42,22 @@ def _normal(row: Column, salt: str, seed: int) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 
-def _coprime_multiplier(n: int) -> int:
-    a = 1_000_003
-    while math.gcd(a, n) != 1:
-        a += 2
-    return a
+_RANGE_BITS = 20
+
+
+def _fraud(rows: DataFrame, k: int, seed: int) -> Column:
+    """Whether a row is one of the ``k`` with the smallest hashes."""
+    draw = F.xxhash64("id", F.lit("fraud"), F.lit(seed))
+    part = F.shiftrightunsigned(draw, 64 - _RANGE_BITS)
+    if k == 0:
+        return F.lit(False)
+    sizes = rows.groupBy(part.alias("part")).count()
+    upto = sizes.select("part", "count", F.sum("count").over(Window.orderBy("part")).alias("upto"))
+    last = upto.where(F.col("upto") >= k).orderBy("part").first()
+    inside = rows.where(part == last.part).select("id", draw.alias("draw")).orderBy("draw", "id")
+    edge = inside.limit(k - last.upto + last["count"]).orderBy(F.desc("draw"), F.desc("id")).first()
+    upto_edge = (draw < edge.draw) | ((draw == edge.draw) & (F.col("id") <= edge.id))
+    return (part < last.part) | ((part == last.part) & upto_edge)
 
 
 def generate_transactions(
@@ -55,15 +66,15 @@ def generate_transactions(
     fraud_ratio: float = 0.02,
     seed: int = DEFAULT_SEED,
     num_partitions: int | None = None,
+    frauds: int | None = None,
 ) -> DataFrame:
     """``n`` labelled transactions with the ``card_txns`` columns."""
     if n <= 0:
         raise ValueError("n must be positive")
-    k = int(n * fraud_ratio)
-    a = _coprime_multiplier(n)
+    k = int(n * fraud_ratio) if frauds is None else frauds
     rows = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
     i = F.col("id")
-    fraud = F.pmod(i * F.lit(a) + F.lit(seed), F.lit(n)) < F.lit(k)
+    fraud = _fraud(rows, k, seed)
     shift = dict(FRAUD_SHIFTS)
     features = {
         c: _normal(i, c, seed) + F.when(fraud, F.lit(shift.get(c, 0.0))).otherwise(F.lit(0.0))
