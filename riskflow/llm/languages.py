@@ -39,31 +39,43 @@ def trigram_cells(texts: pa.Array, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed byte trigrams of each text and where each text's begin.
 
     A-Z is folded, runs of other signs count as one gap, and every text starts
-    and ends with a gap.
+    and ends with a gap.  No trigram reaches into another text.
     """
     data, at = text_bytes(texts, lower=True)
     letter = _IS_LETTER[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[at] = True
-    keep = letter | np.concatenate([[True], letter[:-1]])[: len(data)] | edge[:-1]
-    codes = np.where(letter, data, 32)[keep].astype(np.uint64)
+    follows = np.concatenate([[False], letter[:-1]])[: len(data)]
+    follows[at[:-1][at[:-1] < len(data)]] = False
+    keep = letter | follows
     first = np.concatenate([[0], np.cumsum(keep)])[at]
-    if len(codes) < 3:
-        return np.zeros(0, np.int64), np.zeros(len(at), np.int64)
-    grams = codes[:-2] << np.uint64(16) | codes[1:-1] << np.uint64(8) | codes[2:]
-    return (mix(grams) & np.uint64(cells - 1)).astype(np.int64), np.minimum(first, len(grams))
+    # One more gap on each side of a text, so that it has a trigram for each sign kept.
+    codes = np.full(first[-1] + 2 * len(texts), 32, np.uint64)
+    row = np.repeat(np.arange(len(texts)), np.diff(first))
+    place = np.arange(first[-1]) + 2 * row
+    codes[place + 1] = np.where(letter, data, 32)[keep]
+    grams = codes[place] << np.uint64(16) | codes[place + 1] << np.uint64(8) | codes[place + 2]
+    return (mix(grams) & np.uint64(cells - 1)).astype(np.int64), first
 
 
-def codewords(count: int, bits: int, seed: int = 7) -> np.ndarray:
-    """Random codewords, far apart, in which every bit splits the languages."""
-    rng, best, apart = np.random.default_rng(seed), None, -1
-    for _ in range(200):
-        codes = rng.choice([-1, 1], (count, bits))
-        split = np.abs(codes.sum(axis=0)) < count if count > 1 else np.ones(bits, bool)
-        far = min(((codes[i] != codes[j]) & split).sum() for i in range(count) for j in range(i)) if count > 1 else 0
-        if far > apart:
-            best, apart = np.where(split, codes, 0), far
-    return best
+def codewords(count: int, least_bits: int = 12, seed: int = 7) -> np.ndarray:
+    """Random codewords in which every bit splits the languages, as far apart as found.
+
+    Any two differ in three bits at least, so one wrong bit changes no answer; many
+    languages get longer codewords than ``least_bits``.
+    """
+    if count < 2:
+        return np.ones((count, least_bits))
+    rng, bits = np.random.default_rng(seed), least_bits
+    while True:
+        best, apart = None, -1
+        for _ in range(200 if count < 50 else 5):
+            codes = rng.choice([-1.0, 1.0], (count, bits))
+            codes[:, np.abs(codes.sum(axis=0)) == count] = 0
+            differ = ((codes != 0).sum(axis=1)[0] - codes @ codes.T) / 2 + bits * np.eye(count)
+            if differ.min() > apart:
+                best, apart = codes, differ.min()
+        if apart >= 3:
+            return best
+        bits += 4
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", bits: int = 12, cells: int = 1 << 16) -> LanguageModel:
@@ -77,7 +89,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         for batch in slices(batches, "text"):
             grams, first = trigram_cells(batch.column("text"), cells)
             langs, which = np.unique(np.array(batch.column("lang").to_pylist(), object).astype(str), return_inverse=True)
-            owner = np.repeat(which, np.diff(np.append(first[:-1], len(grams))))
+            owner = np.repeat(which, np.diff(first))
             for i, lang in enumerate(langs):
                 totals[lang] = totals.get(lang, 0) + np.bincount(grams[owner == i], minlength=cells)
         for lang, total in totals.items():
@@ -115,12 +127,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         names, codes, weights = shared.value
         for batch in slices(batches, text_col, 1 << 20):
             grams, first = trigram_cells(batch.column(text_col), weights.shape[1])
-            n = np.diff(np.append(first[:-1], len(grams)))
+            n = np.diff(first)
             margins = np.zeros((batch.num_rows, codes.shape[1]))
             full = np.flatnonzero(n)
             if len(full) and len(names):
                 for bit, weight in enumerate(weights):
-                    margins[full, bit] = np.add.reduceat(weight[grams], first[full]) / n[full]
+                    margins[full, bit] = np.add.reduceat(weight[grams], first[full], dtype=np.float64) / n[full]
             # Logistic loss of each codeword; the scale makes a typical sentence decisive.
             with np.errstate(over="ignore"):
                 loss = np.logaddexp(0, -20 * margins[:, None, :] * codes[None]).sum(axis=2)

@@ -1,7 +1,11 @@
 """Benchmark items that stand in documents, also edited or paraphrased.
 
-Seeds: all n-grams of an item's words, so that an edited copy is met through
-whichever of them it still holds.  Where seeds occur, the words around them form
+Seeds: the rare n-grams of an item's words, so that an edited copy is met through
+whichever of them it still holds.  An n-gram is common if it stands in many different
+surroundings, more than 100 and more than 8 times as many as half of the item's
+n-grams.  Copies of a text share their surroundings, so they do not make its n-grams
+common, but a phrase of many documents, such as "which of the following", is.
+Where seeds occur, the words around them form
 a region, and regions meet items through the seeds they share.  Items are sorted
 into classes by length, and a region reaches as far as the longest copy of its
 class, so items of every length fit.  Alignment: a
@@ -10,7 +14,7 @@ the item that the region holds, less what was changed, added or left out.
 
 Words are compared without case (A-Z) and ASCII punctuation.  Defined results:
 null and empty texts hold nothing; an item shorter than an n-gram is never
-found, nor is a copy without one unbroken n-gram; items with equal texts are all reported; rows with the same document id
+found, nor is a copy without one unbroken rare n-gram; items with equal texts are all reported; rows with the same document id
 count as one document.
 """
 
@@ -28,6 +32,8 @@ from riskflow.llm.stored import stored
 from riskflow.llm.wordhash import as_long, first_seen, mix, ngram_keys, slices, split_words
 
 CELLS = 1 << 20  # words of regions aligned at once
+AROUND = 8  # words on each side that make up an n-gram's surroundings
+OFTEN, TIMES_AS_OFTEN = 100, 8
 
 
 def align(items: list[np.ndarray], regions: list[np.ndarray]) -> np.ndarray:
@@ -56,6 +62,30 @@ def _of_class(keys: np.ndarray, size: np.ndarray | int) -> np.ndarray:
     return keys ^ mix(np.atleast_1d(size).astype(np.uint64))
 
 
+def _rare(grams: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """The rows of ``grams`` (``gram`` and ``item``) whose n-gram is not common in ``texts``."""
+    wanted = key_filter(grams, "gram")
+
+    def surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), lower=True, plain=True)
+            keys, valid = ngram_keys(words, n)
+            at = np.flatnonzero(valid & may_contain(wanted.value, keys))
+            sums = np.append(np.uint64(0), np.cumsum(mix(words.key)))
+            text = words.row[at]
+            begin, end = np.maximum(at - AROUND, words.first[text]), np.minimum(at + n + AROUND, words.first[text + 1])
+            around = mix(sums[end] - sums[begin] + (end - begin).astype(np.uint64))
+            different = np.unique(np.stack([keys[at], around]), axis=1)
+            yield pa.record_batch([as_long(different[0].copy()), as_long(different[1].copy())], ["gram", "around"])
+
+    places = texts.mapInArrow(surroundings, "gram bigint, around bigint").groupBy("gram")
+    # A sketch of fixed size for each n-gram, merged from all tasks.
+    places = places.agg(F.approx_count_distinct("around", 0.1).alias("places"))
+    counted = stored(grams.join(places, "gram", "left").fillna(0, ["places"]), "counted-grams")
+    usual = counted.groupBy("item").agg(F.percentile_approx("places", 0.5).alias("usual"))
+    return counted.join(usual, "item").where(F.col("places") <= F.greatest(F.lit(OFTEN), F.col("usual") * TIMES_AS_OFTEN)).select(*grams.columns)
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -68,7 +98,7 @@ def find_leaks(
 ) -> DataFrame:
     """``id_col``, ``item_col`` and ``similarity`` (at least ``least``, at most 1) of every leak.
 
-    Time grows with the number of item and region pairs that share ``n`` words.
+    Time grows with the number of item and region pairs that share ``n`` words, common ones aside.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     tests = items.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
@@ -82,10 +112,12 @@ def find_leaks(
             # Each class is longer than the one before by half a power of two.
             length = np.diff(words.first)[words.row[at]]
             size = np.ceil(2 ** (np.ceil(2 * np.log2(length)) / 2)).astype(np.int64)
-            yield pa.record_batch([as_long(_of_class(keys[at], size)), batch.column("item").take(pa.array(words.row[at])), pa.array(size)], ["key", "item", "size"])
+            item = batch.column("item").take(pa.array(words.row[at]))
+            yield pa.record_batch([as_long(keys[at]), as_long(_of_class(keys[at], size)), item, pa.array(size)], ["gram", "key", "item", "size"])
 
     kind = tests.schema["item"].dataType.simpleString()
-    grams = stored(tests.mapInArrow(item_grams, f"key bigint, item {kind}, size bigint"), "item-grams")
+    grams = stored(tests.mapInArrow(item_grams, f"gram bigint, key bigint, item {kind}, size bigint"), "item-grams")
+    grams = stored(_rare(grams, texts, n), "rare-grams")
     sizes = sorted(r["size"] for r in grams.select("size").distinct().collect())
     wanted = key_filter(grams, "key")
 

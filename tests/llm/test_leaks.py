@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from riskflow.llm.leaks import align, find_leaks
+from riskflow.llm.wordhash import split_words
 
 
 def plain_alignment(a, b):
@@ -71,3 +73,35 @@ def test_finds_long_items_and_items_between_others(spark):
     docs = spark.createDataFrame(spark.sparkContext.parallelize(docs, 2), "doc_id bigint, text string")
     tests = spark.createDataFrame([(i + 1, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
     assert {(r.doc_id, r.item_id): r.similarity for r in find_leaks(docs, tests).collect()} == {(1, 1): 0.76, (2, 3): 1}
+
+
+def test_common_phrases_are_no_seeds_but_copied_leaks_are_found(spark):
+    # Made-up words: every item and document holds one phrase; one leak, edited on
+    # purpose, stands in many copies of a document.
+    rng = random.Random(4)
+    make = lambda n: ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+    phrase = "which of the following is true".split()
+    items = [make(8) + phrase + make(12) for _ in range(60)]
+    edited = [w if i % 5 else "changed" for i, w in enumerate(items[3])]
+    leaky = " ".join(make(30) + edited + make(30))
+    docs = [(i, " ".join(make(20) + phrase + make(20))) for i in range(400)] + [(1000 + i, leaky) for i in range(300)]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    tests = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, tests).collect()} == {(1000 + i, 3) for i in range(300)}
+
+
+def test_finds_what_comparing_all_pairs_finds(spark):
+    # Made-up words from a small stock, so that many texts share a few.
+    rng = random.Random(5)
+    make = lambda n: [f"w{rng.randrange(400)}" for _ in range(n)]
+    items = [make(rng.randrange(12, 50)) for _ in range(40)]
+    docs = []
+    for i in range(120):
+        words, item = make(rng.randrange(0, 80)), list(rng.choice(items))
+        for at in rng.sample(range(len(item)), rng.randrange(len(item) // 4)):
+            item[at] = rng.choice(["other", *make(1)])
+        docs.append(words[:20] + item + words[20:] if i % 2 else words)
+    tables = [spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{name} bigint, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    keys = lambda words: split_words(pa.array([" ".join(words)]), lower=True, plain=True).key
+    shares = {(d, i): align([keys(item)], [keys(doc)])[0] for d, doc in enumerate(docs) if doc for i, item in enumerate(items)}
+    assert {(r.doc_id, r.item_id) for r in find_leaks(*tables).collect()} == {pair for pair, share in shares.items() if share >= 0.5}

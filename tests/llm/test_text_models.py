@@ -7,14 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from riskflow.llm.hidden_markov import MarkovModel, log_likelihood, score_texts
-from riskflow.llm.languages import fit_languages, identify_languages
+from riskflow.llm.languages import codewords, fit_languages, identify_languages
 from riskflow.llm.neighbours import nearest_neighbours
 from riskflow.llm.pieces import Normalizer, decode_pieces, encode_pieces, normalize
+from riskflow.llm.wordhash import mix
 
 ODD = [(1, None), (2, ""), (3, " "), (4, "a  b\n\tc "), (5, "é日本 ▁x\U0001f600"), (6, "word " * 5000), (6, "word")]
 
@@ -55,6 +57,33 @@ def test_languages_and_texts_without_letters(spark):
     assert {r.lang_pred for r in untrained.collect()} == {"und"}
 
 
+def test_languages_equal_a_plain_decoder(spark):
+    # Made-up texts, some very short; each is decoded alone, from its own trigrams.
+    rng = random.Random(3)
+    words = {k: ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 6))) for _ in range(30)] for k, letters in zip("abcde", ["abcd", "cdef", "efgé", "opqr", "qrst"])}
+    rows = [(i, rng.choice(["", " ", "- "]) + " ".join(rng.choices(words[k], k=rng.choice([1, 2, 9]))) + rng.choice(["", ".", "?! "]), k) for i, k in enumerate("abcde" * 60)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_languages(df)
+    expected = {}
+    for i, text, _ in rows:
+        plain = regex.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+        signs = b" " + plain.lstrip() + b" "
+        grams = np.array([signs[j] << 16 | signs[j + 1] << 8 | signs[j + 2] for j in range(len(signs) - 2)], np.uint64)
+        cells = (mix(grams) & np.uint64(model.weights.shape[1] - 1)).astype(int)
+        margin = model.weights[:, cells].mean(axis=1, dtype=float)
+        loss = np.log1p(np.exp(-20 * margin * model.codes)).sum(axis=1)
+        expected[i] = (model.languages[loss.argmin()], pytest.approx(1 / np.exp(loss.min() - loss).sum()))
+    for parts in (1, 7, 150):
+        got = identify_languages(df.repartition(parts), model).collect()
+        assert {r.doc_id: (r.lang_pred, r.score) for r in got} == expected
+
+
+def test_codewords_stay_apart():
+    for count in (2, 4, 60, 500):
+        codes = codewords(count)
+        assert min((codes[i] != codes[j]).sum() for i in range(count) for j in range(i)) >= 3
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     rng = np.random.default_rng(2)
     share = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
