@@ -1,7 +1,8 @@
 """Clean a document corpus for language-model training, stage by stage.
 
-Each stage is written as Parquet before the next one reads it, so a stage that
-fails can start again from there.
+Each stage is written as Parquet before the next one reads it, and a run that
+failed can go on from there.  Null and empty texts pass every stage; rows with a null
+id have no say about others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from riskflow.llm.queries import document_toxicity_model, piece_model
 from riskflow.llm.repeats import remove_repeats
 from riskflow.llm.toxicity import score_toxicity
 from riskflow.session import run_folder
+from riskflow.sources.tables import path_exists
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -62,11 +64,17 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table.
+
+    ``folder`` keeps each stage's result.  Called again with it after a failure, the
+    run goes on behind the last stage that was complete.
+    """
+    folder = folder or run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for name, stage in STAGES:
-        folder = run_folder(spark, f"corpus-{name}")
-        stage(spark, docs, tables_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        result = f"{folder}/{number}-{name}"
+        if not path_exists(spark, f"{result}/_SUCCESS"):
+            stage(spark, docs, tables_dir).write.mode("overwrite").parquet(result)
+        docs = spark.read.parquet(result)
     return docs

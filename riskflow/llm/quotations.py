@@ -4,8 +4,8 @@ A quoted line starts with one ``>`` for each level.  Consecutive lines of one
 level form a passage.  Passages, their paragraphs and their lines are compared by
 a hash of their text without case and with single spaces, so a message may quote
 any part of another.  Each leads to the first message in the same scope that says
-it in its own words.  Of these messages the parent is one that alone says what is
-quoted, if there is any, then the one quoted at the lowest level, then the one
+it in its own words.  Of these messages the parent is one that alone said what is
+quoted before the reply, if there is any, then the one quoted at the lowest level, then the one
 with the most quoted text.  Following these links gives each message its
 conversation and its place in reply order.  Own words are kept, quotations are
 not.
@@ -80,9 +80,12 @@ def reply_conversations(messages: DataFrame, id_col: str = "message_id", text_co
     rows = rows.dropDuplicates(["id"])
     parts = stored(passages(rows), "passages")
     said = _statements(parts)
-    own = said.where("level = 0").groupBy("scope", "meaning").agg(F.min("id").alias("said_in"), F.max("id").alias("last_said_in"))
+    # The first two messages that say it; each task keeps no more before the shuffle.
+    first = F.dense_rank().over(Window.partitionBy("scope", "meaning").orderBy("id"))
+    own = said.where("level = 0").select("scope", "meaning", "id", first.alias("nth")).where("nth <= 2")
+    own = own.groupBy("scope", "meaning").agg(F.min("id").alias("said_in"), F.min(F.when(F.col("nth") == 2, F.col("id"))).alias("said_again_in"))
     quoted = said.where("level > 0").join(own, ["scope", "meaning"]).where("said_in < id")
-    matches = quoted.groupBy("id", "level", "said_in").agg(F.max(F.expr("said_in = last_said_in")).alias("alone"), F.sum("size").alias("size"))
+    matches = quoted.groupBy("id", "level", "said_in").agg(F.max(F.expr("coalesce(said_again_in >= id, true)")).alias("alone"), F.sum("size").alias("size"))
     best = F.max(F.struct("alone", -F.col("level"), "size", "said_in"))
     parents = matches.groupBy("id").agg(best["said_in"].alias("parent"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.when(F.col("level") == 0, F.struct("at", "words")))), lambda x: x["words"]), "\n")

@@ -1,8 +1,10 @@
 """WARC archives of web pages, written in parallel and the same in every run.
 
-Pages are cut into shards by id, so that each shard holds about the same number
-of bytes, and sorted.  One task writes a shard as one or more ``.warc.gz`` files
-and starts the next file once the current one reaches its compressed size.
+Pages are sorted by id and cut into shards wherever the running sum of their sizes
+reaches the next multiple of a shard's size, so the cuts depend on the pages alone
+and shards are equally large however the ids are spread.  One task writes a shard
+as one or more ``.warc.gz`` files and starts the next file once the current one
+reaches its compressed size.
 HTTP and WARC headers, lengths and digests are made anew from the page.  A file
 is written under a temporary name and renamed when complete; the manifest, a
 table with one row per file, is written last and names the files that count.  A
@@ -26,7 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.llm.stored import stored
@@ -36,7 +38,9 @@ MANIFEST = "file string, records bigint, bytes bigint, sha1 string"
 RECORDS = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
 _NAME = "urn:page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_ID_RANGES = 1024
+HEADERS = 512  # bytes of a record besides its body, about
+# From this many shards on, they grow with the crawl: the cuts are part of the plan.
+MAX_SHARDS = 1 << 14
 
 
 def _record(kind: str, name: str, headers: dict[str, str], block: bytes, date: str) -> bytes:
@@ -83,20 +87,27 @@ class _Archive:
 
 
 def _shard_starts(sizes: DataFrame, shard_bytes: int) -> list[int]:
-    """Smallest ids of consecutive id ranges of about ``shard_bytes`` each."""
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return [0]
-    width = (high - low) // _ID_RANGES + 1
-    place = ((F.col("page_id").cast("decimal(20,0)") - F.lit(low)) / F.lit(width)).cast("int")
-    held = dict(sizes.where("page_id is not null").groupBy(place).agg(F.sum(F.col("bytes") + 512)).collect())
-    starts, total = [low], 0
-    for i in sorted(held):
-        if total >= shard_bytes:
-            starts.append(low + i * width)
-            total = 0
-        total += held[i]
-    return starts
+    """The smallest id of each shard but the first."""
+    total = sizes.agg(F.sum(F.col("bytes") + HEADERS)).first()[0] or 0
+    size = max(shard_bytes, -(-total // MAX_SHARDS))
+    known = sizes.where("page_id is not null").groupBy("page_id").agg(F.sum(F.col("bytes") + HEADERS).alias("held"))
+    ordered = stored(known.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "page-sizes")
+    parts = ordered.groupBy("part").agg(F.sum("held").alias("in_part"))
+    # One row for each task: a window over all of them is cheap.
+    before = F.sum("in_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    own = F.sum("held").over(Window.partitionBy("part").orderBy("page_id")) - F.col("held")
+    shard = F.floor((F.col("before") + own) / size).alias("shard")
+    starts = ordered.join(F.broadcast(parts), "part").select("page_id", shard).groupBy("shard").agg(F.min("page_id").alias("start"))
+    return sorted(r.start for r in starts.collect())[1:]
+
+
+def _shard_of(page_id: Column, starts: list[int]) -> Column:
+    """The number of ``starts`` up to an id, by binary search; 0 for a null id."""
+    cuts = F.expr(f"array({','.join(f'bigint({s})' for s in starts)})") if starts else F.array().cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(starts).bit_length()))] or [F.lit(0)])
+    reaches = lambda place: (place <= len(starts)) & (F.get(cuts, place - 1) <= page_id)
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(reaches(at + step), at + step).otherwise(at))
 
 
 def write_archives(
@@ -123,10 +134,9 @@ def write_archives(
     starts = _shard_starts(sizes, shard_bytes)
     # A revisit's note sorts before its page, which then needs no join.
     notes = revisits.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("body"), "bytes", "sha1", "refers_to")
-    shard = F.expr(f"size(filter(array({','.join(f'bigint({s})' for s in starts)}), low -> low <= page_id))")
     mixed = rows.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes)
-    mixed = mixed.withColumn("shard", F.coalesce(shard, F.lit(0)))
-    mixed = mixed.repartition(len(starts) + 1, "shard").sortWithinPartitions("shard", "page_id", "sha1", F.col("refers_to").isNull(), "url")
+    mixed = mixed.withColumn("shard", _shard_of(F.col("page_id"), starts))
+    mixed = mixed.repartitionById(len(starts) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "sha1", F.col("refers_to").isNull(), "url")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archive, at, number, note, done = None, None, 0, (None, None, None), []
@@ -150,19 +160,18 @@ def write_archives(
     return folder, stored(mixed.select("shard", "page_id", "url", "body", "sha1", "refers_to").mapInArrow(write, MANIFEST), "warc-manifest")
 
 
-def _members(data: memoryview) -> Iterator[bytes]:
-    """Contents of the gzip members of a file."""
-    at = 0
-    while at < len(data):
+def _members(source: pa.NativeFile) -> Iterator[bytes]:
+    """Contents of the gzip members of a file, read piece by piece."""
+    piece = source.read(1 << 20)
+    while piece:
         unpack, parts = zlib.decompressobj(wbits=31), []
         while not unpack.eof:
-            if at == len(data):
+            if not piece:
                 raise EOFError("the archive ends inside a record")
-            part = data[at : at + (1 << 16)]
-            parts.append(unpack.decompress(part))
-            at += len(part)
-        at -= len(unpack.unused_data)
+            parts.append(unpack.decompress(piece))
+            piece = unpack.unused_data or (b"" if unpack.eof else source.read(1 << 20))
         yield b"".join(parts)
+        piece = piece or source.read(1 << 20)
 
 
 def read_archives(folder: str, manifest: DataFrame, payloads: bool = True) -> DataFrame:
@@ -179,15 +188,14 @@ def read_archives(folder: str, manifest: DataFrame, payloads: bool = True) -> Da
         names = [c.split()[0] for c in RECORDS.split(", ")]
         types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         for name in (n for batch in batches for n in batch.column("file").to_pylist()):
-            with store.open_input_stream(f"{path}/{name}", compression=None) as source:
-                data = memoryview(source.read())
             rows, held = [], 0
-            for record in _members(data):
-                rows.append(_read_record(record, payloads))
-                held += len(record) if payloads else 100
-                if held > 8 << 20:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*filter(None, rows)), types)], names)
-                    rows, held = [], 0
+            with store.open_input_stream(f"{path}/{name}", compression=None) as source:
+                for record in _members(source):
+                    rows.append(_read_record(record, payloads))
+                    held += len(record) if payloads else 100
+                    if held > 8 << 20:
+                        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*filter(None, rows)), types)], names)
+                        rows, held = [], 0
             if any(rows):
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*filter(None, rows)), types)], names)
 

@@ -1,5 +1,7 @@
 """Nested quotations lead to the messages they quote."""
 
+import random
+
 from riskflow.llm.quotations import reply_conversations
 
 
@@ -43,3 +45,17 @@ def test_parts_and_deeper_levels_lead_to_their_messages(spark):
     df = spark.createDataFrame(rows, "message_id bigint, text string")
     got = {r.message_id: (r.parent, r.conversation) for r in reply_conversations(df).collect()}
     assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (1, 1), 5: (2, 2), 6: (2, 2), 7: (3, 1)}
+
+
+def test_later_messages_change_no_parent(spark):
+    # Made-up messages of few lines, so that many say and quote the same.
+    rng = random.Random(2)
+    rows = []
+    for i in range(60):
+        lines = [rng.choice(["yes", "no", "why?", "see you", "line " + str(rng.randrange(40))]) for _ in range(rng.randrange(1, 5))]
+        rows.append((i, "\n".join("> " * rng.randrange(3) + line for line in lines)))
+    parents = lambda n: {r.message_id: r.parent for r in reply_conversations(spark.createDataFrame(rows[:n], "message_id bigint, text string")).collect()}
+    whole = parents(60)
+    assert any(p is not None for p in whole.values())
+    for n in (20, 45):
+        assert parents(n) == {i: whole[i] for i in range(n)}

@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from riskflow.llm.hidden_markov import MarkovModel, log_likelihood, score_texts
 from riskflow.llm.languages import codewords, fit_languages, identify_languages
-from riskflow.llm.neighbours import nearest_neighbours
+from riskflow.llm.neighbours import nearest_neighbours, own_pairs, probed
 from riskflow.llm.pieces import Normalizer, decode_pieces, encode_pieces, normalize
 from riskflow.llm.wordhash import mix
 
@@ -119,7 +120,7 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
     df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     # Every row asks: vectors and queries of a bucket each fill several blocks.
     got = {}
-    for r in nearest_neighbours(df, F.lit(True), probes=16, block_rows=40).orderBy("query_id", "rank").collect():
+    for r in nearest_neighbours(df, F.lit(True), block_rows=40).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     expected = {}
     for q in range(300):
@@ -128,6 +129,25 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
     assert got == expected
 
 
+def test_recall_and_work_in_a_large_table(spark):
+    # Random directions have no close neighbours, so they are the hardest to find.
+    vectors = np.random.default_rng(4).normal(size=(50_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = pa.table([np.arange(len(vectors)), pa.FixedSizeListArray.from_arrays(vectors.ravel(), 64).cast(pa.list_(pa.float64()))], ["vec_id", "embedding"])
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 1000 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    distance = 2 - 2 * vectors[::1000] @ vectors.T
+    nearest = {q * 1000: set(np.argsort(d)[1:11].tolist()) for q, d in enumerate(distance)}
+    assert all(len(found) == 10 for found in got.values())
+    assert np.mean([len(got[q] & near) / 10 for q, near in nearest.items()]) >= 0.9
+    met = np.zeros((20, 5000), bool)
+    for t in range(20):
+        for row, pairs in enumerate(probed(vectors[-20:], t, 64)):
+            met[row] |= np.isin(own_pairs(vectors[:5000], t), pairs)
+    assert met.mean() < 0.11
+
+
 def test_queries_far_from_all_vectors_find_the_nearest(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1, 64)) * np.array([[1.0]] + [[-1.0]] * 100)

@@ -1,6 +1,7 @@
 """Archives read back what was written, and repeated bodies are stored once."""
 
 import hashlib
+import random
 
 from riskflow.llm.warc import read_archives, write_archives
 
@@ -28,6 +29,21 @@ def test_round_trip_with_revisits(spark):
     assert sorted(second.collect()) == sorted(manifest.collect())
 
 
+def test_shards_are_even_however_ids_are_spread(spark):
+    # Made-up pages of random letters, so that they hardly compress; one id lies far away.
+    rng = random.Random(1)
+    page = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=5000))
+    rows = [(i if i < 199 else 10**15, "u", page()) for i in range(200)]
+    _, manifest = write_archives(spark.createDataFrame(rows, PAGES).repartition(3), shard_bytes=100_000, file_bytes=20_000)
+    shards = {}
+    for r in manifest.collect():
+        shards.setdefault(r.file.split("-")[1], []).append((r.bytes, r.records))
+    assert len(shards) == 11
+    pages = [sum(records - 1 for _, records in files) for files in shards.values()]
+    assert sum(pages) == 200 and max(pages) <= 19
+    assert all(20_000 <= size < 25_000 for files in shards.values() for size, _ in sorted(files)[1:])
+
+
 def test_empty_table(spark):
     folder, manifest = write_archives(spark.createDataFrame([], PAGES))
     assert manifest.count() == 0 and read_archives(folder, manifest).count() == 0
