@@ -162,7 +162,7 @@ def train_models(
         test_predictions(model, test).withColumn("model_name", F.lit(name)) for name, model in models.items()
     ]
     # Written once, because the evaluation reads them several times.
-    predictions[0].unionByName(predictions[1]).write.mode("overwrite").parquet(out.predictions)
+    sampling.union_all(*predictions).write.mode("overwrite").parquet(out.predictions)
     combined = spark.read.parquet(out.predictions)
     ranks = os.path.join(out.folder, "ranked_scores")
     report = metrics.evaluation_report(combined, ["model_name"], "label", "prediction", "score", ranks)
@@ -331,14 +331,15 @@ def retrain_on_live_traffic(
     live = spark.read.parquet(folder)
     fit, _ = validation.split_fit_rows(sampling.cast_label(txns))
     columns = ["txn_id", *FEATURES, "label"]
-    rows = fit.withColumn("txn_id", F.col("txn_id").cast("string")).select(*columns).unionByName(live.where("not is_test").select(*columns))
+    history = fit.withColumn("txn_id", F.col("txn_id").cast("string"))
+    rows = sampling.union_all(history.select(*columns), live.where("not is_test").select(*columns))
     balanced = scratch_folder(spark, "retraining-rows")
     sampling.undersample(rows, "label", "txn_id", seed).write.parquet(balanced)
     retrained = fit_pipeline(spark.read.parquet(balanced), random_forest("label"))
 
     test, tested = live.where("is_test"), scratch_folder(spark, "retraining-test")
     scored = [test_predictions(m, test).withColumn("model", F.lit(name)) for name, m in (("current", current), ("retrained", retrained))]
-    scored[0].unionByName(scored[1]).write.parquet(tested)
+    sampling.union_all(*scored).write.parquet(tested)
     auc = {r.model: r.roc_auc for r in metrics.roc_auc(spark.read.parquet(tested), ["model"]).collect()}
     counts = sampling.collect_class_counts(test, "label")
     better = None not in (auc.get("current"), auc.get("retrained")) and auc["retrained"] > auc["current"]
@@ -376,7 +377,7 @@ def usual_values(txns: DataFrame) -> dict[str, float]:
     """The median of each feature among fit valid transactions."""
     fit, _ = validation.split_fit_rows(sampling.cast_label(txns))
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in FEATURES])
-    medians = metrics.exact_medians(fit.where("label = 0").select(F.inline(pairs)), ["feature"], "value")
+    medians = metrics.exact_medians(sampling.filter_class(fit, 0).select(F.inline(pairs)), ["feature"], "value")
     return {r.feature: r["median"] for r in medians.collect()}
 
 

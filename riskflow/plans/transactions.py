@@ -14,7 +14,7 @@ from riskflow.functions.random import DEFAULT_SEED, uniform_sql
 from riskflow.functions.rules import DEFAULT_RULE, RiskRule
 from riskflow.operators import metrics, sampling, validation
 from riskflow.operators.messages import encode_messages
-from riskflow.operators.models import feature_array
+from riskflow.operators.models import feature_array, select_features
 from riskflow.operators.ordering import seeded_shuffle, sequenced
 from riskflow.operators.scoring import score_with_rule
 from riskflow.plans.sqltext import sql_finite, sql_isnan, sql_non_finite
@@ -68,7 +68,7 @@ def seeded_shuffle_job(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
 def feature_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirty model features of each usable row packed into one ordered array."""
     rows = validation.finite_features(transactions(spark, tables_dir))
-    return rows.select("txn_id", "label", feature_array(FEATURES).alias("features"))
+    return rows.select("txn_id", "label", feature_array(select_features(rows)).alias("features"))
 
 
 def quarantine_invalid_transactions(
