@@ -23,6 +23,7 @@ part.  Vectors of different length never meet.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,30 +32,43 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.stored import stored
 
+SHORT = 256  # components up to which a rotation is one matrix product
 ENOUGH = 50_000  # vectors from which on the share of probed buckets stays the same
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     """Pseudo-random rotation of each row, padded to a power of two."""
-    size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    size = axes_of(vectors.shape[1]) // 2
+    if size <= SHORT:
+        return vectors @ _rotation(size, table)[: vectors.shape[1]]
     out = np.zeros((len(vectors), size))
     out[:, : vectors.shape[1]] = vectors
+    return _transform(out, table)
+
+
+@lru_cache(256)
+def _rotation(size: int, table: int) -> np.ndarray:
+    """A rotation as a matrix: for short vectors one product is faster than the transform."""
+    return _transform(np.eye(size), table)
+
+
+def _transform(out: np.ndarray, table: int) -> np.ndarray:
+    size = out.shape[1]
     signs = np.random.default_rng([table, size]).choice([-1.0, 1.0], (3, size))
     for sign in signs:
-        out *= sign
+        out = out * sign
         half = 1
         while half < size:
             pairs = out.reshape(len(out), -1, 2, half)
             out = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(len(out), size)
             half *= 2
-    return out
+    return out / size**1.5
 
 
 def axis_distances(vectors: np.ndarray, rotation: int) -> np.ndarray:
     """How much farther each signed axis is than the nearest one, by inner product of the unit vector."""
     turned = rotate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), rotation)
-    turned /= np.linalg.norm(turned, axis=1, keepdims=True)
     both = np.concatenate([turned, -turned], axis=1)
     return both.max(axis=1, keepdims=True) - both
 
@@ -66,8 +80,12 @@ def axes_of(size: int) -> int:
 
 def own_pairs(vectors: np.ndarray, table: int) -> np.ndarray:
     """The bucket of each vector: its nearest axes after the table's two rotations, as one number."""
-    first, second = (axis_distances(vectors, rotation).argmin(axis=1) for rotation in (2 * table, 2 * table + 1))
-    return first * axes_of(vectors.shape[1]) + second
+    axes = []
+    for rotation in (2 * table, 2 * table + 1):
+        turned = rotate(vectors, rotation)
+        axis = np.abs(turned).argmax(axis=1)
+        axes.append(axis + np.where(turned[np.arange(len(turned)), axis] < 0, turned.shape[1], 0))
+    return axes[0] * axes_of(vectors.shape[1]) + axes[1]
 
 
 def probed(vectors: np.ndarray, table: int, probes: int) -> Iterator[np.ndarray]:
@@ -156,7 +174,7 @@ def nearest_neighbours(
     k: int = 10,
     tables: int = 20,
     share: float = 1 / 256,
-    reranked: int = 100,
+    reranked: int = 40,
     block_rows: int = 20_000,
 ) -> DataFrame:
     """``k`` near vectors for each query row, other than itself.
