@@ -81,7 +81,8 @@ def _sql_pattern(pattern: str) -> str:
 
 # Possessive, so that Java matches strings of any length without recursion.
 _STRING = r'"(?:[^"\\]|\\.)*+"'
-_BARE_NON_FINITE = rf'\G((?:[^"NI]|{_STRING})*+)(?:NaN|Infinity)'
+# Outside strings: NaN, Infinity, or an exponent, which can make a number infinite.
+_BARE_NON_FINITE = rf'\G((?:[^"NIeE]|[eE](?![-+0-9])|{_STRING})*+)(?:NaN|Infinity|[eE][-+]?[0-9]+)'
 
 
 def _sql_non_finite(c: str) -> str:
@@ -130,11 +131,12 @@ def reject_reason(value: str, text: str, typed: str, fields: Sequence[str] = WIR
     v, x, t = f"`{value}`", f"`{text}`", f"`{typed}`"
     shape = f"from_json({x}, '{_ddl(_shape_schema(fields))}', {_options_sql()})"
     # The typed reader turns the quoted strings "NaN" and "Infinity" into
-    # numbers.  With 0 in place of every unquoted one, a field that is still
-    # non-finite holds a string.
-    finite = f"from_json(regexp_replace({x}, {_sql_pattern(_BARE_NON_FINITE)}, '$10'), '{_ddl(payload_schema(fields))}', {_options_sql()})"
-    any_non_finite = lambda struct: " OR ".join(f"coalesce({_sql_non_finite(f'{struct}.`{f}`')}, false)" for f in fields)
-    quoted = f"(CASE WHEN {any_non_finite(t)} THEN exists(array({finite}), s -> {any_non_finite('s')}) ELSE false END)"
+    # numbers.  With 0 in place of every unquoted one, a known field that still
+    # reads so holds a string.
+    replaced = f"from_json(regexp_replace({x}, {_sql_pattern(_BARE_NON_FINITE)}, '$10'), '{_ddl(_shape_schema(fields))}', {_options_sql()})"
+    any_non_finite = " OR ".join(f"coalesce({_sql_non_finite(f'{t}.`{f}`')}, false)" for f in fields)
+    any_word = " OR ".join(f"coalesce(s.`{f}` RLIKE '[NI]', false)" for f in fields)
+    quoted = f"(CASE WHEN {any_non_finite} THEN exists(array({replaced}), s -> {any_word}) ELSE false END)"
     # Spark's reader stops after the first complete value; strict JSON allows
     # only white space after it.  In a flat object the first closing brace is
     # the last sign.  Others must be the first of exactly two array elements.

@@ -118,6 +118,8 @@ def test_decoding_edge_cases(spark):
         b'{"Time": 1e+2, "note": "+INF, : +1"}',
         b'{"a": {"b": 1}} {"c": 2}',
         b'{"nested": {"Time": "x", "a": {"b": {"c": {"d": {"e": [{}]}}}}}, "Time": NaN}',
+        b'{"flag": true, "Time": 1e999, "Amount": -1E999, "other": false, "V1": NaN}',
+        b'{"flag": true, "Time": 1e999, "Amount": "INF"}',
         b'{"note": "NaN, \\"Infinity", "Amount": -Infinity, "Time": "-Infinity"}',
         b'{"note": "' + b"y" * 1_000_000 + b'+", "Time": 1.0}',
         b'{"note": "' + b"\\n+INF" * 150_000 + b'", "Time": NaN, "Amount": 2}',
