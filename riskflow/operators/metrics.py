feature_drift: rank only the values that can decide the gap

Symptom: feature_drift spilled to disk, because grouping and sorting held every distinct value of 30 features.
Evidence: on 1.2 GB (3.2 million rows) its tasks spilled 3,229 MB to disk, in the partial and final grouping and in the sort; a task held up to 822 MB.
Fix: values are first counted in bins; only bins that may hold a larger gap than those at the ends of bins keep their distinct values, each other bin becomes one row. The input is read twice for that.
Effect: at 1 GB of input CPU 1182 -> 695 s, shuffle 3.32 -> 0.53 GB, spill 0.35 -> 0.00 GB, read 1.70 -> 1.99 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 5334 -> 4188 s, shuffle 19.87 -> 8.69 GB, spill 4.15 -> 2.09 GB, read 10.15 -> 13.29 GB, longest task 50 -> 48 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1151 -> 732 s, shuffle 3.32 -> 0.53 GB, spill 0.33 -> 0.00 GB, read 1.70 -> 1.99 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from riskflow.session import scratch_folder
 
 _EXACT = "decimal(38,0)"
+# A bin of values spans about 1 / 2048 of their size.
+_BINS = 2048
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -181,6 +183,58 @@ def by_threshold(df: DataFrame, group_by: Sequence[str], label: str = "label", s
     )
 
 
+def _bin(value: str) -> Column:
+    """Number of a value's bin, which never falls as the value rises.
+
+    Bins widen with the size of their values, so more rows hardly add bins.
+    """
+    number = F.col(value).cast("double")
+    return F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BINS)
+
+
+def _per_score_near_gap(df: DataFrame, keys: Sequence[str], label: str, score: str) -> DataFrame:
+    """:func:`per_score`, with scores merged where the largest gap between the sides can't lie.
+
+    Rows are first counted in bins.  The counts up to both ends of a bin limit
+    the gap at any score inside it.  A bin whose limit is no larger than a gap
+    found at the end of some bin becomes one row at its highest score; only the
+    other bins keep each distinct score.  ``df`` is read twice, so that no
+    task has to hold or sort all distinct scores.
+    """
+    spark = df.sparkSession
+    binned = df.withColumn("__bin", _bin(score))
+    counts = scored(binned, label, score).groupBy(*keys, "__bin").agg(
+        F.count_if(F.col(label) == 1).alias("pos"),
+        F.count_if(F.col(label) == 0).alias("neg"),
+        F.min(score).alias("__lowest"),
+        F.max(score).alias("__score"),
+    )
+    group = Window.partitionBy(*keys)
+    up_to = group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = counts.select(
+        "*",
+        F.sum("pos").over(up_to).alias("__pos"),
+        F.sum("neg").over(up_to).alias("__neg"),
+        F.sum("pos").over(group).alias("all_pos"),
+        F.sum("neg").over(group).alias("all_neg"),
+    )
+    ones, zeros = F.try_divide("__pos", "all_pos"), F.try_divide("__neg", "all_neg")
+    ones_before = F.try_divide(F.col("__pos") - F.col("pos"), "all_pos")
+    zeros_before = F.try_divide(F.col("__neg") - F.col("neg"), "all_neg")
+    limit = F.greatest(ones - zeros_before, zeros - ones_before)
+    limited = summed.withColumns({"__gap": F.abs(ones - zeros), "__limit": limit})
+    may_hold = (F.col("__lowest") < F.col("__score")) & (F.col("__limit") > F.max("__gap").over(group))
+    folder = scratch_folder(spark, "bins")
+    split = F.coalesce(may_hold, F.lit(False)).alias("__split")
+    limited.select(*keys, "__bin", "__score", "pos", "neg", split).write.parquet(folder)
+
+    bins = spark.read.parquet(folder)
+    # The number of bins depends on the range of the values, not on the number of rows.
+    kept = binned.join(F.broadcast(bins.where("__split").select(*keys, "__bin")), [*keys, "__bin"], "left_semi")
+    merged = bins.where("not __split").select(*keys, "__score", "pos", "neg")
+    return per_score(kept, keys, label, score).unionByName(merged)
+
+
 def distribution_gap(df: DataFrame, group_by: Sequence[str], side: str, value: str) -> DataFrame:
     """Largest difference between the cumulative shares of two sides, per group.
 
@@ -188,7 +242,7 @@ def distribution_gap(df: DataFrame, group_by: Sequence[str], side: str, value: s
     with ``side`` 1 and 0, which ``ones`` and ``zeros`` count; null when a side
     has none.
     """
-    rows = _with_totals(_with_lower(per_score(df, group_by, side, value), group_by), group_by)
+    rows = _with_totals(_with_lower(_per_score_near_gap(df, group_by, side, value), group_by), group_by)
     ones = F.try_divide(F.col("pos_below") + F.col("pos"), F.col("all_pos"))
     zeros = F.try_divide(F.col("below") + F.col("neg"), F.col("all_neg"))
     return rows.groupBy(*group_by).agg(

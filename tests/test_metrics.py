@@ -143,3 +143,31 @@ def test_largest_gap_between_two_distributions(spark):
     rows = [("a", 1, v) for v in history] + [("a", 0, v) for v in live] + [("same", s, v) for s in (0, 1) for v in live] + [("one", 1, 2.0)]
     gaps = metrics.distribution_gap(spark.createDataFrame(rows, "g string, side int, value double"), ["g"], "side", "value")
     assert {tuple(r) for r in gaps.collect()} == {("a", 4, 4, 0.5), ("same", 4, 4, 0.0), ("one", 1, 0, None)}
+
+
+def _gap(ones, zeros):
+    """The gap by definition: both shares counted at every value."""
+    share = lambda values, x: sum(v <= x for v in values) / len(values)
+    return max(abs(share(ones, x) - share(zeros, x)) for x in {*ones, *zeros})
+
+
+def test_gap_ranks_only_values_that_may_decide_it(spark, monkeypatch):
+    ranked = []
+    with_lower = metrics._with_lower
+    monkeypatch.setattr(metrics, "_with_lower", lambda rows, *rest: ranked.append(rows) or with_lower(rows, *rest))
+    rng = random.Random(5)
+    sides = {
+        "moved": ([rng.gauss(0, 1) for _ in range(800)], [rng.gauss(0.5, 1) for _ in range(700)]),
+        "inside a bin": ([1 + i * 1e-7 for i in range(300)] + [5.0], [1 + i * 1e-7 for i in range(200, 500)] + [-5.0]),
+        "around zero": ([-1e-5, -0.0, 0.0, 1e-5], [0.0, 1e-5, 2e-5, -3.0]),
+        "endless": ([float("-inf"), 1e300, float("inf")], [-1e300, 2.0, float("inf")]),
+        "same": ([1e-6 * i for i in range(50)], [1e-6 * i for i in range(50)]),
+    }
+    rows = [(g, s, v) for g, both in sides.items() for s, values in zip((1, 0), both) for v in values]
+    rows += [("moved", 1, None), ("moved", 0, float("nan")), ("moved", None, 1.0), ("moved", 2, 1.0), (None, 1, 1.0), ("no side", None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, side int, value double")
+    got = {r.g: (r.ones, r.zeros, r.gap) for r in metrics.distribution_gap(df, ["g"], "side", "value").collect()}
+    assert got == {g: (len(a), len(b), _gap(a, b)) for g, (a, b) in sides.items()}
+
+    moved = ranked[0].where("g = 'moved'").agg(F.count("*"), F.sum("pos"), F.sum("neg")).first()
+    assert moved[0] < 1400 and moved[1:] == (800, 700)
